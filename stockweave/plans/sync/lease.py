@@ -1,0 +1,60 @@
+"""Keeping two sync cycles from working on one store at the same time.
+
+The lease is a mark in the store, so taking it is a change like any other and only one of two
+rivals succeeds. It runs out by itself if its holder dies.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from uuid import uuid4
+
+from stockweave.sources.store import Change, Store
+
+# How long a single step may take before its cycle is taken for dead.
+LEASE_TIME = timedelta(hours=1)
+
+_MARK = "lease"
+
+
+class StoreBusy(RuntimeError):
+    """Another cycle holds the store."""
+
+
+@contextmanager
+def leased(
+    store: Store, run: str, duration: timedelta = LEASE_TIME
+) -> Iterator[Callable[[Change], None]]:
+    """Hold the store for ``run``; yields a function that renews the lease within a change.
+
+    A restart of the same run takes the lease over at once. Should the earlier attempt still be
+    alive, its next renewal fails and it can write no more.
+    """
+    attempt = uuid4().hex
+
+    def take(change: Change) -> None:
+        until = time.time() + duration.total_seconds()
+        change.marks[_MARK] = {"run": run, "attempt": attempt, "until": until}
+
+    def is_ours(change: Change) -> bool:
+        return change.marks.get(_MARK, {}).get("attempt") == attempt
+
+    def renew(change: Change) -> None:
+        if not is_ours(change):
+            raise StoreBusy(f"the run of {run} has lost its lease on {store.path}")
+        take(change)
+
+    with store.change() as change:
+        held = change.marks.get(_MARK)
+        if held and held["run"] != run and held["until"] > time.time():
+            raise StoreBusy(f"{store.path} is held by the run of {held['run']}")
+        take(change)
+    try:
+        yield renew
+    finally:
+        with store.change() as change:
+            if is_ours(change):
+                del change.marks[_MARK]
