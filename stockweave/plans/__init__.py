@@ -1,5 +1 @@
-"""The warehouse's batch jobs and reports, by line of work.
-
-A report is a function ``(spark, source, settings)`` that returns a DataFrame. A job that writes
-also takes ``store``, the folder of the work tables; without one it changes a throwaway copy.
-"""
+"""The warehouse's batch jobs and reports, by line of work."""

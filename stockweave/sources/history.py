@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from stockweave.sources import files
 from stockweave.sources.literals import no_rows
 from stockweave.sources.schemas import DATE, SCHEMAS, columns
 
+_DAYS_PER_WRITER, _ROWS_PER_WRITER = 16, 5_000_000
+
 
 class ScanHistory:
     """Holds every distinct combination of ``scan_columns`` once, under the day of its ``read_at``.
@@ -46,14 +49,21 @@ class ScanHistory:
     def add(self, scans: DataFrame) -> list[date]:
         """Store the scans that are new, and return the days of all. Each must have a time."""
         dated = scans.select(*self._columns, utc_day("read_at").alias("read_on"))
-        days = [row.read_on for row in dated.select("read_on").distinct().collect()]
-        arrived, stored = dated.distinct(), self.read(days)
+        rows_per_day = dict(dated.groupBy("read_on").count().collect())
+        if not rows_per_day:
+            return []
+        arrived, stored = dated.distinct(), self.read(rows_per_day)
         same_scan = [arrived[name].eqNullSafe(stored[name]) for name in dated.columns]
+        # Ranges of time give a quiet day one file and spread a busy one over many writers.
+        writers = max(
+            ceil(len(rows_per_day) / _DAYS_PER_WRITER),
+            ceil(sum(rows_per_day.values()) / _ROWS_PER_WRITER),
+        )
         (
             arrived.join(stored, same_scan, "left_anti")
+            .repartitionByRange(writers, "read_at", "barcode")
             .withColumn("read_month", F.trunc("read_on", "month"))
-            .hint("rebalance", "read_on")
             .write.partitionBy("read_month", "read_on")
             .parquet(self._path, mode="append")
         )
-        return days
+        return list(rows_per_day)
