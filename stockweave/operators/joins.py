@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_COPIES_PER_PORTION = 10_000
 
 
 def skew_join(
@@ -54,6 +55,18 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def unfold(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its positive ``copies`` say, a large number in many tasks."""
+    count, step = F.col(copies), F.lit(_COPIES_PER_PORTION)
+    portions = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), count - 1, step)))
+    size = F.least(count - F.col("_from"), step).cast("int")
+    return (
+        spread(portions, *portions.columns)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+        .drop(copies, "_from", "_copy")
+    )
+
+
 def _filter_by_keys(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 ) -> DataFrame:

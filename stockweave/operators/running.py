@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.sources.scratch import materialize
+from stockweave.sources.scratch import materialize_counted
 
 _SLICE, _ENDS_SLICE = "_slice", "_ends_slice"
 
@@ -51,41 +51,29 @@ def with_running(
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     partial = {name: run.aggregate(run.value).over(so_far) for name, run in columns.items()}
-    sliced = materialize(
+    sliced, last_slice = materialize_counted(
         rows.repartitionByRange(*keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
-        .withColumns({**partial, _ENDS_SLICE: F.lead(F.lit(False), 1, True).over(in_slice)})
+        .withColumns({**partial, _ENDS_SLICE: F.lead(F.lit(False), 1, True).over(in_slice)}),
+        F.max(_SLICE),
     )
+    whole = _with_carries(sliced, keys, columns) if last_slice else sliced
+    return whole.drop(_SLICE, _ENDS_SLICE)
 
+
+def _with_carries(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    part = F.struct(_SLICE, *keys)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: run.aggregate(name).over(earlier) for name, run in columns.items()}
+    carry = F.struct(*(run.aggregate(name).over(earlier).alias(name) for name, run in columns.items()))
     carries = (
         sliced.where(_ENDS_SLICE)
-        .select(
-            F.struct(_SLICE, *keys).alias("_into"),
-            F.struct(*(total.alias(name) for name, total in carried.items())).alias("_carry"),
-            F.count("*").over(earlier).alias("_earlier_slices"),
-        )
+        .select(part, carry, F.count("*").over(earlier))
+        .toDF("_into", "_carry", "_earlier_slices")
         .where(F.col("_earlier_slices") > 0)
     )
     # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
-    joined = sliced.join(F.broadcast(carries), F.struct(_SLICE, *keys) == F.col("_into"), "left")
+    joined = sliced.join(F.broadcast(carries), part == F.col("_into"), "left")
     totals = {
         name: run.combine(F.col("_carry")[name], F.col(name)) for name, run in columns.items()
     }
-    return joined.withColumns(totals).drop(_SLICE, _ENDS_SLICE, *carries.columns)
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows along ``order``, repeats included, with their ``position``.
-
-    ``orderBy().limit()`` sends ``limit`` rows of every partition to one task, which for a long
-    report over many partitions is most of the table.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    numbered = with_running(counted, [], order, _last=running_sum("_copies"))
-    first = F.col("_last") - F.col("_copies") + 1
-    positions = F.sequence(first, F.least("_last", F.lit(limit)))
-    return numbered.where(first <= limit).select(
-        F.explode(positions).alias("position"), *rows.columns
-    )
+    return joined.withColumns(totals).drop(*carries.columns)

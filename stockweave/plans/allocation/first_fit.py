@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.plans.allocation.blocks import NO_BIN, Block, Served, serve_lines
-from stockweave.plans.stock.bins import ranked_bin_lists
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -25,33 +24,36 @@ def allocate_first_fit(
     """
     warehouse = Warehouse(spark, source, settings)
     demand = warehouse.dated_demand().withColumn("copies", F.lit(1))
-    bins, _ = ranked_bin_lists(warehouse.bin_stock())
-    served = serve_lines(demand, bins, serve_first_fit, settings.task_rows)
+    served = serve_lines(demand, warehouse.bin_stock(), serve_first_fit, settings.task_rows)
     return served.selectExpr("line_id", "order_id", "sku", "need", "bin", "figure AS left_in_bin")
 
 
 def serve_first_fit(block: Block) -> Served:
     """Serve one block; its effect is the pieces that it takes from each bin.
 
-    The guess is that the lines ahead have emptied the bins in order. Bins only lose pieces, so
-    the search for a given need resumes where it last stopped.
+    Bins only lose pieces, so the search for a given need resumes where it last stopped.
     """
-    if block.effect_ahead is None:
-        beyond = (through - block.need_ahead for through in accumulate(block.balances))
-        start = [min(max(rest, 0), balance) for rest, balance in zip(beyond, block.balances)]
-    else:
-        start = [balance - taken for balance, taken in zip(block.balances, block.effect_ahead)]
+    start = _left_by_lines_ahead(block)
     left = list(start)
+    ranks, remainders = list(block.bin_ranks), list(block.figures)
     resume_at: dict[int, int] = defaultdict(int)
-    bin_indexes, remainders = [], []
-    for need in block.needs:
+    for line, need in enumerate(block.needs):
+        if ranks[line] != NO_BIN:
+            continue
         index = resume_at[need]
         while index < len(left) and left[index] < need:
             index += 1
         resume_at[need] = index
-        fits = index < len(left)
-        if fits:
+        if index < len(left):
             left[index] -= need
-        bin_indexes.append(index if fits else NO_BIN)
-        remainders.append(left[index] if fits else None)
-    return Served(bin_indexes, remainders, [before - after for before, after in zip(start, left)])
+            ranks[line], remainders[line] = block.bins_before + index + 1, left[index]
+    return Served(ranks, remainders, [before - after for before, after in zip(start, left)])
+
+
+def _left_by_lines_ahead(block: Block) -> list[int]:
+    """The pieces in each bin when the block begins. The guess is that bins were emptied in order."""
+    if block.effect_ahead is not None:
+        return [balance - taken for balance, taken in zip(block.balances, block.effect_ahead)]
+    taken = block.need_ahead - block.pieces_before
+    filled = zip(block.balances, accumulate(block.balances))
+    return [min(max(through - taken, 0), balance) for balance, through in filled]

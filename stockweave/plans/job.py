@@ -5,14 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from datetime import UTC
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.times import instant
+from stockweave.plans.lease import Lease, StoreBusy
 from stockweave.plans.warehouse import Warehouse
+from stockweave.sources import files
 from stockweave.sources.literals import literal_rows, no_rows
+from stockweave.sources.manifests import ConcurrentChange
 from stockweave.sources.parquet import ParquetTables, Source, open_tables
 from stockweave.sources.schemas import INT, LONG, TEXT, TIME, columns, conform
 from stockweave.sources.scratch import Counted, new_folder, scratch_scope
@@ -55,11 +59,12 @@ def open_store(
     """
     store = Store(spark, path or new_folder(spark, "working-copy"))
     given = open_tables(spark, source)
+    can_link = path is None and isinstance(given, ParquetTables)
     with store.change() as change:
         for table in tables:
             if table in change:
                 continue
-            if path is None and isinstance(given, ParquetTables):
+            if can_link and not files.is_partitioned(spark, given.path(table)):
                 change.create(table, given[table].schema, linked_folder=given.path(table))
             else:
                 change.replace(table, conform(table, given[table]))
@@ -80,6 +85,7 @@ class Job:
         self.name = name
         self.warehouse = warehouse
         self.store = open_store(warehouse.spark, warehouse.tables, store, writes)
+        self.lease = Lease(self.store, f"{name} of {warehouse.settings.run_time.astimezone(UTC)}")
 
     def run(
         self, step_name: str, step: Step, step_no: int = 1, *, keep_scratch: bool = False
@@ -92,8 +98,12 @@ class Job:
         scope = nullcontext() if keep_scratch else scratch_scope(self.warehouse.spark)
         try:
             with scope, self.store.change() as change:
+                self.lease.check(change)
                 result = StepResult(*step(self.warehouse.using(change), change))
                 change.append(RUN_LOG, self._log_row(step_no, step_name, result))
+        except (StoreBusy, ConcurrentChange):
+            # The run log belongs to the other writer for now, and adding to it would fail theirs.
+            raise
         except Exception as error:
             self._log_failure(step_no, step_name, error)
             raise

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import order_group
-from stockweave.operators.joins import lookup, skew_join
+from stockweave.operators.joins import lookup
 from stockweave.plans.job import Job, StepResult
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
@@ -73,9 +73,9 @@ def _remove_closed_orders(warehouse: Warehouse, change: Change) -> Counted | Ste
     live = warehouse.live_orders().select("order_id")
     if live.isEmpty():
         return StepResult(None, 0, "refused", "the extract holds no live order")
-    queued = warehouse.table("pick_queue").select("order_id")
-    closed = skew_join(queued, live, "order_id", "left_anti")
-    return change.delete("pick_queue", closed, ["order_id"])
+    queued = warehouse.table("pick_queue").groupBy("order_id").count()
+    closed = queued.join(live, "order_id", "left_anti")
+    return change.delete("pick_queue", closed, ["order_id"], F.sum("count"))
 
 
 def _take_over_erp_values(warehouse: Warehouse, change: Change) -> Counted:
@@ -89,5 +89,4 @@ def _take_over_erp_values(warehouse: Warehouse, change: Change) -> Counted:
         .withColumns({name: current[name] for name in _CHANGEABLE})
         .select(*queue.columns, "changed")
     )
-    stored = change.replace("pick_queue", refreshed).rows
-    return Counted(stored, stored.where("changed").count())
+    return change.replace("pick_queue", refreshed, F.count_if("changed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.times import HOUR, elapsed
 from stockweave.operators.quantiles import describe_exactly
-from stockweave.operators.running import first_rows
+from stockweave.operators.ranking import highest_rows
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -21,10 +21,11 @@ def latest_production_orders(
     Numbers compare as text, and ``settings.production_order_horizon`` says how many are listed.
     """
     moves = Warehouse(spark, source, settings).finishing_moves()
-    return first_rows(
+    return highest_rows(
         moves.select("production_order", "pieces"),
-        [F.desc("production_order"), F.asc_nulls_last("pieces")],
+        "production_order",
         settings.production_order_horizon,
+        then_by=[F.asc_nulls_last("pieces")],
     )
 
 

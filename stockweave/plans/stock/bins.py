@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.aggregates import first_by
 from stockweave.functions.codes import is_address
 from stockweave.operators.joins import lookup, skew_join
-from stockweave.operators.running import running_count, with_running
+from stockweave.operators.running import running_count, running_sum, with_running
 from stockweave.plans.job import open_store
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
@@ -26,19 +26,14 @@ def ranked_bin_stock(
     Bookings without a SKU are shown with balance 0 and no rank. ``max_rank`` is the most bins that
     any SKU lies in.
     """
-    ranked = with_running(
-        Warehouse(spark, source, settings).shelf_balances(),
-        ["sku"],
-        [F.desc("pieces"), F.asc_nulls_last("bin")],
-        position=running_count(),
-    )
+    ranked = rank_bins(Warehouse(spark, source, settings).shelf_balances())
     has_sku = F.isnotnull("sku")
     return ranked.select(
         "sku",
         "bin",
         F.when(has_sku, F.col("pieces")).otherwise(0).alias("balance"),
-        F.when(has_sku, F.col("position")).alias("bin_rank"),
-        ranked.where(has_sku).select(F.max("position")).scalar().alias("max_rank"),
+        F.when(has_sku, F.col("bin_rank")).alias("bin_rank"),
+        ranked.where(has_sku).select(F.max("bin_rank")).scalar().alias("max_rank"),
     )
 
 
@@ -52,7 +47,7 @@ def pivot_ranked_bins(
     """
     with open_store(spark, source, store).change() as change:
         warehouse = Warehouse(spark, source, settings).using(change)
-        bins, most_bins = ranked_bin_lists(warehouse.shelf_balances())
+        bins, most_bins = _bin_lists(warehouse.shelf_balances())
         line = ["line_id", "order_id", "sku", "need"]
         listed = lookup(warehouse.demand(), bins, "sku").select(
             *line, *(F.coalesce(name, F.array()).alias(name) for name in ("bins", "balances"))
@@ -110,6 +105,17 @@ def bin_consolidation(
     )
 
 
+def rank_bins(balances: DataFrame) -> DataFrame:
+    """Add each bin's ``bin_rank`` within its SKU, fullest first, and the ``running_pieces``."""
+    return with_running(
+        balances,
+        ["sku"],
+        [F.desc("pieces"), F.asc_nulls_last("bin")],
+        bin_rank=running_count(),
+        running_pieces=running_sum("pieces"),
+    )
+
+
 def fullest_bins(balances: DataFrame, key: str) -> DataFrame:
     """The ``bin`` with the most ``pieces`` of each ``key``; the smallest bin wins a tie."""
     return balances.groupBy(key).agg(
@@ -117,11 +123,8 @@ def fullest_bins(balances: DataFrame, key: str) -> DataFrame:
     )
 
 
-def ranked_bin_lists(balances: DataFrame) -> Counted:
-    """Each SKU's ``bins`` and their ``balances``, fullest first, and the longest list's length.
-
-    Pieces are counted before they are listed, so a list has one entry per bin.
-    """
+def _bin_lists(balances: DataFrame) -> Counted:
+    """Each SKU's ``bins`` and their ``balances``, fullest first, and the longest list's length."""
     entry = F.struct((-F.col("pieces")).alias("rank"), F.isnull("bin"), "bin", "pieces")
     lists = (
         balances.where(F.isnotnull("sku"))

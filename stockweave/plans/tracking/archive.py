@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockweave.sources import files
 from stockweave.sources.history import ScanHistory
-from stockweave.sources.parquet import read_table
+from stockweave.sources.parquet import append_rows, read_table
 from stockweave.sources.schemas import SCHEMAS
 
 _SCAN = SCHEMAS["erp_tag_reads"]
@@ -60,4 +60,4 @@ class ScanArchive:
             rows = rows.exceptAll(self._spark.read.schema(rows.schema).parquet(folder))
             if rows.isEmpty():
                 return
-        rows.write.parquet(folder, mode="append")
+        append_rows(rows, folder)

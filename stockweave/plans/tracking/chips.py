@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from stockweave.functions.aggregates import sorted_set
 from stockweave.functions.codes import epc_serial
 from stockweave.operators.components import connected_components
-from stockweave.operators.joins import skew_join
+from stockweave.operators.joins import skew_join, unfold
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
 
 
 def epc_reads(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pair each packing or stock-entry scan of a current lot with each RFID id of its tag."""
+    """Pair each packing or stock-entry scan of a current lot with each RFID id of its tag.
+
+    A tag's scans all give the same pair, so they are counted first and repeated after the join.
+    """
     warehouse = Warehouse(spark, source, settings)
-    scans = warehouse.chip_scans().select("barcode")
-    return skew_join(scans, warehouse.table("erp_tag_epcs"), "barcode").select("epc_id", "barcode")
+    scans = warehouse.chip_scans().groupBy("barcode").count()
+    pairs = skew_join(warehouse.table("erp_tag_epcs"), scans, "barcode")
+    return unfold(pairs, "count").select("epc_id", "barcode")
 
 
 def epc_conflicts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

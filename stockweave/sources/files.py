@@ -14,6 +14,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same to everybody."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, target = resolve(spark, path)
@@ -34,6 +40,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset keeps some of its columns in the names of subfolders."""
+    system, pattern = resolve(spark, f"{path}/*=*")
+    return bool(system.globStatus(pattern))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = resolve(spark, path)

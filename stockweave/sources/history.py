@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stockweave.functions.times import utc_day
 from stockweave.sources import files
 from stockweave.sources.literals import no_rows
+from stockweave.sources.parquet import append_rows
 from stockweave.sources.schemas import DATE, SCHEMAS, columns
 
 _DAYS_PER_WRITER, _ROWS_PER_WRITER = 16, 5_000_000
@@ -59,11 +60,10 @@ class ScanHistory:
             ceil(len(rows_per_day) / _DAYS_PER_WRITER),
             ceil(sum(rows_per_day.values()) / _ROWS_PER_WRITER),
         )
-        (
+        new = (
             arrived.join(stored, same_scan, "left_anti")
             .repartitionByRange(writers, "read_at", "barcode")
             .withColumn("read_month", F.trunc("read_on", "month"))
-            .write.partitionBy("read_month", "read_on")
-            .parquet(self._path, mode="append")
         )
+        append_rows(new, self._path, ["read_month", "read_on"])
         return list(rows_per_day)

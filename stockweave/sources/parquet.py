@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,16 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     return conform(table, spark.read.parquet(path))
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append to a plain Parquet dataset.
+
+    By default all writes to a path share one working folder, and whatever a killed job left in it
+    would be published along with these rows. An attempt number of its own keeps this write apart.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", randbits(31))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def stream_table(
     spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,17 +1,16 @@
 """Work tables as Parquet folders, changed all or nothing.
 
 Plain Parquet can neither update rows nor be replaced safely while it is read. So every write goes
-to a new folder, and a small numbered manifest says which folders make up each table. A change
-becomes visible when its manifest appears, together with the progress marks of the job that made
-it. Deletes and updates write only the keys they affect; reads hide the older rows of those keys.
+to a new folder, and a small manifest says which folders make up each table. A change becomes
+visible when its manifest appears, together with the progress marks of the job that made it.
+Deletes and updates write only the keys they affect; reads hide the older rows of those keys.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -22,19 +21,17 @@ from pyspark.sql.types import StructField, StructType
 
 from stockweave.sources import files
 from stockweave.sources.literals import no_rows
+from stockweave.sources.manifests import Manifest, Manifests
 from stockweave.sources.schemas import FLAG, LONG, check_columns
 from stockweave.sources.scratch import Counted, write_counted
 
 # A table is rewritten into one folder once it consists of more than this many.
-MAX_FOLDERS = 64
+MAX_FOLDERS = 32
 
+_TABLE, _MARK = "table ", "mark "
 _WRITE_NO, _DELETED = "_write_no", "_deleted"
 
 
-class ConcurrentChange(RuntimeError):
-    """Another writer changed the store first; nothing of this change is visible."""
-
-
 @dataclass
 class _Table:
     schema: dict[str, Any]
@@ -48,16 +45,16 @@ class _Table:
 
 
 class Store:
-    """A folder of work tables, with one writer at a time and any number of readers."""
+    """A folder of work tables. Each has one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        system, folder = files.resolve(spark, str(path))
-        self.path = system.makeQualified(folder).toString()
+        self.path = files.absolute(spark, str(path))
+        self._manifests = Manifests(spark, f"{self.path}/manifests")
 
     def snapshot(self) -> Snapshot:
         """All tables as of the last finished change."""
-        return Snapshot(self, *self._latest())
+        return Snapshot(self, self._manifests.latest())
 
     def read(self, table: str) -> DataFrame:
         """One table as it is now. Later changes do not affect the returned rows."""
@@ -66,15 +63,10 @@ class Store:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and publish them together if the block ends without an error."""
-        change = Change(self, *self._latest())
-        before = change.manifest()
+        base = self._manifests.latest()
+        change = Change(self, base)
         yield change
-        if change.manifest() == before:
-            return
-        try:
-            files.publish_text(self.spark, self._manifest(change.version + 1), change.manifest())
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{self.path} was changed by another writer") from error
+        self._manifests.publish(base, change.entries(), change.entries_read)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for the operator's own retention job to clear."""
@@ -82,45 +74,19 @@ class Store:
         written = files.children(self.spark, f"{self.path}/data")
         return [path for name in written if (path := f"{self.path}/data/{name}") not in used]
 
-    def _manifest(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:012d}.json"
-
-    def _latest(self) -> tuple[int, dict[str, Any]]:
-        """Versions have no gaps, so the last is found by bisection instead of a long listing."""
-
-        def is_free(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest(version))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        if free == 1:
-            return 0, {"tables": {}, "marks": {}}
-        version = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        return version, json.loads(files.read_text(self.spark, self._manifest(version)))
-
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store at one version, by name, and the jobs' progress ``marks``."""
 
-    def __init__(self, store: Store, version: int, manifest: dict[str, Any]) -> None:
+    def __init__(self, store: Store, manifest: Manifest) -> None:
         self.store = store
-        self.version = version
-        self.marks: dict[str, Any] = manifest["marks"]
-        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+        self.version = manifest.version
+        self.marks = _section(manifest, _MARK)
+        self.entries_read: set[str] = set()
+        self._tables = {name: _Table(**entry) for name, entry in _section(manifest, _TABLE).items()}
 
     def __getitem__(self, table: str) -> DataFrame:
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry.schema)
-        rows = self._scan([*schema, StructField(_DELETED, FLAG)], entry.folders)
-        rows = rows.where(F.isnull(_DELETED)) if entry.masks else rows
-        for names, folders in entry.masks.items():
-            key = names.split(",")
-            masks = self._scan([schema[name] for name in key], folders)
-            same_key = [rows[name].eqNullSafe(masks[name]) for name in key]
-            is_older = F.coalesce(rows[_WRITE_NO], F.lit(0)) < masks[_WRITE_NO]
-            rows = rows.join(masks, [*same_key, is_older], "left_anti")
-        return rows.drop(_WRITE_NO, _DELETED)
+        return self.select(table, lambda rows: rows)
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
@@ -131,14 +97,29 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def select(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that the filter ``choose`` keeps; only those are checked for later changes."""
+        entry = self._tables[table]
+        self.entries_read.add(_TABLE + table)
+        schema = StructType.fromJson(entry.schema)
+        written = self._scan([*schema, StructField(_DELETED, FLAG)], entry.folders)
+        rows = choose(written.where(F.isnull(_DELETED)))
+        for names, folders in entry.masks.items():
+            key = names.split(",")
+            masks = self._scan([schema[name] for name in key], folders)
+            same_key = [rows[name].eqNullSafe(masks[name]) for name in key]
+            is_older = F.coalesce(rows[_WRITE_NO], F.lit(0)) < masks[_WRITE_NO]
+            rows = rows.join(masks, [*same_key, is_older], "left_anti")
+        return rows.drop(_WRITE_NO, _DELETED)
+
     def folders(self) -> set[str]:
         """Every folder that some table is read from."""
         return set().union(*(entry.all_folders() for entry in self._tables.values()))
 
-    def manifest(self) -> str:
-        """This state as JSON text."""
-        tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks})
+    def entries(self) -> dict[str, Any]:
+        """The tables and marks as a manifest holds them."""
+        tables = {_TABLE + name: asdict(entry) for name, entry in self._tables.items()}
+        return tables | {_MARK + name: mark for name, mark in self.marks.items()}
 
     def _scan(self, fields: list[StructField], folders: list[str]) -> DataFrame:
         schema = StructType([*fields, StructField(_WRITE_NO, LONG)])
@@ -150,8 +131,9 @@ class Snapshot(Mapping[str, DataFrame]):
 class Change(Snapshot):
     """A snapshot that can be written to, and that sees its own writes.
 
-    Each write returns its rows as written. They may have more columns than the table, such as the
-    reason for an update; those stay in the files without becoming part of the table.
+    Each write returns its rows as written, and their number or the ``total`` asked for. They may
+    have more columns than the table, such as the reason for an update; those stay in the files
+    without becoming part of the table.
     """
 
     def create(self, table: str, schema: StructType, linked_folder: str | None = None) -> None:
@@ -165,18 +147,21 @@ class Change(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> Counted:
         """Add rows."""
-        folder, written = self._write_rows(table, rows)
+        entry = self._entry_for(table, rows)
+        folder, written = self._write(table, rows)
         if written.total:
-            self._tables[table].folders.append(folder)
+            entry.folders.append(folder)
             self._compact_if_scattered(table)
         return written
 
-    def replace(self, table: str, rows: DataFrame, *, unless_empty: bool = False) -> Counted:
-        """Make ``rows`` the whole table; with ``unless_empty``, no rows leave it as it is."""
-        folder, written = self._write_rows(table, rows)
+    def replace(
+        self, table: str, rows: DataFrame, total: Column | None = None, *, unless_empty: bool = False
+    ) -> Counted:
+        """Make ``rows`` the whole table; with ``unless_empty``, a total of 0 leaves it as it is."""
+        entry = self._entry_for(table, rows)
+        folder, written = self._write(table, rows, total)
         if written.total or not unless_empty:
-            self._tables[table].folders = [folder]
-            self._tables[table].masks = {}
+            entry.folders, entry.masks = [folder], {}
         return written
 
     def upsert(
@@ -186,29 +171,32 @@ class Change(Snapshot):
 
         Rows that meet ``delete_where`` remove their key and are not added.
         """
+        entry = self._entry_for(table, rows)
         if delete_where is not None:
             rows = rows.withColumn(_DELETED, F.when(delete_where, True))
-        folder, written = self._write_rows(table, rows)
+        folder, written = self._write(table, rows)
         if written.total:
-            self._tables[table].folders.append(folder)
-            self._mask(table, key, folder)
+            if entry.folders:
+                entry.masks.setdefault(",".join(key), []).append(folder)
+            entry.folders.append(folder)
+            self._compact_if_scattered(table)
         return written
 
-    def delete(self, table: str, rows: DataFrame, key: Sequence[str]) -> Counted:
-        """Remove the keys of ``rows``, a selection from the table. Null keys are equal.
-
-        Returns the distinct ``rows``, each with its number of ``rows_removed``, and their sum.
-        """
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows_removed"))
-        folder, written = self._write(table, counted, F.sum("rows_removed"))
+    def delete(
+        self, table: str, keys: DataFrame, key: Sequence[str], total: Column | None = None
+    ) -> Counted:
+        """Remove all rows that have the key of a row of ``keys``. Null keys are equal."""
+        folder, written = self._write(table, keys, total)
         if written.total:
-            self._mask(table, key, folder)
+            self._tables[table].masks.setdefault(",".join(key), []).append(folder)
+            self._compact_if_scattered(table)
         return written
 
-    def _write_rows(self, table: str, rows: DataFrame) -> tuple[str, Counted]:
-        self.create(table, rows.drop(_DELETED).schema)
-        check_columns(table, rows.schema, StructType.fromJson(self._tables[table].schema))
-        return self._write(table, rows)
+    def _entry_for(self, table: str, rows: DataFrame) -> _Table:
+        self.create(table, rows.schema)
+        entry = self._tables[table]
+        check_columns(table, rows.schema, StructType.fromJson(entry.schema))
+        return entry
 
     def _write(
         self, table: str, rows: DataFrame, total: Column | None = None
@@ -220,10 +208,14 @@ class Change(Snapshot):
         written = write_counted(numbered, folder, total)
         return folder, Counted(written.rows.drop(_WRITE_NO, _DELETED), written.total)
 
-    def _mask(self, table: str, key: Sequence[str], folder: str) -> None:
-        self._tables[table].masks.setdefault(",".join(key), []).append(folder)
-        self._compact_if_scattered(table)
-
     def _compact_if_scattered(self, table: str) -> None:
         if len(self._tables[table].all_folders()) > MAX_FOLDERS:
             self.replace(table, self[table])
+
+
+def _section(manifest: Manifest, prefix: str) -> dict[str, Any]:
+    return {
+        name.removeprefix(prefix): deepcopy(entry)
+        for name, entry in manifest.entries.items()
+        if name.startswith(prefix)
+    }

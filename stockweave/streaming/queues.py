@@ -15,7 +15,7 @@ from stockweave.plans.shelving.upkeep import remove_inventoried_tags
 from stockweave.plans.warehouse import Warehouse
 from stockweave.sources.schemas import INT, MONEY, TEXT, columns
 from stockweave.sources.store import Change, Store
-from stockweave.streaming.sink import StoreSink
+from stockweave.streaming.sink import StoreSink, stored_for
 
 LIVE_PICK_QUEUE = "live_pick_queue"
 _STREAMED_TAGS = "streamed_tags"
@@ -63,7 +63,7 @@ def streamed_lines(store: Store) -> DataFrame:
 
 
 def _merge_tags(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-    queued_before = keep_matching(change[_STREAMED_TAGS], batch, "barcode")
+    queued_before = stored_for(change, _STREAMED_TAGS, batch, "barcode")
     arriving = drop_matching(batch, queued_before, "barcode")
     added = change.append("tag_queue", new_tags(warehouse.using({"erp_tags": arriving})))
     change.append(_STREAMED_TAGS, added.rows.select("barcode"))
@@ -95,7 +95,7 @@ def _merge_suggestions(batch: DataFrame, warehouse: Warehouse, change: Change) -
             F.bool_or(F.col("status") == settings.open_status).alias("opened"),
         )
     )
-    queued = keep_matching(change[LIVE_PICK_QUEUE], batch, "order_id").drop("status", "amount")
+    queued = stored_for(change, LIVE_PICK_QUEUE, batch, "order_id").drop("status", "amount")
     headers = keep_matching(order_headers(warehouse), batch, "order_id")
     changes = (
         news.join(queued, "order_id", "left")
@@ -116,7 +116,7 @@ def _merge_suggestions(batch: DataFrame, warehouse: Warehouse, change: Change) -
 def _merge_lines(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
     key = ["line_id", "order_id"]
     lines = open_lines(warehouse.using({"erp_suggestion_lines": batch.dropDuplicates(key)}))
-    earlier = keep_matching(change[_EARLIER_ORDERS], batch, "order_id")
-    sent_before = keep_matching(change["order_lines"], batch, key)
+    earlier = stored_for(change, _EARLIER_ORDERS, batch, "order_id")
+    sent_before = stored_for(change, "order_lines", batch, key)
     new = drop_matching(drop_matching(lines, earlier, "order_id"), sent_before, key)
     change.append("order_lines", new)

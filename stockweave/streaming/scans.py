@@ -17,7 +17,7 @@ from stockweave.sources.history import ScanHistory
 from stockweave.sources.schemas import INT, LONG, SCHEMAS, TEXT, TIME, columns
 from stockweave.sources.scratch import materialize
 from stockweave.sources.store import Change
-from stockweave.streaming.sink import StoreSink
+from stockweave.streaming.sink import StoreSink, stored_for
 
 SCAN_THROUGHPUT = "scan_throughput"
 SCAN_BURSTS = "scan_bursts"
@@ -73,13 +73,13 @@ def start_scan_bursts(
             shifted(F.max("read_at"), gap).alias("until"),
         )
         reached = (
-            skew_join(change[SCAN_BURSTS], reach, _READER)
+            skew_join(stored_for(change, SCAN_BURSTS, batch, _READER), reach, _READER)
             .where("started_at <= until AND ended_at >= since")
             .select(*_READER, "started_at", "ended_at")
         )
         superseded = change.delete(SCAN_BURSTS, reached, [*_READER, "started_at"]).rows
         stretches = materialize(
-            reach.union(superseded.select(*reached.columns))
+            reach.union(superseded)
             .groupBy(*_READER)
             .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
@@ -118,12 +118,12 @@ def _days_of(stretches: DataFrame) -> list[date]:
 
 def _merge_pairs(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
     is_scan = F.isnull("epc_id")
-    scanned_before = keep_matching(change[_SCANNED_TAGS], batch, "barcode")
+    scanned_before = stored_for(change, _SCANNED_TAGS, batch, "barcode")
     scanned = batch.where(is_scan).select("barcode").distinct()
     first_scanned, _ = change.append(_SCANNED_TAGS, drop_matching(scanned, scanned_before, "barcode"))
 
     confirmed = scanned_before.union(first_scanned).withColumn("confirmed", F.lit(True))
-    released = keep_matching(change[_WAITING_CHIPS], first_scanned, "barcode")
+    released = stored_for(change, _WAITING_CHIPS, first_scanned, "barcode")
     chips = lookup(batch.where(~is_scan).unionByName(released).distinct(), confirmed, "barcode")
     decided, _ = change.upsert(_WAITING_CHIPS, chips, ["epc_id"], delete_where=F.col("confirmed"))
     pairs = decided.where("confirmed").select("epc_id", "barcode", epc_serial("epc_id").alias("epc"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stockweave.clock import SYNC_INTERVAL, Clock
+from stockweave.operators.joins import keep_matching
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -20,6 +21,15 @@ from stockweave.sources.store import Change, Store
 Merge = Callable[[DataFrame, Warehouse, Change], None]
 
 
+def stored_for(change: Change, table: str, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with the batch.
+
+    Merges begin with this, so that a small batch filters the scan of a large table and only what
+    is left takes part in shuffles.
+    """
+    return change.select(table, lambda rows: keep_matching(rows, batch, key))
+
+
 @dataclass(frozen=True)
 class StoreSink:
     """Where a stream writes, where it finds the tables that stand still, and when it runs.

@@ -15,7 +15,7 @@ from stockweave.plans.warehouse import SHELF, Warehouse
 from stockweave.sources.schemas import LONG, TEXT, TIME, columns
 from stockweave.sources.scratch import materialize
 from stockweave.sources.store import Change
-from stockweave.streaming.sink import StoreSink
+from stockweave.streaming.sink import StoreSink, stored_for
 
 BIN_BALANCES = "bin_balances"
 PIECE_LOCATIONS = "piece_locations"
@@ -66,7 +66,7 @@ def start_unshelved_alerts(
 
 def _merge_bookings(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
     location = F.struct("bin", "sku", "scanned_at")
-    known = keep_matching(change[PIECE_LOCATIONS], batch, "barcode").withColumn("former", location)
+    known = stored_for(change, PIECE_LOCATIONS, batch, "barcode").withColumn("former", location)
     moves = (
         batch.unionByName(known, allowMissingColumns=True)
         .groupBy("barcode")
@@ -83,8 +83,12 @@ def _merge_bookings(batch: DataFrame, _warehouse: Warehouse, change: Change) ->
     place = F.struct("bin", "sku").alias("place")
     left = moved.where(F.isnotnull("former")).select("former.*")
     touched = moved.select(place).union(left.select(place)).distinct()
+
+    def in_touched_places(pieces: DataFrame) -> DataFrame:
+        return keep_matching(pieces.select("*", place), touched, "place")
+
     recounted = (
-        keep_matching(change[PIECE_LOCATIONS].select(place, "scanned_at"), touched, "place")
+        change.select(PIECE_LOCATIONS, in_touched_places)
         .unionByName(touched, allowMissingColumns=True)
         .groupBy("place.bin", "place.sku")
         .agg(F.count("scanned_at").alias("balance"), F.max("scanned_at").alias("last_scan"))

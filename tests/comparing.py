@@ -35,7 +35,8 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first, lists as tuples and times in UTC."""
-    return sorted(_tuples(frame.select(*columns or frame.columns).toArrow()), key=_sort_key)
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(_tuples(chosen.toArrow()), key=_sort_key)
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:

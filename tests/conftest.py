@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
@@ -13,10 +13,13 @@ from stockweave.session import build_session
 from stockweave.settings import DEFAULTS, Settings
 from tests.tables import messy_tables, write_tables
 
+DATASETS = ["sample", "messy", "empty"]
+
 
 class Dataset(NamedTuple):
-    """A folder of tables and the settings to run jobs on it with."""
+    """The first three arguments of a job."""
 
+    spark: SparkSession
     folder: str
     settings: Settings
 
@@ -37,18 +40,13 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
-def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Keep small data in many partitions and shuffle every join, as large data would."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    yield
-    for name in overrides:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that keeps small data in many partitions and shuffles every join."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -67,15 +65,19 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
-def dataset(request: pytest.FixtureRequest) -> Dataset:
-    """Realistic tables; odd ones with hot keys, cut into the smallest pieces; and none at all."""
-    if request.param == "sample":
-        return Dataset(request.getfixturevalue("sample")("sf0.01"), DEFAULTS)
-    if request.param == "messy":
-        request.getfixturevalue("like_a_cluster")
-        return Dataset(request.getfixturevalue("messy"), replace(DEFAULTS, task_rows=60))
-    return Dataset(request.getfixturevalue("empty"), DEFAULTS)
+@pytest.fixture(scope="session")
+def datasets(spark, cluster, sample, messy, empty) -> dict[str, Dataset]:
+    """Realistic tables; odd ones with hot keys, cut into small pieces; and none at all."""
+    return {
+        "sample": Dataset(spark, sample("sf0.01"), DEFAULTS),
+        "messy": Dataset(cluster, messy, replace(DEFAULTS, task_rows=60)),
+        "empty": Dataset(spark, empty, DEFAULTS),
+    }
+
+
+@pytest.fixture(params=DATASETS)
+def dataset(request: pytest.FixtureRequest, datasets: dict[str, Dataset]) -> Dataset:
+    return datasets[request.param]
 
 
 @pytest.fixture

@@ -39,6 +39,16 @@ def test_the_archive_absorbs_late_and_resent_scans_without_rewriting(spark, tmp_
     ]
 
 
+def test_what_a_killed_load_left_behind_is_not_published_by_the_next(spark, tmp_path):
+    scans = rows("barcode read_at", ("a", utc(2024, 2, 1)))
+    finished_task = tmp_path / "history" / "_temporary" / "0" / "task_1_0001_m_000000"
+    day = finished_task / "read_month=2024-02-01" / "read_on=2024-02-01"
+    write_table(day / "part-0.parquet", "erp_tag_reads", scans)
+    archive = ScanArchive(spark, str(tmp_path))
+    archive.load(write_table(tmp_path / "delivery.parquet", "erp_tag_reads", scans))
+    assert archive.history.read().count() == 1
+
+
 def test_bookings_with_unreadable_counts_are_quarantined(spark, tmp_path, store):
     counts = [" 12 ", "", '""', '"12,5"', "-3"]
     lines = [f"007,1,236,{count},2024-01-31T08:05:59.000001Z\n" for count in counts]

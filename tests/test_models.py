@@ -40,9 +40,9 @@ def with_later_lines_changed(spark, folder, since, column):
 
 
 @pytest.mark.parametrize("job", MODELS)
-def test_every_row_gets_a_value_in_range(spark, dataset, job):
+def test_every_row_gets_a_value_in_range(dataset, job):
     facts, learnt, limit = MODELS[job]
-    result = getattr(jobs, job)(spark, *dataset)
+    result = getattr(jobs, job)(*dataset)
     assert_matches_sql(result.drop(learnt), dataset.folder, facts)
     assert all(0 <= value <= limit for (value,) in rows_of(result, learnt))
 
@@ -135,8 +135,8 @@ def test_planted_faults_get_the_highest_scores_and_the_right_suspicion(spark, so
     }
 
 
-def test_every_tag_is_scored_and_few_are_suspected(spark, dataset):
-    result = jobs.score_scan_anomalies(spark, *dataset)
+def test_every_tag_is_scored_and_few_are_suspected(dataset):
+    result = jobs.score_scan_anomalies(*dataset)
     tags = "SELECT DISTINCT barcode, status FROM erp_tags WHERE company = 1"
     assert_matches_sql(result.select("barcode", "status"), dataset.folder, tags)
     scored = to_pandas(result)

@@ -10,25 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockweave.operators import ranking
 from stockweave.operators.baskets import frequent_pairs, similar_baskets
 from stockweave.operators.components import connected_components
-from stockweave.operators.joins import drop_matching, keep_matching, lookup
-from stockweave.operators.running import (
-    first_rows,
-    running_count,
-    running_max,
-    running_sum,
-    with_running,
-)
+from stockweave.operators.joins import drop_matching, keep_matching, lookup, unfold
 from stockweave.operators.quantiles import describe_exactly
+from stockweave.operators.running import running_count, running_max, running_sum, with_running
 from stockweave.operators.sessions import sessions
 from tests.comparing import rows_of
 from tests.tables import utc
 
-pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
-
-def test_running_aggregates_carry_across_slices(spark):
+def test_running_aggregates_carry_across_slices(cluster):
     random = Random(1)
     groups = {
         key: [random.randint(-5, 50) for _ in range(size)]
@@ -36,7 +29,7 @@ def test_running_aggregates_carry_across_slices(spark):
     }
     rows = [(key, place, value) for key in groups for place, value in enumerate(groups[key])]
     result = with_running(
-        spark.createDataFrame(random.sample(rows, len(rows)), "key string, place int, value int"),
+        cluster.createDataFrame(random.sample(rows, len(rows)), "key string, place int, value int"),
         ["key"],
         ["place"],
         position=running_count(),
@@ -50,27 +43,41 @@ def test_running_aggregates_carry_across_slices(spark):
     ]
 
 
-def test_no_slice_holds_a_hot_group_whole(spark):
-    rows = spark.range(24_000).withColumn("key", F.greatest(F.col("id") - 12_000, F.lit(0)))
+def test_no_slice_holds_a_hot_group_whole(cluster):
+    rows = cluster.range(24_000).withColumn("key", F.greatest(F.col("id") - 12_000, F.lit(0)))
     numbered = with_running(rows, ["key"], ["id"], position=running_count())
-    slices = spark.read.parquet(*numbered.inputFiles()).groupBy("_slice").count()
+    slices = cluster.read.parquet(*numbered.inputFiles()).groupBy("_slice").count()
     assert slices.agg(F.max("count")).first()[0] < 24_000 / 4
 
 
-def test_first_rows_may_cut_among_equal_rows(spark):
-    rows = spark.createDataFrame([("9",), ("10",), ("9",), ("10",), ("10",), ("1",)], "id string")
-    assert rows_of(first_rows(rows, [F.desc("id")], 3)) == [(1, "9"), (2, "9"), (3, "10")]
+def test_the_highest_rows_may_cut_among_equal_rows(cluster):
+    rows = cluster.createDataFrame([("9",), ("10",), ("9",), ("10",), ("10",), ("1",)], "id string")
+    assert rows_of(ranking.highest_rows(rows, "id", 3)) == [(1, "9"), (2, "9"), (3, "10")]
+
+
+@pytest.mark.parametrize("spare_probes", [30, -10], ids=["enough", "too few"])
+def test_the_highest_rows_are_exact_whatever_the_cutoff_leaves(cluster, monkeypatch, spare_probes):
+    monkeypatch.setattr(ranking, "_SPARE_PROBES", spare_probes)
+    highest = ranking.highest_rows(cluster.range(200_000), "id", 5_000)
+    assert rows_of(highest) == [(position, 200_000 - position) for position in range(1, 5_001)]
+
+
+def test_many_copies_are_unfolded_by_several_tasks(cluster):
+    counts = cluster.createDataFrame([("hot", 100_001), ("rare", 1)], "key string, copies long")
+    unfolded = unfold(counts, "copies").withColumn("task", F.spark_partition_id())
+    hot, rare = rows_of(unfolded.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert (hot, rare) == (("hot", 100_001, True), ("rare", 1, False))
 
 
-def test_null_keys_match_nothing_and_repeats_do_not_multiply(spark):
-    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, key string")
-    other = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
+def test_null_keys_match_nothing_and_repeats_do_not_multiply(cluster):
+    rows = cluster.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, key string")
+    other = cluster.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert rows_of(keep_matching(rows, other, "key")) == [(1, "a")]
     assert rows_of(drop_matching(rows, other, "key")) == [(2, "b"), (3, None)]
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    session = spark.newSession()
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(cluster):
+    session = cluster.newSession()
     for name, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -84,19 +91,19 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
+def test_a_pause_of_exactly_the_gap_continues_a_session(cluster):
     times = [utc(2024, 1, 1, 23, 59) + timedelta(seconds=s) for s in (0, 0, 60, 120, 180.000001)]
-    events = spark.createDataFrame([("k", time) for time in times], "key string, time timestamp")
+    events = cluster.createDataFrame([("k", time) for time in times], "key string, time timestamp")
     assert rows_of(sessions(events, ["key"], "time", timedelta(seconds=60))) == [
         ("k", times[0], times[3], 4),
         ("k", times[4], times[4], 1),
     ]
 
 
-def test_quantiles_are_exact(spark):
+def test_quantiles_are_exact(cluster):
     random = Random(2)
     values = [float(random.randint(0, 300)) for _ in range(500)] + [7.0] * 250
-    rows = spark.createDataFrame([("k", value) for value in values], "key string, value double")
+    rows = cluster.createDataFrame([("k", value) for value in values], "key string, value double")
     shares = {"lowest": 0.0, "median": 0.5, "p93": 0.93, "highest": 1.0}
     [(_, *figures)] = rows_of(describe_exactly(rows, ["key"], "value", shares))
     expected = [len(values), np.mean(values), *np.quantile(values, list(shares.values()))]
@@ -104,11 +111,11 @@ def test_quantiles_are_exact(spark):
 
 
 @pytest.mark.parametrize("task_rows", [20, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, task_rows):
+def test_components_of_a_long_chain_a_star_and_pairs(cluster, task_rows):
     chain = [(n, n + 1) for n in range(150)]
     star = [(1000, 1001 + n) for n in range(200)]
     pairs = [(2000 + 2 * n, 2001 + 2 * n) for n in range(30)]
-    links = spark.createDataFrame([*chain, *star, *pairs, (1, 0), (5000, 5000)], "a long, b long")
+    links = cluster.createDataFrame([*chain, *star, *pairs, (1, 0), (5000, 5000)], "a long, b long")
     members = defaultdict(list)
     for node, component in rows_of(connected_components(links, task_rows)):
         members[component].append(node)
@@ -127,23 +134,23 @@ def baskets():
     return {f"b{number:03d}": items for number, items in enumerate(found)}
 
 
-def contents_of(spark, baskets):
+def contents_of(cluster, baskets):
     rows = [(basket, item) for basket, items in baskets.items() for item in items]
-    return spark.createDataFrame(rows, "basket string, item int")
+    return cluster.createDataFrame(rows, "basket string, item int")
 
 
 @pytest.mark.parametrize(("min_support", "tile_size"), [(3, 4), (5, 25)])
-def test_frequent_pairs_equal_counting_all_pairs(spark, baskets, min_support, tile_size):
+def test_frequent_pairs_equal_counting_all_pairs(cluster, baskets, min_support, tile_size):
     counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
-    found = frequent_pairs(contents_of(spark, baskets), min_support, tile_size)
+    found = frequent_pairs(contents_of(cluster, baskets), min_support, tile_size)
     assert rows_of(found, "item_a", "item_b", "together") == sorted(
         (*pair, count) for pair, count in counts.items() if count >= min_support
     )
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_similar_baskets_equal_comparing_all_pairs(spark, baskets, threshold):
-    found = similar_baskets(contents_of(spark, baskets), threshold, min_size=3, tile_size=3)
+def test_similar_baskets_equal_comparing_all_pairs(cluster, baskets, threshold):
+    found = similar_baskets(contents_of(cluster, baskets), threshold, min_size=3, tile_size=3)
     assert rows_of(found, "basket_a", "basket_b", "shared") == [
         (name_a, name_b, len(a & b))
         for (name_a, a), (name_b, b) in combinations(baskets.items(), 2)

@@ -28,8 +28,8 @@ def checked_wave_loads(spark, folder, settings, capacity):
     return [wave.total() for wave in waves.values() if wave.total() <= capacity]
 
 
-def test_waves_are_half_full_even_when_packed_in_the_shortest_stretches(spark, dataset):
-    loads = checked_wave_loads(spark, dataset.folder, replace(DEFAULTS, task_rows=1), capacity=30)
+def test_waves_are_half_full_even_when_packed_in_the_shortest_stretches(dataset):
+    loads = checked_wave_loads(dataset.spark, dataset.folder, replace(DEFAULTS, task_rows=1), capacity=30)
     assert len(loads) <= 2 * sum(loads) / 30 + 1
 
 
@@ -38,8 +38,8 @@ def test_waves_are_nearly_as_few_as_possible(spark, sample):
     assert len(loads) <= ceil(sum(loads) / 500) + 1
 
 
-def test_reslotting_only_trades_slots(spark, dataset):
-    plan = jobs.reslot_skus(spark, *dataset).collect()
+def test_reslotting_only_trades_slots(dataset):
+    plan = jobs.reslot_skus(*dataset).collect()
     stocked = sql_rows(dataset.folder, SKU_STOCK_SQL)
     assert sorted(row.sku for row in plan) == sorted(sku for sku, _ in stocked)
     before = sorted((row.from_slot, row.from_bin) for row in plan)

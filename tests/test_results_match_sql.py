@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockweave import jobs
@@ -13,6 +15,7 @@ from stockweave.plans.stock import sql as stock
 from stockweave.plans.sync import sql as sync
 from stockweave.plans.tracking import sql as tracking
 from tests.comparing import assert_matches_sql
+from tests.conftest import DATASETS
 
 STATEMENTS = {
     job: getattr(module, f"{job.upper()}_SQL")
@@ -41,7 +44,22 @@ def test_no_job_is_overlooked():
     assert set(jobs.__all__) - STATEMENTS.keys() == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, datasets):
+    """Starts the selected comparisons side by side, since small jobs leave most cores idle."""
+
+    def compare(job, tables):
+        result = getattr(jobs, job)(*datasets[tables])
+        assert_matches_sql(result, datasets[tables].folder, STATEMENTS[job])
+
+    tests = [test for test in request.session.items if test.function is test_result_matches_sql]
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_result_matches_sql(spark, dataset, job):
-    result = getattr(jobs, job)(spark, dataset.folder, dataset.settings)
-    assert_matches_sql(result, dataset.folder, STATEMENTS[job])
+@pytest.mark.parametrize("tables", DATASETS)
+def test_result_matches_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave import jobs
+from stockweave.plans.job import open_store
 from stockweave.sources import store as store_module
 from stockweave.sources.csv import read_csv, write_csv
 from stockweave.sources.literals import literal_rows
-from stockweave.sources.parquet import stream_table
+from stockweave.sources.manifests import ConcurrentChange
+from stockweave.sources.parquet import ParquetTables, stream_table
 from stockweave.sources.schemas import LONG, TEXT, SchemaError, columns
 from stockweave.sources.scratch import materialize, scratch_scope, shared_folder
-from stockweave.sources.store import ConcurrentChange, Store
+from stockweave.sources.store import Store
 from tests.comparing import rows_of
 from tests.tables import AWKWARD_TEXTS
 
@@ -92,7 +94,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_updates_and_deletes_reach_only_earlier_rows(work, pairs):
     with work.change() as change:
-        assert change.delete("t", change["t"].where("key = 'a'").select("key"), ["key"]).total == 2
+        change.delete("t", pairs(("a", None)), ["key"])
         change.append("t", pairs(("a", 5)))
         change.upsert("t", pairs((None, 6), ("b", 0), ("c", 7)), ["key"], F.col("value") == 0)
     assert rows_of(work.read("t")) == [(None, 6), ("a", 5), ("c", 7)]
@@ -122,6 +124,27 @@ def test_of_two_rival_changes_only_the_first_is_stored(work, pairs):
     assert rows_of(work.read("t")) == [("faster", 2)]
 
 
+def test_changes_to_other_tables_pass_unless_they_were_read(work, pairs):
+    with work.change() as slower:
+        slower.append("own", pairs(("slower", 1)))
+        with work.change() as faster:
+            faster.replace("t", pairs(("faster", 2)))
+    assert [rows_of(work.read(name)) for name in ("own", "t")] == [[("slower", 1)], [("faster", 2)]]
+
+    with pytest.raises(ConcurrentChange), work.change() as slower:
+        slower.append("own", slower["t"])
+        with work.change() as faster:
+            faster.replace("t", pairs())
+
+
+def test_a_working_copy_of_a_partitioned_table_keeps_the_partition_column(spark, messy, tmp_path):
+    queue = ParquetTables(spark, messy)["pick_queue"]
+    queue.write.partitionBy("status").parquet(str(tmp_path / "pick_queue.parquet"))
+    with open_store(spark, str(tmp_path), tables=["pick_queue"]).change() as change:
+        change.append("pick_queue", queue)
+    assert rows_of(change["pick_queue"]) == rows_of(queue.union(queue))
+
+
 def test_rows_of_another_shape_are_refused(work, pairs):
     with pytest.raises(SchemaError), work.change() as change:
         change.append("t", pairs(("a", 1)).drop("value"))

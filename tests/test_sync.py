@@ -1,14 +1,14 @@
 """What the sync does when it is repeated, interrupted, or finds the store taken."""
 
-from contextlib import ExitStack
 from datetime import timedelta
 
 import pytest
 
 from stockweave import jobs
 from stockweave.clock import SYNC_INTERVAL, SetClock
+from stockweave.plans.lease import Lease, StoreBusy
+from stockweave.plans.shelving.queue import refresh_tags
 from stockweave.plans.sync.cycle import STEPS, run_cycle
-from stockweave.plans.sync.lease import StoreBusy, leased
 from stockweave.plans.sync.schedule import run_schedule
 from stockweave.settings import DEFAULTS
 from stockweave.sources.csv import read_csv
@@ -61,7 +61,7 @@ def test_a_failed_step_stops_the_cycle_and_a_restart_finishes_it(spark, erp, sto
 def test_the_schedule_outlives_a_failed_cycle_and_gives_bins_a_cycle_later(spark, erp, store):
     work = Store(spark, store)
     schedule = run_schedule(spark, erp, DEFAULTS, store, cycles=3, clock=SetClock(DEFAULTS.run_time))
-    with leased(work, "another run"):
+    with Lease(work, "another run").hold():
         assert isinstance(next(schedule).error, StoreBusy)
     assert next(schedule) == (LATER.run_time, None)
     assert rows_of(work.read("order_lines"), "bin") == [("a calcular",)]
@@ -71,16 +71,24 @@ def test_the_schedule_outlives_a_failed_cycle_and_gives_bins_a_cycle_later(spark
 
 def test_a_restart_takes_over_the_lease_and_shuts_out_the_earlier_attempt(spark, store):
     work = Store(spark, store)
-    with ExitStack() as attempts:
-        renew_first = attempts.enter_context(leased(work, "run"))
-        attempts.enter_context(leased(work, "run"))
+    first = Lease(work, "run")
+    with first.hold():
+        with Lease(work, "run").hold():
+            pass
         with pytest.raises(StoreBusy), work.change() as change:
-            renew_first(change)
+            first.check(change)
+
+
+def test_a_request_during_a_cycle_is_turned_away_without_disturbing_it(spark, erp, store):
+    work = Store(spark, store)
+    with Lease(work, "a cycle").hold(), pytest.raises(StoreBusy, match="a cycle"):
+        refresh_tags(spark, erp, DEFAULTS, store)
+    assert "run_log" not in work.snapshot()
 
 
 def test_the_lease_of_a_dead_cycle_runs_out(spark, store):
     work = Store(spark, store)
-    with leased(work, "dead", timedelta(0)), leased(work, "next"):
+    with Lease(work, "dead", timedelta(0)).hold(), Lease(work, "next").hold():
         assert work.snapshot().marks["lease"]["run"] == "next"
     assert not work.snapshot().marks
 
