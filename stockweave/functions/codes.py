@@ -44,6 +44,11 @@ def is_address(bin_name: Column | str) -> Column:
     return F.contains(bin_name, F.lit(ADDRESS_SEPARATOR))
 
 
+def proper_address(bin_name: Column | str) -> Column:
+    """A bin as its label spells it: in capitals and without padding."""
+    return F.upper(F.trim(bin_name))
+
+
 def aisle(bin_name: Column | str) -> Column:
     """The first part of an aisle-module-level address."""
     return F.substring_index(bin_name, ADDRESS_SEPARATOR, 1)

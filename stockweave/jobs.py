@@ -9,6 +9,7 @@ from stockweave.models.lead_times import predict_production_lead_time
 from stockweave.models.scan_anomalies import score_scan_anomalies
 from stockweave.models.short_picks import predict_short_picks
 from stockweave.models.sku_profiles import cluster_sku_profiles
+from stockweave.plans.allocation.comparison import compare_allocation_rules
 from stockweave.plans.allocation.first_fit import allocate_first_fit
 from stockweave.plans.allocation.quantities import (
     allocate_quantities,
@@ -39,7 +40,11 @@ from stockweave.plans.picking.upkeep import (
     refresh_pick_queue,
     regroup_pick_queue,
 )
-from stockweave.plans.production.reports import latest_production_orders, phase_lead_times
+from stockweave.plans.production.reports import (
+    latest_production_orders,
+    phase_lead_times,
+    production_in_progress,
+)
 from stockweave.plans.shelving.putaway import putaway_suggestions, shelving_priority
 from stockweave.plans.shelving.queue import (
     export_tag_queue_csv,
@@ -48,6 +53,7 @@ from stockweave.plans.shelving.queue import (
     tag_catalog,
 )
 from stockweave.plans.shelving.reports import (
+    daily_shelving_backlog,
     scan_to_shelf_times,
     shelving_progress,
     shelving_sessions,
@@ -64,9 +70,14 @@ from stockweave.plans.stock.bins import (
     overcommitted_bins,
     pivot_ranked_bins,
     ranked_bin_stock,
+    stale_bin_assignments,
 )
 from stockweave.plans.stock.health import approx_shelf_age_quantiles, broken_size_runs, stock_cover
-from stockweave.plans.stock.reconciliation import stock_reconciliation, stocktake_variance
+from stockweave.plans.stock.reconciliation import (
+    misspelled_bins,
+    stock_reconciliation,
+    stocktake_variance,
+)
 from stockweave.plans.stock.slotting import reslot_skus
 from stockweave.plans.sync.cycle import sync_cycle, sync_restart, sync_run_report
 from stockweave.plans.sync.schedule import sync_scheduled_cycles
@@ -89,7 +100,9 @@ __all__ = [
     "broken_size_runs",
     "cluster_sku_profiles",
     "compact_tag_queue",
+    "compare_allocation_rules",
     "customer_pick_lists",
+    "daily_shelving_backlog",
     "demand_positions",
     "demand_snapshot",
     "epc_conflicts",
@@ -99,6 +112,7 @@ __all__ = [
     "increment_order_lines",
     "latest_order_headers",
     "latest_production_orders",
+    "misspelled_bins",
     "order_code_labels",
     "order_readiness",
     "overcommitted_bins",
@@ -108,6 +122,7 @@ __all__ = [
     "pivot_ranked_bins",
     "predict_production_lead_time",
     "predict_short_picks",
+    "production_in_progress",
     "purge_closed_orders",
     "purge_inventoried_tags",
     "purge_stale_tags",
@@ -128,6 +143,7 @@ __all__ = [
     "sku_abc_classes",
     "sku_affinity",
     "sku_shortages",
+    "stale_bin_assignments",
     "stock_cover",
     "stock_reconciliation",
     "stocktake_variance",

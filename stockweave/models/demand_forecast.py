@@ -59,7 +59,7 @@ def forecast_sku_demand(
 
 
 def demand_by_period(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """The ordered ``pieces`` per SKU and ``period``: 0 ends the day before ``cutoff``, 1 is older."""
+    """The ordered ``pieces`` per SKU and ``period``, counted back from 0 just before ``cutoff``."""
     period = F.floor((F.datediff(F.lit(cutoff), "generated_on") - 1) / PERIOD_DAYS)
     lines = warehouse.dated_lines()
     return lines.groupBy("sku", period.alias("period")).agg(F.sum("suggested_qty").alias("pieces"))

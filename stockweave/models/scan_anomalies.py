@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import sum_where
-from stockweave.functions.codes import epc_serial
+from stockweave.functions.codes import epc_serial, proper_address
 from stockweave.functions.times import DAY, elapsed
 from stockweave.operators.joins import lookup, skew_join
 from stockweave.plans.job import open_store
@@ -54,7 +54,7 @@ def score_scan_anomalies(
 
 
 def tag_histories(warehouse: Warehouse) -> DataFrame:
-    """Each of our tags with its ``route``, its ``scans`` and its ``profile`` of status and traits."""
+    """Each of our tags with its ``route``, ``scans`` and ``profile`` of status and traits."""
     visits = (
         station_visits(warehouse)
         .groupBy("barcode")
@@ -69,7 +69,7 @@ def tag_histories(warehouse: Warehouse) -> DataFrame:
         )
     )
     shelved = warehouse.ledger(SHELF).groupBy("barcode")
-    bins = shelved.agg(F.count_distinct(F.upper(F.trim("bin"))).alias("shelf_bins"))
+    bins = shelved.agg(F.count_distinct(proper_address("bin")).alias("shelf_bins"))
     journey = F.concat_ws(
         " ", F.col("route").cast("array<string>"), F.when(F.isnotnull("shelf_bins"), "shelf")
     )
@@ -138,7 +138,7 @@ def _chip_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def _magnitude(count: str) -> Column:
-    """A count's power of two, as text. Up to 1 is all the same, since lacking is no anomaly here."""
+    """A count's power of two, as text. None is like one, since only too many is suspect here."""
     return F.ceil(F.log2(F.greatest(count, F.lit(1)))).cast("string")
 
 

@@ -1,6 +1,6 @@
 """The risk that an order line is picked short.
 
-A logistic regression on the line's size, the order's urgency and how often the SKU was short before.
+A logistic regression on the line's size, the order's urgency and the SKU's record of being short.
 """
 
 from __future__ import annotations

@@ -100,7 +100,7 @@ def _add_baskets_sat_out(pairs: DataFrame, sat_out: DataFrame, oversized: DataFr
 
     def probes(baskets: Column | str, other_item: str) -> Column:
         return F.transform(
-            baskets, lambda basket: F.struct(basket.alias("basket"), F.col(other_item).alias("item"))
+            baskets, lambda one: F.struct(one.alias("basket"), F.col(other_item).alias("item"))
         )
 
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]

@@ -64,7 +64,7 @@ def with_running(
 def _with_carries(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     part = F.struct(_SLICE, *keys)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(run.aggregate(name).over(earlier).alias(name) for name, run in columns.items()))
+    carry = F.struct([run.aggregate(n).over(earlier).alias(n) for n, run in columns.items()])
     carries = (
         sliced.where(_ENDS_SLICE)
         .select(part, carry, F.count("*").over(earlier))

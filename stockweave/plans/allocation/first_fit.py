@@ -51,7 +51,7 @@ def serve_first_fit(block: Block) -> Served:
 
 
 def _left_by_lines_ahead(block: Block) -> list[int]:
-    """The pieces in each bin when the block begins. The guess is that bins were emptied in order."""
+    """The pieces in each bin when the block begins, guessing that bins were emptied in order."""
     if block.effect_ahead is not None:
         return [balance - taken for balance, taken in zip(block.balances, block.effect_ahead)]
     taken = block.need_ahead - block.pieces_before

@@ -96,3 +96,22 @@ WITH needs AS (
 SELECT *, needed - stock AS shortage, greatest(shortage - waiting, 0) AS shortage_after_shelving
 FROM compared WHERE needed > stock
 """
+
+COMPARE_ALLOCATION_RULES_SQL = f"""
+WITH visits AS (
+  SELECT 'turns' AS rule, sku, new_bin AS bin, need AS qty
+  FROM ({DEMAND_SQL}) JOIN ({BIN_ASSIGNMENTS_SQL}) USING (order_id, sku)
+  UNION ALL SELECT 'first_fit', sku, bin, need FROM ({ALLOCATE_FIRST_FIT_SQL})
+  UNION ALL SELECT 'quantities', sku, bin, qty FROM ({ALLOCATE_QUANTITIES_SQL})
+), places AS (
+  SELECT rule, count(*) AS line_count, sum(qty) AS wanted, coalesce(max(pieces), 0) AS held
+  FROM visits LEFT JOIN ({BIN_STOCK_SQL}) USING (sku, bin)
+  WHERE bin IS NOT NULL GROUP BY rule, sku, bin
+)
+SELECT rule, coalesce(sum(line_count), 0)::BIGINT AS stops,
+       coalesce(sum(wanted), 0)::BIGINT AS promised,
+       coalesce(sum(least(wanted, held)), 0)::BIGINT AS pickable,
+       count(*) FILTER (wanted > held) AS short_bins
+FROM (VALUES ('turns'), ('first_fit'), ('quantities')) rules (rule) LEFT JOIN places USING (rule)
+GROUP BY 1
+"""

@@ -10,7 +10,9 @@ SELECT line_id, order_id, sku, suggested_qty, confirmed_qty, suggested_qty - con
 FROM erp_suggestion_lines JOIN ({OPEN_ORDERS_SQL}) USING (company, order_id)
 """
 
-NEW_ORDER_LINES_SQL = f"SELECT * FROM ({DEMAND_SNAPSHOT_SQL}) ANTI JOIN order_lines USING (order_id)"
+NEW_ORDER_LINES_SQL = f"""
+SELECT * FROM ({DEMAND_SNAPSHOT_SQL}) ANTI JOIN order_lines USING (order_id)
+"""
 
 INCREMENT_ORDER_LINES_SQL = f"""
 SELECT line_id, order_id, sku, suggested_qty, confirmed_qty, need, loaded_at,

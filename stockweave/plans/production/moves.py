@@ -28,7 +28,8 @@ def load_delivery(store: Store, delivery: str) -> dict[str, int]:
     """
     spark = store.spark
     with scratch_scope(spark), store.change() as change:
-        moves = materialize(judge_counts(read_csv(spark, delivery, SCHEMAS["erp_production_moves"])))
+        delivered = read_csv(spark, delivery, SCHEMAS["erp_production_moves"])
+        moves = materialize(with_verdicts(delivered))
         is_rejected = F.col("verdict") == "rejected"
         change.replace(LOADED, moves.where(~is_rejected))
         change.replace(QUARANTINE, moves.where(is_rejected))
@@ -44,7 +45,7 @@ def loaded_and_rejected(store: Store) -> DataFrame:
     return tables[LOADED].unionByName(tables[QUARANTINE])
 
 
-def judge_counts(moves: DataFrame) -> DataFrame:
+def with_verdicts(moves: DataFrame) -> DataFrame:
     """Turn each count into a number: ``ok``, ``defaulted`` to 0 if blank, or else ``rejected``."""
     is_blank = F.coalesce(F.trim("pieces"), F.lit("")) == ""
     number = piece_count("pieces")

@@ -1,11 +1,13 @@
-"""What production has finished lately, and how long its phases take."""
+"""What production has finished lately, what it is working on, and how long its phases take."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockweave.functions.times import HOUR, elapsed
+from stockweave.functions.aggregates import first_by, latest_first
+from stockweave.functions.codes import piece_count
+from stockweave.functions.times import DAY, HOUR, elapsed, instant
 from stockweave.operators.quantiles import describe_exactly
 from stockweave.operators.ranking import highest_rows
 from stockweave.plans.warehouse import Warehouse
@@ -29,6 +31,29 @@ def latest_production_orders(
     )
 
 
+def production_in_progress(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the production orders that are not finished: the pieces that are still to come.
+
+    ``last_phase`` is where an order was last booked and ``idle_days`` how long ago, which shows
+    the ones that are stuck or whose finishing was never booked.
+    """
+    return (
+        Warehouse(spark, source, settings)
+        .ours("erp_production_moves")
+        .groupBy("production_order")
+        .agg(
+            F.bool_or(F.col("phase") == settings.finishing_phase).alias("finished"),
+            F.max(piece_count("pieces")).alias("pieces"),
+            first_by("phase", latest_first("moved_at"), -F.col("phase")).alias("last_phase"),
+            elapsed(F.max("moved_at"), instant(settings.run_time), DAY).alias("idle_days"),
+        )
+        .where("NOT finished")
+        .drop("finished")
+    )
+
+
 def phase_lead_times(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

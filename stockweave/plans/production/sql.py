@@ -20,3 +20,15 @@ SELECT from_phase, to_phase, count(*) AS transitions, avg(duration) AS mean_hour
        quantile_cont(duration, 0.5) AS median_hours, quantile_cont(duration, 0.9) AS p90_hours
 FROM steps WHERE to_phase IS NOT NULL GROUP BY ALL
 """
+
+PRODUCTION_IN_PROGRESS_SQL = """
+SELECT production_order,
+       max(try_cast(pieces AS BIGINT)) FILTER (regexp_full_match(pieces, ' *[0-9]{1,9} *'))
+         AS pieces,
+       first(phase ORDER BY moved_at DESC NULLS LAST, phase DESC) AS last_phase,
+       (epoch_us(TIMESTAMP '2024-01-31 08:05:59') - epoch_us(max(moved_at))) / 86400e6 AS idle_days
+FROM erp_production_moves
+ANTI JOIN (FROM erp_production_moves WHERE phase = 236) USING (company, production_order)
+WHERE company = 1
+GROUP BY 1
+"""

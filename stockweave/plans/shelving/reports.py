@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.times import SECOND, WEEK, elapsed, instant, parse_load_time
+from stockweave.functions.times import SECOND, WEEK, elapsed, instant, parse_load_time, utc_day
 from stockweave.operators.matching import latest_at_or_before
 from stockweave.operators.running import running_sum, with_running
 from stockweave.operators.sessions import with_session_start
@@ -80,6 +80,47 @@ def tag_queue_aging(
     )
 
 
+def daily_shelving_backlog(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show day by day whether shelving keeps up with the pieces that enter stock.
+
+    A piece joins the ``backlog`` with its first stock-entry scan, and leaves it when it is first
+    ``shelved`` or, if that comes earlier, ``dispatched`` straight from the floor.
+    """
+    warehouse = Warehouse(spark, source, settings)
+    code = F.col("transaction_code")
+    entry, dispatch = settings.stock_entry_transaction, settings.dispatch_transaction
+    scanned = (
+        warehouse.ours("erp_tag_reads")
+        .where(code.isin(entry, dispatch) & F.isnotnull("barcode"))
+        .groupBy("barcode")
+        .agg(
+            F.min(F.when(code == entry, F.col("read_at"))).alias("entered_at"),
+            F.min(F.when(code == dispatch, F.col("read_at"))).alias("dispatched_at"),
+        )
+        .where(F.isnotnull("entered_at"))
+    )
+    first_shelving = F.min("scanned_at").alias("shelved_at")
+    shelved = warehouse.ledger(SHELF).groupBy("barcode").agg(first_shelving)
+    left_at = F.least("shelved_at", "dispatched_at")
+    to_shelf = left_at == F.col("shelved_at")
+    way_out = F.when(to_shelf, "shelved").when(left_at.isNotNull(), "dispatched")
+    events = F.array(
+        F.struct(F.lit("entered").alias("event"), utc_day("entered_at").alias("day")),
+        F.struct(way_out.alias("event"), utc_day(F.greatest("entered_at", left_at)).alias("day")),
+    )
+    kinds = ("entered", "shelved", "dispatched")
+    days = (
+        scanned.join(shelved, "barcode", "left")
+        .select(F.inline(events))
+        .groupBy("day")
+        .agg(*(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds))
+    )
+    growth = F.col("entered") - F.col("shelved") - F.col("dispatched")
+    return with_running(days, [], ["day"], backlog=running_sum(growth))
+
+
 def shelving_sessions(
     spark: SparkSession,
     source: Source,

@@ -76,8 +76,8 @@ GROUP BY ALL
 """
 
 _TIMED_QUEUE_SQL = """
-SELECT *, CASE WHEN strftime(try_strptime(loaded_at, '%d/%m/%Y %H:%M'), '%d/%m/%Y %H:%M') = loaded_at
-               THEN try_strptime(loaded_at, '%d/%m/%Y %H:%M') END AS load_time
+SELECT *, try_strptime(loaded_at, '%d/%m/%Y %H:%M') AS parsed,
+       CASE WHEN strftime(parsed, '%d/%m/%Y %H:%M') = loaded_at THEN parsed END AS load_time
 FROM tag_queue WHERE barcode IS NOT NULL
 """
 
@@ -154,7 +154,7 @@ GROUP BY 1, 2
 
 TAG_QUEUE_AGING_SQL = f"""
 WITH pieces AS (
-  SELECT floor(date_diff('second', min(load_time), TIMESTAMP '2024-01-31 08:05:59') / 604800)::BIGINT
+  SELECT floor((epoch(TIMESTAMP '2024-01-31 08:05:59') - epoch(min(load_time))) / 604800)::BIGINT
            AS age_weeks,
          count(user_name) > 0 AS is_claimed
   FROM ({_TIMED_QUEUE_SQL}) GROUP BY barcode
@@ -190,3 +190,32 @@ LEFT JOIN (FROM erp_tag_reads WHERE company = 1 AND transaction_code = 3500) r
 WHERE w.ledger = 'shelf' AND w.barcode IS NOT NULL AND w.scanned_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+DAILY_SHELVING_BACKLOG_SQL = """
+WITH entries AS (
+  SELECT barcode, min(read_at) AS entered_at FROM erp_tag_reads
+  WHERE company = 1 AND transaction_code = 3500 AND barcode IS NOT NULL AND read_at IS NOT NULL
+  GROUP BY 1
+), exits AS (
+  FROM (
+    SELECT barcode, scanned_at AS left_at, 'shelved' AS kind FROM warehouse_tags
+    WHERE ledger = 'shelf'
+    UNION ALL
+    SELECT barcode, read_at, 'dispatched' FROM erp_tag_reads
+    WHERE company = 1 AND transaction_code = 720
+  )
+  WHERE left_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY left_at, kind DESC) = 1
+), moments AS (
+  SELECT entered_at AS moment, 'entered' AS kind FROM entries
+  UNION ALL
+  SELECT greatest(entered_at, left_at), kind FROM entries JOIN exits USING (barcode)
+), daily AS (
+  SELECT make_timestamp(epoch_us(moment))::DATE AS day,
+         count(*) FILTER (kind = 'entered') AS entered,
+         count(*) FILTER (kind = 'shelved') AS shelved,
+         count(*) FILTER (kind = 'dispatched') AS dispatched
+  FROM moments GROUP BY 1
+)
+SELECT *, (sum(entered - shelved - dispatched) OVER (ORDER BY day))::BIGINT AS backlog FROM daily
+"""

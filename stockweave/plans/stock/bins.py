@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import first_by
 from stockweave.functions.codes import is_address
-from stockweave.operators.joins import lookup, skew_join
+from stockweave.operators.joins import drop_matching, lookup, skew_join
 from stockweave.operators.running import running_count, running_sum, with_running
 from stockweave.plans.job import open_store
 from stockweave.plans.warehouse import Warehouse
@@ -84,6 +84,23 @@ def overcommitted_bins(
     )
 
 
+def stale_bin_assignments(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the outstanding lines that send a picker to a bin where their SKU no longer lies.
+
+    A line that an allocation does not reach keeps its old bin, however old. ``better_bin`` is
+    where most of the SKU is now, and is null if it is out of stock.
+    """
+    warehouse = Warehouse(spark, source, settings)
+    stock = warehouse.bin_stock()
+    stale = drop_matching(warehouse.demand().where(is_address("bin")), stock, ["sku", "bin"])
+    homes = fullest_bins(stock, "sku").selectExpr("sku", "bin AS better_bin")
+    return lookup(stale, homes, "sku").select(
+        "line_id", "order_id", "sku", "need", "bin", "better_bin"
+    )
+
+
 def bin_consolidation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

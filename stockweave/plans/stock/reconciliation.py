@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.functions.aggregates import first_by, latest_first
+from stockweave.functions.codes import is_address, proper_address
 from stockweave.operators.joins import keep_matching
 from stockweave.plans.warehouse import SHELF, STOCKTAKE, Warehouse
 from stockweave.settings import DEFAULTS, Settings
@@ -82,3 +84,24 @@ def stocktake_variance(
             F.count_if(counted & ~booked).alias("surplus"),
         )
     )
+
+
+def misspelled_bins(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the addresses that were typed in lower case or with padding, and who last did so.
+
+    Every job takes such a spelling for a bin of its own, which splits the real bin's balance.
+    """
+    return (
+        Warehouse(spark, source, settings)
+        .table("warehouse_tags")
+        .withColumn("proper_bin", proper_address("bin"))
+        .where(is_address("bin") & (F.col("bin") != F.col("proper_bin")))
+        .groupBy("bin", "proper_bin")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.max("scanned_at").alias("last_scan"),
+            first_by("user_name", latest_first("scanned_at"), "user_name").alias("last_user"),
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import first_by
+from stockweave.functions.codes import proper_address
 from stockweave.operators.baskets import frequent_pairs
 from stockweave.operators.joins import skew_join
 from stockweave.operators.matching import first_come_first_served
@@ -45,10 +46,11 @@ def reslot_skus(
         F.avg(F.col("picks").cast("decimal(24,6)")).alias("family_picks"),
         F.count("*").alias("members"),
     )
-    by_address = [F.upper(F.trim("from_bin")), "from_bin", "sku"]
+    by_address = [proper_address("from_bin"), "from_bin", "sku"]
     by_merit = [F.desc("family_picks"), "family", "sku"]
     slotted = with_running(skus, [], by_address, from_slot=running_count())
-    ranked = with_running(skew_join(slotted, families, "family"), [], by_merit, rank=running_count())
+    rated = skew_join(slotted, families, "family")
+    ranked = with_running(rated, [], by_merit, rank=running_count())
 
     front = ceil(sku_count * front_share)
     is_fast, is_in_front = F.col("rank") <= front, F.col("from_slot") <= front

@@ -19,7 +19,8 @@ FROM (
 """
 
 PIVOT_RANKED_BINS_SQL = f"""
-SELECT line_id, order_id, sku, need, coalesce(s.bins, []) AS bins, coalesce(s.balances, []) AS balances
+SELECT line_id, order_id, sku, need,
+       coalesce(s.bins, []) AS bins, coalesce(s.balances, []) AS balances
 FROM ({DEMAND_SQL})
 LEFT JOIN (
   SELECT sku, list(bin ORDER BY bin_rank) AS bins, list(balance ORDER BY bin_rank) AS balances
@@ -42,7 +43,8 @@ WITH placed AS (
          sum(pieces) OVER (PARTITION BY bin) AS in_bin
   FROM ({BIN_STOCK_SQL})
 )
-SELECT sku, bin AS from_bin, to_bin, pieces, sum(pieces) OVER (PARTITION BY bin) = in_bin AS frees_bin
+SELECT sku, bin AS from_bin, to_bin, pieces,
+       sum(pieces) OVER (PARTITION BY bin) = in_bin AS frees_bin
 FROM placed ANTI JOIN ({DEMAND_SQL}) USING (sku, bin)
 WHERE sku IS NOT NULL AND bin <> to_bin
 """
@@ -79,7 +81,8 @@ WITH counts AS (
     AND bin IN (SELECT bin FROM ({STOCKTAKE_SQL}) WHERE barcode IS NOT NULL)
   GROUP BY ALL
 )
-SELECT bin, sku, booked, counted, either - counted AS missing, either - booked AS surplus FROM counts
+SELECT bin, sku, booked, counted, either - counted AS missing, either - booked AS surplus
+FROM counts
 """
 
 STOCK_COVER_SQL = f"""
@@ -112,3 +115,20 @@ SELECT style_code, color, list(label ORDER BY label) FILTER (on_shelf > 0) AS si
        sum(on_shelf)::BIGINT AS pieces
 FROM sizes GROUP BY ALL HAVING min(on_shelf) = 0 AND max(on_shelf) > 0
 """
+
+STALE_BIN_ASSIGNMENTS_SQL = f"""
+WITH shelves AS ({BIN_STOCK_SQL})
+SELECT line_id, order_id, sku, need, bin,
+       (SELECT s.bin FROM shelves s WHERE s.sku = d.sku ORDER BY s.pieces DESC, s.bin LIMIT 1)
+         AS better_bin
+FROM ({DEMAND_SQL}) d ANTI JOIN shelves USING (sku, bin)
+WHERE contains(bin, '-')
+"""
+
+MISSPELLED_BINS_SQL = """
+SELECT bin, upper(trim(bin, ' ')) AS proper_bin, count(*) AS bookings,
+       max(scanned_at) AS last_scan,
+       first(user_name ORDER BY scanned_at DESC NULLS LAST, user_name NULLS LAST) AS last_user
+FROM warehouse_tags WHERE contains(bin, '-') AND bin <> proper_bin
+GROUP BY bin
+"""

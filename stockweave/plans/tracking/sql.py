@@ -4,7 +4,9 @@ from stockweave.plans.sql import CHIP_SCANS_SQL, CHIPS_SQL
 
 EPC_READS_SQL = f"SELECT epc_id, barcode FROM ({CHIP_SCANS_SQL}) JOIN erp_tag_epcs USING (barcode)"
 
-_LINKS_SQL = f"SELECT DISTINCT barcode, epc FROM ({CHIPS_SQL}) WHERE barcode IS NOT NULL AND epc <> ''"
+_LINKS_SQL = f"""
+SELECT DISTINCT barcode, epc FROM ({CHIPS_SQL}) WHERE barcode IS NOT NULL AND epc <> ''
+"""
 
 EPC_CONFLICTS_SQL = f"""
 SELECT 'many_chips' AS problem, barcode AS subject, list(epc ORDER BY epc) AS related

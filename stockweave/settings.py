@@ -29,8 +29,9 @@ class Settings:
     opening_phase: int = 10
     finishing_phase: int = 236
 
-    # Scans: stock entry, and the transactions and lot years that confirm a tag's RFID chip.
+    # Scans: into and out of stock, and the transactions and lot years that confirm an RFID chip.
     stock_entry_transaction: int = 3500
+    dispatch_transaction: int = 720
     epc_transactions: tuple[int, ...] = (3500, 501)
     lot_years: tuple[str, ...] = ("22", "23", "24", "25")
 

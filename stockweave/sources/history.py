@@ -34,7 +34,7 @@ class ScanHistory:
         self._schema = StructType([*fields, *columns(read_month=DATE, read_on=DATE)])
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The scans with their ``read_on`` day. Given ``days``, other months are not even listed."""
+        """The scans with their ``read_on`` day. Given ``days``, only their months are listed."""
         months = {name for name in files.children(self._spark, self._path) if "=" in name}
         if days is not None:
             months &= {f"read_month={day.replace(day=1)}" for day in days}

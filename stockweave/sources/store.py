@@ -155,7 +155,7 @@ class Change(Snapshot):
         return written
 
     def replace(
-        self, table: str, rows: DataFrame, total: Column | None = None, *, unless_empty: bool = False
+        self, table: str, rows: DataFrame, total: Column | None = None, unless_empty: bool = False
     ) -> Counted:
         """Make ``rows`` the whole table; with ``unless_empty``, a total of 0 leaves it as it is."""
         entry = self._entry_for(table, rows)

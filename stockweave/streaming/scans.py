@@ -120,11 +120,12 @@ def _merge_pairs(batch: DataFrame, _warehouse: Warehouse, change: Change) -> Non
     is_scan = F.isnull("epc_id")
     scanned_before = stored_for(change, _SCANNED_TAGS, batch, "barcode")
     scanned = batch.where(is_scan).select("barcode").distinct()
-    first_scanned, _ = change.append(_SCANNED_TAGS, drop_matching(scanned, scanned_before, "barcode"))
+    unknown = drop_matching(scanned, scanned_before, "barcode")
+    first_scanned = change.append(_SCANNED_TAGS, unknown).rows
 
     confirmed = scanned_before.union(first_scanned).withColumn("confirmed", F.lit(True))
     released = stored_for(change, _WAITING_CHIPS, first_scanned, "barcode")
     chips = lookup(batch.where(~is_scan).unionByName(released).distinct(), confirmed, "barcode")
     decided, _ = change.upsert(_WAITING_CHIPS, chips, ["epc_id"], delete_where=F.col("confirmed"))
-    pairs = decided.where("confirmed").select("epc_id", "barcode", epc_serial("epc_id").alias("epc"))
+    pairs = decided.where("confirmed").drop("confirmed").withColumn("epc", epc_serial("epc_id"))
     change.upsert(EPC_PAIRS, pairs, ["epc_id"])

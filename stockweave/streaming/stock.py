@@ -105,10 +105,10 @@ def _merge_deadlines(batch: DataFrame, warehouse: Warehouse, change: Change) ->
 
     is_late = F.expr("in_stock IS TRUE AND (shelved_at IS NULL OR shelved_at > due_at)")
     is_due = F.col("due_at") <= instant(warehouse.settings.run_time)
-    judged, _ = change.upsert(
+    checked, _ = change.upsert(
         UNSHELVED_ALERTS,
         pieces.join(flagged, "barcode", "left"),
         ["barcode"],
         delete_where=~(is_late & is_due),
     )
-    change.replace(_NOT_YET_DUE, judged.where(~is_due).drop("in_stock"))
+    change.replace(_NOT_YET_DUE, checked.where(~is_due).drop("in_stock"))

@@ -33,7 +33,8 @@ def test_text_functions(spark, function):
 
 
 def test_a_missing_code_gives_no_company_key(spark):
-    assert evaluate(spark, lambda code: company_key(1, code), ["7", None]) == {"7": "1||7", None: None}
+    keys = evaluate(spark, lambda code: company_key(1, code), ["7", None])
+    assert keys == {"7": "1||7", None: None}
 
 
 def test_days_and_hours_are_those_of_utc(spark):

@@ -57,7 +57,8 @@ def test_bookings_with_unreadable_counts_are_quarantined(spark, tmp_path, store)
 
     work = Store(spark, store)
     assert load_delivery(work, str(delivery)) == {"ok": 1, "defaulted": 2, "rejected": 2}
-    assert rows_of(work.read(LOADED), "raw_pieces", "piece_count") == [(None, 0), ("", 0), (" 12 ", 12)]
+    loaded = rows_of(work.read(LOADED), "raw_pieces", "piece_count")
+    assert loaded == [(None, 0), ("", 0), (" 12 ", 12)]
     assert rows_of(work.read(QUARANTINE)) == [
         ("007", 1, 236, utc(2024, 1, 31, 8, 5, 59, 1), count, None, "rejected")
         for count in ("-3", "12,5")

@@ -50,7 +50,8 @@ def test_every_row_gets_a_value_in_range(dataset, job):
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, sample, store):
     result = jobs.forecast_sku_demand(spark, sample("sf0.1"), store=store)
     skus = to_pandas(result)
-    error, baseline = ((skus[c] - skus.actual_pieces).abs().sum() for c in ("forecast", "previous_pieces"))
+    error = (skus.forecast - skus.actual_pieces).abs().sum()
+    baseline = (skus.previous_pieces - skus.actual_pieces).abs().sum()
     assert error < 0.85 * baseline
     assert reported(spark, store) == pytest.approx(
         {"absolute_error": error, "baseline_absolute_error": baseline}
@@ -72,7 +73,8 @@ def test_short_lines_are_ranked_above_the_others(spark, sample, store):
     again = dict(rows_of(jobs.predict_short_picks(spark, changed), "line_id", "risk"))
     assert again == pytest.approx(dict(rows_of(result, "line_id", "risk")))
 
-    unseen = spark.createDataFrame([("new", 2, None)], "sku string, suggested_qty long, priority int")
+    schema = "sku string, suggested_qty long, priority int"
+    unseen = spark.createDataFrame([("new", 2, None)], schema)
     [(risk,)] = rows_of(short_picks.score(unseen, Store(spark, store).snapshot()), "risk")
     assert 0.05 < risk < 0.4
 

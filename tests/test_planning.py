@@ -29,7 +29,8 @@ def checked_wave_loads(spark, folder, settings, capacity):
 
 
 def test_waves_are_half_full_even_when_packed_in_the_shortest_stretches(dataset):
-    loads = checked_wave_loads(dataset.spark, dataset.folder, replace(DEFAULTS, task_rows=1), capacity=30)
+    shortest = replace(DEFAULTS, task_rows=1)
+    loads = checked_wave_loads(dataset.spark, dataset.folder, shortest, capacity=30)
     assert len(loads) <= 2 * sum(loads) / 30 + 1
 
 

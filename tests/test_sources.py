@@ -81,7 +81,8 @@ def test_an_export_replaces_only_its_earlier_edition(spark, tmp_path, pairs):
 
 def test_intermediates_lie_in_the_shared_folder_and_go_with_their_scope(spark, pairs):
     with scratch_scope(spark):
-        [written] = [Path(urlparse(file).path) for file in materialize(pairs(("a", 1))).inputFiles()]
+        [location] = materialize(pairs(("a", 1))).inputFiles()
+        written = Path(urlparse(location).path)
         assert written.is_relative_to(urlparse(shared_folder(spark)).path) and written.exists()
     assert not written.exists()
 

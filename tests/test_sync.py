@@ -28,7 +28,9 @@ def erp(source):
         erp_tags=rows("barcode", "new", "again", "counted"),
         tag_queue=rows("barcode", "again"),
         warehouse_tags=rows(
-            "barcode ledger sku bin", ("counted", "stocktake", "S", "A-1"), ("x", "shelf", "S", "A-1")
+            "barcode ledger sku bin",
+            ("counted", "stocktake", "S", "A-1"),
+            ("shelved", "shelf", "S", "A-1"),
         ),
         erp_suggestions=rows("order_id", "1"),
         erp_suggestion_lines=rows("line_id order_id sku", (1, "1", "S")),
@@ -60,7 +62,8 @@ def test_a_failed_step_stops_the_cycle_and_a_restart_finishes_it(spark, erp, sto
 
 def test_the_schedule_outlives_a_failed_cycle_and_gives_bins_a_cycle_later(spark, erp, store):
     work = Store(spark, store)
-    schedule = run_schedule(spark, erp, DEFAULTS, store, cycles=3, clock=SetClock(DEFAULTS.run_time))
+    clock = SetClock(DEFAULTS.run_time)
+    schedule = run_schedule(spark, erp, DEFAULTS, store, cycles=3, clock=clock)
     with Lease(work, "another run").hold():
         assert isinstance(next(schedule).error, StoreBusy)
     assert next(schedule) == (LATER.run_time, None)
