@@ -43,10 +43,11 @@ def predict_production_lead_time(
     beside that of always predicting the training orders' median.
     """
     orders = materialize(production_orders(Warehouse(spark, source, settings)))
-    training = orders.where(F.col("finished_at") < instant(held_out_from))
+    is_held_out = F.col("started_at") >= instant(held_out_from)
+    training = orders.where(~is_held_out & (F.col("finished_at") < instant(held_out_from)))
     with open_store(spark, source, store).change() as change:
         fit(training, change)
-        predicted = predict(orders.where(F.col("started_at") >= instant(held_out_from)), change)
+        predicted = predict(orders.where(is_held_out), change)
         median = training.select(F.percentile_approx("actual_days", 0.5)).scalar()
         errors = predicted.withColumn("median_days", median).selectExpr(
             "avg(abs(predicted_days - actual_days)) AS mean_absolute_error",

@@ -52,7 +52,14 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input, and would give few small rows one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` has before adaptive execution merges any."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def unfold(rows: DataFrame, copies: str) -> DataFrame:

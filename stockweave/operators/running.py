@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockweave.operators.joins import shuffle_partitions
 from stockweave.sources.scratch import materialize_counted
 
 _SLICE, _ENDS_SLICE = "_slice", "_ends_slice"
@@ -42,8 +43,8 @@ def with_running(
     """Add running aggregates per ``keys`` (none means all rows) along ``order``.
 
     A plain window would sort a whole group in one task. Here all rows are cut into slices of
-    about equal size along keys and order, so a hot group spans many. Each slice runs its own
-    window, and a group that began in earlier slices gets their total added.
+    about equal size along keys and order, so a hot group spans many. Each slice has a task and
+    a window of its own, and a group that began in earlier slices gets their total added.
 
     ``order`` should tell the rows of a group apart: ties stay in one slice, in no fixed order.
     The sliced rows are written once, so that both halves of the plan see the same slices.
@@ -54,6 +55,7 @@ def with_running(
     sliced, last_slice = materialize_counted(
         rows.repartitionByRange(*keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), _SLICE)
         .withColumns({**partial, _ENDS_SLICE: F.lead(F.lit(False), 1, True).over(in_slice)}),
         F.max(_SLICE),
     )

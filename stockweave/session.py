@@ -15,7 +15,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One sync cycle compiles more classes than the default cache holds, and repeats all day.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A cycle is many short jobs, each of which would pay for call sites and long plan texts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
