@@ -54,14 +54,16 @@ def order_patterns(warehouse: Warehouse) -> DataFrame:
 
 def fit(patterns: DataFrame, change: Change, profiles: int) -> None:
     """Find and store the centers. SKUs with the same pattern enter as one weighted point."""
-    point = array_to_vector(F.array(*(F.log(name) for name in _MEASURES)))
+    point = array_to_vector(F.array(*(F.log(name) for name in _MEASURES))).alias("features")
     distinct, point_count = materialize_counted(patterns.groupBy(*_MEASURES).count())
-    centers = []
-    if point_count:
-        k_means = KMeans(k=profiles, weightCol="count", seed=1, maxIter=60, tol=5e-3)
-        fitted = k_means.fit(distinct.select(point.alias("features"), "count"))
-        centers = sorted(center.tolist() for center in fitted.clusterCenters())
-    rows = [(profile, *center) for profile, center in enumerate(centers)]
+    if point_count <= profiles:
+        centers = [row.features.toArray() for row in distinct.select(point).collect()]
+    else:
+        # Among very few points the parallel seeding may find too few centers, and then fails.
+        seeding = "random" if point_count < 10 * profiles else "k-means||"
+        k_means = KMeans(k=profiles, weightCol="count", initMode=seeding, seed=1, tol=5e-3)
+        centers = k_means.setMaxIter(60).fit(distinct.select(point, "count")).clusterCenters()
+    rows = [(n, *center) for n, center in enumerate(sorted(center.tolist() for center in centers))]
     change.replace(CENTERS, literal_rows(patterns.sparkSession, rows, _CENTER))
 
 

@@ -25,7 +25,8 @@ def allocate_first_fit(
     warehouse = Warehouse(spark, source, settings)
     demand = warehouse.dated_demand().withColumn("copies", F.lit(1))
     served = serve_lines(demand, warehouse.bin_stock(), serve_first_fit, settings.task_rows)
-    return served.selectExpr("line_id", "order_id", "sku", "need", "bin", "figure AS left_in_bin")
+    left_in_bin = F.when(F.col("bin_rank") != NO_BIN, F.col("figure")).alias("left_in_bin")
+    return served.select("line_id", "order_id", "sku", "need", "bin", left_in_bin)
 
 
 def serve_first_fit(block: Block) -> Served:
@@ -52,7 +53,7 @@ def serve_first_fit(block: Block) -> Served:
 
 def _left_by_lines_ahead(block: Block) -> list[int]:
     """The pieces in each bin when the block begins, guessing that bins were emptied in order."""
-    if block.effect_ahead is not None:
+    if block.effect_ahead:
         return [balance - taken for balance, taken in zip(block.balances, block.effect_ahead)]
     taken = block.need_ahead - block.pieces_before
     filled = zip(block.balances, accumulate(block.balances))

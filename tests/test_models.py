@@ -108,6 +108,14 @@ def test_profiles_are_compact_and_the_stored_centers_assign_them_again(spark, sa
     assert rows_of(assigned) == rows_of(result)
 
 
+@pytest.mark.parametrize("patterns", [1, 2, 6])
+def test_a_handful_of_patterns_get_as_many_profiles_as_possible(spark, source, patterns):
+    lines = [(n, "1", f"S{n}", 10 ** (n % patterns)) for n in range(12)]
+    folder = source(erp_suggestion_lines=rows("line_id order_id sku suggested_qty", *lines))
+    profiles = set(rows_of(jobs.cluster_sku_profiles(spark, folder), "profile"))
+    assert len(profiles) == min(patterns, 5)
+
+
 def test_planted_faults_get_the_highest_scores_and_the_right_suspicion(spark, source):
     def scans(barcode, *visits):
         return [(barcode, code, utc(2023, 5, 1) + timedelta(days=day)) for code, day in visits]
