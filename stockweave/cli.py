@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockweave import jobs
 from stockweave.clock import SYNC_INTERVAL, Clock, SetClock, WallClock
 from stockweave.plans.production.moves import load_delivery
 from stockweave.plans.shelving.queue import refresh_tags
 from stockweave.plans.sync.cycle import run_cycle
+from stockweave.plans.sync.databases import sync_database
 from stockweave.plans.sync.schedule import run_schedule
 from stockweave.plans.tracking.archive import ScanArchive
 from stockweave.session import build_session
 from stockweave.settings import Settings
+from stockweave.sources.database import Database
 from stockweave.sources.parquet import ParquetTables, stream_table
 from stockweave.sources.schemas import SCHEMAS
 from stockweave.sources.store import Store
@@ -62,11 +64,12 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
         options["store"] = arguments.store
     elif arguments.store:
         source = ChainMap(Store(spark, arguments.store).snapshot(), source)
-    result = job(spark, source, _settings(arguments), **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    _deliver(job(spark, source, _settings(arguments), **options), arguments)
+
+
+def _read(spark: SparkSession, arguments: Namespace) -> None:
+    """Write or preview a table of the store, such as run_log."""
+    _deliver(Store(spark, arguments.store).read(arguments.table), arguments)
 
 
 def _sync(spark: SparkSession, arguments: Namespace) -> None:
@@ -75,6 +78,15 @@ def _sync(spark: SparkSession, arguments: Namespace) -> None:
     job.log_rows().orderBy("step_no").show(truncate=False)
 
 
+def _sync_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Run one sync cycle from the ERP's database to the warehouse's, and print the counts."""
+    connections = json.loads(arguments.connections.read_text())
+    erp, work = (Database(spark, **connections[name]) for name in ("erp", "warehouse"))
+    source = erp.tables(*(table for table in SCHEMAS if table.startswith("erp_")))
+    counts = sync_database(work, source | work.tables("warehouse_tags"), _settings(arguments))
+    print(json.dumps(counts))
+
+
 def _schedule(spark: SparkSession, arguments: Namespace) -> int:
     """Run sync cycles at an interval."""
     outcomes = run_schedule(
@@ -122,6 +134,13 @@ def _load_moves(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(load_delivery(Store(spark, arguments.store), arguments.delivery)))
 
 
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
+    if arguments.output:
+        rows.write.parquet(arguments.output)
+    else:
+        rows.show()
+
+
 def _clock(arguments: Namespace) -> Clock:
     return SetClock(arguments.run_time) if arguments.run_time else WallClock()
 
@@ -140,12 +159,15 @@ def _seconds(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    reading = ArgumentParser(add_help=False)
-    reading.add_argument("--source", required=True, help="folder of <table>.parquet datasets")
-    reading.add_argument("--settings", type=Path, help="JSON file of settings to override")
-    reading.add_argument(
+    configured = ArgumentParser(add_help=False)
+    configured.add_argument("--settings", type=Path, help="JSON file of settings to override")
+    configured.add_argument(
         "--run-time", type=datetime.fromisoformat, help="ISO time with zone; default: now"
     )
+    reading = ArgumentParser(add_help=False, parents=[configured])
+    reading.add_argument("--source", required=True, help="folder of <table>.parquet datasets")
+    delivering = ArgumentParser(add_help=False)
+    delivering.add_argument("--output", help="new Parquet folder for the result")
     writing = ArgumentParser(add_help=False)
     writing.add_argument("--store", required=True, help="folder of the work tables")
     repeating = ArgumentParser(add_help=False)
@@ -160,12 +182,15 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, reading)
+    run = add("run", _run, reading, delivering)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB")
     run.add_argument("--store", help="folder of the work tables; default: a throwaway copy")
-    run.add_argument("--output", help="new Parquet folder for the result")
+    add("read", _read, writing, delivering).add_argument("table")
 
     add("sync", _sync, reading, writing)
+    add("sync-database", _sync_database, configured).add_argument(
+        "--connections", type=Path, required=True, help="JSON file that describes both databases"
+    )
     add("refresh-tags", _refresh_tags, reading, writing)
     schedule = add("schedule", _schedule, reading, writing, repeating)
     schedule.add_argument("--cycles", type=int, help="default: endless")

@@ -1,9 +1,9 @@
 """Scoring tags by how unusual their scan history is.
 
 Nobody has labelled the faults, so the model learns only what is normal: how often each value of a
-few traits occurs among tags of the same status. A trait's surprise is the logarithm of how many
-times rarer the tag's value is than the commonest one, and the surprises add up to a score (a
-histogram-based outlier score; Goldstein and Dengel, 2012). Each trait speaks for one explanation.
+few traits occurs. A trait's surprise is the logarithm of how many times rarer the tag's value is
+than the commonest one, and the surprises add up to a score (a histogram-based outlier score;
+Goldstein and Dengel, 2012). Each trait speaks for one explanation.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def tag_histories(warehouse: Warehouse) -> DataFrame:
 
 
 def fit(tags: DataFrame, change: Change) -> None:
-    """Count and store how many :func:`tag_histories` of each status have each value of a trait."""
+    """Count and store how many :func:`tag_histories` have each value of a trait."""
     traits = _trait_rows(tags.groupBy("profile").count())
     change.replace(FREQUENCIES, traits.groupBy("among", "value").agg(F.sum("count").alias("tags")))
 
@@ -104,8 +104,8 @@ def score(tags: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     counted = lookup(lookup(traits, frequencies, ["among", "value"]), usual, "among")
     surprise = F.log1p("usual") - F.log1p(F.coalesce("tags", F.lit(0)))
     partial = {
-        f"{name}_score": F.round(sum_where(F.col("among.trait").isin(traits), surprise), 6)
-        for name, traits in SUSPICIONS.items()
+        f"{name}_score": F.round(sum_where(F.col("trait").isin(signs), surprise), 6)
+        for name, signs in SUSPICIONS.items()
     }
     profiles = counted.groupBy("profile").agg(*(part.alias(name) for name, part in partial.items()))
 
@@ -143,8 +143,11 @@ def _magnitude(count: str) -> Column:
 
 
 def _trait_rows(profiles: DataFrame) -> DataFrame:
-    """One row per profile and trait: its ``value``, and ``among`` which tags that is compared."""
+    """One row per profile and trait: its ``value``, and ``among`` which tags that is compared.
+
+    How far a tag should have come depends on its status, so journeys are compared within one.
+    """
     named = F.map_from_arrays(F.lit(_TRAITS), "profile.traits")
-    return profiles.select("*", F.explode(named).alias("trait", "value")).withColumn(
-        "among", F.struct("profile.status", "trait")
-    )
+    status = F.when(F.col("trait") == "journey", F.col("profile.status")).alias("status")
+    traits = profiles.select("*", F.explode(named).alias("trait", "value"))
+    return traits.withColumn("among", F.struct(status, "trait"))

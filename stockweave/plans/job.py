@@ -58,6 +58,8 @@ def open_store(
     files in place and writes only the changes; the source is never written to.
     """
     store = Store(spark, path or new_folder(spark, "working-copy"))
+    if path is None:
+        log.info("working on a copy in %s", store.path)
     given = open_tables(spark, source)
     can_link = path is None and isinstance(given, ParquetTables)
     with store.change() as change:

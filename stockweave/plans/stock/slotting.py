@@ -27,7 +27,7 @@ MIN_SHARED_ORDERS, MIN_SHARED_PART = 3, 0.15
 
 
 def reslot_skus(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, front_share: float = 0.2
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, front_share: float = 0.1
 ) -> DataFrame:
     """Reassign SKUs to bins so that fast movers and SKUs ordered together lie close.
 

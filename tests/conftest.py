@@ -26,8 +26,9 @@ class Dataset(NamedTuple):
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # As on a cluster, a failed task is tried again.
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

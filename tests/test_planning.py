@@ -5,6 +5,8 @@ from dataclasses import replace
 from math import ceil
 from statistics import median
 
+import pytest
+
 from stockweave import jobs
 from stockweave.plans.demand.sql import SKU_AFFINITY_SQL
 from stockweave.plans.sql import DEMAND_SQL, SKU_STOCK_SQL
@@ -49,10 +51,12 @@ def test_reslotting_only_trades_slots(dataset):
     assert all(row.moves == (row.to_bin != row.from_bin) for row in plan)
 
 
-def test_reslotting_shortens_walks_and_unites_partners_with_few_moves(spark, sample):
-    plan = {row.sku: row for row in jobs.reslot_skus(spark, sample("sf0.1")).collect()}
+@pytest.mark.parametrize(("front_share", "walk_left"), [(0.1, 0.75), (0.2, 0.7)])
+def test_reslotting_shortens_walks_and_unites_partners(spark, sample, front_share, walk_left):
+    slotted = jobs.reslot_skus(spark, sample("sf0.1"), front_share=front_share)
+    plan = {row.sku: row for row in slotted.collect()}
     strong = f"FROM ({SKU_AFFINITY_SQL}) WHERE together >= 0.3 * (orders_a + orders_b - together)"
-    fast = {sku for sku, row in plan.items() if row.to_slot <= len(plan) / 5}
+    fast = {sku for sku, row in plan.items() if row.to_slot <= len(plan) * front_share}
     partners = [pair[:2] for pair in sql_rows(sample("sf0.1"), strong) if set(pair[:2]) <= fast]
 
     def walk(slot):
@@ -61,6 +65,6 @@ def test_reslotting_shortens_walks_and_unites_partners_with_few_moves(spark, sam
     def distance(slot):
         return median(abs(plan[a][slot] - plan[b][slot]) for a, b in partners)
 
-    assert walk("to_slot") < 0.7 * walk("from_slot")
+    assert walk("to_slot") < walk_left * walk("from_slot")
     assert distance("to_slot") <= 5 < distance("from_slot")
-    assert sum(row.moves for row in plan.values()) < 0.4 * len(plan)
+    assert sum(row.moves for row in plan.values()) < 2 * front_share * len(plan)
