@@ -64,6 +64,7 @@ def with_running(
 
 
 def _with_carries(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """Add what earlier slices hold of each group. This window sees one row per slice."""
     part = F.struct(_SLICE, *keys)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct([run.aggregate(n).over(earlier).alias(n) for n, run in columns.items()])

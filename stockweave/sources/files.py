@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -26,12 +28,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in all files under ``path``."""
-    system, target = resolve(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     system, target = resolve(spark, path)
@@ -65,6 +61,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    try:
+        if not _claim(system, draft, target):
+            raise FileExistsError(path)
+    finally:
         system.delete(draft, False)
-        raise FileExistsError(path)
+
+
+def _claim(system: JavaObject, draft: JavaObject, target: JavaObject) -> bool:
+    """Give ``draft`` the name ``target``; False if somebody else has taken it."""
+    if system.getUri().getScheme() == "file":
+        # On a mounted disk a rename would overwrite a rival's file, while a hard link fails.
+        with suppress(OSError):
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            return True
+    if not system.exists(target) and system.rename(draft, target):
+        return True
+    if not system.exists(target):
+        raise OSError(f"could not create {target}")
+    return False

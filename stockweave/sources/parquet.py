@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from secrets import randbits
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.sources import files
-from stockweave.sources.schemas import SCHEMAS, check_columns, conform
+from stockweave.sources.schemas import SCHEMAS, conform
 
 # What a job reads: a folder of ``<table>.parquet`` datasets, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -34,11 +35,13 @@ def stream_table(
 ) -> DataFrame:
     """Read the Parquet files that arrive anywhere under ``inbox`` as a stream of ``table`` rows.
 
-    What has already arrived is checked against the declared schema first.
+    If files have already arrived, they are checked against the declared schema first.
     """
-    if files.size(spark, inbox):
-        arrived = spark.read.option("recursiveFileLookup", True).parquet(inbox)
-        check_columns(table, arrived.schema, SCHEMAS[table])
+    try:
+        conform(table, spark.read.option("recursiveFileLookup", True).parquet(inbox))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

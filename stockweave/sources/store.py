@@ -99,6 +99,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def select(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that the filter ``choose`` keeps; only those are checked for later changes."""
+        if table not in self:
+            raise KeyError(f"{self.store.path} has no table {table}")
         entry = self._tables[table]
         self.entries_read.add(_TABLE + table)
         schema = StructType.fromJson(entry.schema)

@@ -1,5 +1,6 @@
 """Parquet sources, CSV files, scratch space and the store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -48,7 +49,8 @@ def test_a_missing_or_mistyped_column_stops_a_job(spark, source):
         jobs.assigned_lines(spark, folder)
 
 
-def test_a_delivery_with_other_columns_stops_a_stream(spark, tmp_path):
+def test_an_empty_inbox_is_fine_but_a_delivery_with_other_columns_is_not(spark, tmp_path):
+    assert stream_table(spark, "erp_tag_epcs", str(tmp_path)).isStreaming
     pq.write_table(pa.table({"epc_id": ["1||A"]}), tmp_path / "delivery.parquet")
     with pytest.raises(SchemaError, match="barcode"):
         stream_table(spark, "erp_tag_epcs", str(tmp_path))
@@ -138,6 +140,17 @@ def test_changes_to_other_tables_pass_unless_they_were_read(work, pairs):
             faster.replace("t", pairs())
 
 
+def test_simultaneous_writers_lose_no_change(work):
+    def count_up(writer):
+        for _ in range(10):
+            with work.change() as change:
+                change.marks[writer] = change.marks.get(writer, 0) + 1
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(count_up, "abcdef"))
+    assert work.snapshot().marks == dict.fromkeys("abcdef", 10)
+
+
 def test_a_working_copy_of_a_partitioned_table_keeps_the_partition_column(spark, messy, tmp_path):
     queue = ParquetTables(spark, messy)["pick_queue"]
     queue.write.partitionBy("status").parquet(str(tmp_path / "pick_queue.parquet"))
