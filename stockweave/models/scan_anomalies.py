@@ -2,8 +2,9 @@
 
 Nobody has labelled the faults, so the model learns only what is normal: how often each value of a
 few traits occurs. A trait's surprise is the logarithm of how many times rarer the tag's value is
-than the commonest one, and the surprises add up to a score (a histogram-based outlier score;
-Goldstein and Dengel, 2012). Each trait speaks for one explanation.
+than the commonest one (a histogram-based outlier score; Goldstein and Dengel, 2012). Each trait
+speaks for one explanation, which scores as high as its most surprising trait: adding them up would
+let several unremarkable values pass for one rare one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.aggregates import sum_where
 from stockweave.functions.codes import epc_serial, proper_address
 from stockweave.functions.times import DAY, elapsed
 from stockweave.operators.joins import lookup, skew_join
@@ -35,7 +35,7 @@ SUSPICIONS = {
     "faulty_reader": ["scans_at_station"],
 }
 _TRAITS = [trait for traits in SUSPICIONS.values() for trait in traits]
-# A suspicion is named once its traits are this many times rarer than the usual ones.
+# A suspicion is named once one of its traits has a value this many times rarer than the usual.
 RARITY = 200
 
 
@@ -101,10 +101,10 @@ def score(tags: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     frequencies = model[FREQUENCIES]
     usual = frequencies.groupBy("among").agg(F.max("tags").alias("usual"))
     traits = _trait_rows(tags.select("profile").distinct())
-    counted = lookup(lookup(traits, frequencies, ["among", "value"]), usual, "among")
-    surprise = F.log1p("usual") - F.log1p(F.coalesce("tags", F.lit(0)))
+    counted = lookup(lookup(traits, frequencies, ["among", "value"]), usual, "among").fillna(0)
+    surprise = F.log1p("usual") - F.log1p("tags")
     partial = {
-        f"{name}_score": F.round(sum_where(F.col("trait").isin(signs), surprise), 6)
+        f"{name}_score": F.round(F.max(F.when(F.col("trait").isin(signs), surprise)), 6)
         for name, signs in SUSPICIONS.items()
     }
     profiles = counted.groupBy("profile").agg(*(part.alias(name) for name, part in partial.items()))

@@ -11,7 +11,6 @@ from stockweave.functions.aggregates import sorted_set
 from stockweave.functions.codes import aisle, is_address
 from stockweave.functions.times import DAY, elapsed, instant
 from stockweave.operators.joins import skew_join
-from stockweave.plans.shelving.queue import variants
 from stockweave.plans.warehouse import SHELF, Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -59,7 +58,7 @@ def broken_size_runs(
     """Find the styles and colors that are on the shelf in some sizes and have run out in others."""
     warehouse = Warehouse(spark, source, settings)
     made = warehouse.ours("erp_tags").select("style_code", "sku").dropna().distinct()
-    sized = variants(warehouse).dropna().join(warehouse.sku_stock(), "sku", "left")
+    sized = warehouse.variants().dropna().join(warehouse.sku_stock(), "sku", "left")
     label, present = F.col("size_label"), F.isnotnull("pieces")
     return (
         skew_join(made, sized, "sku")

@@ -69,9 +69,8 @@ def stocktake_variance(
     bookings = warehouse.table("warehouse_tags").where(
         ledger.isin(SHELF, STOCKTAKE) & F.isnotnull("barcode") & F.isnotnull("bin")
     )
-    return (
-        keep_matching(bookings, bookings.where(ledger == STOCKTAKE), "bin")
-        .groupBy("bin", "sku", "barcode")
+    variances = (
+        bookings.groupBy("bin", "sku", "barcode")
         .agg(
             F.bool_or(ledger == SHELF).alias("is_booked"),
             F.bool_or(ledger == STOCKTAKE).alias("is_counted"),
@@ -84,6 +83,7 @@ def stocktake_variance(
             F.count_if(counted & ~booked).alias("surplus"),
         )
     )
+    return keep_matching(variances, bookings.where(ledger == STOCKTAKE), "bin")
 
 
 def misspelled_bins(

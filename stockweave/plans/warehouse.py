@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.functions.codes import is_address, piece_count
-from stockweave.operators.joins import drop_matching, keep_matching, skew_join
+from stockweave.operators.joins import drop_matching, keep_matching, lookup, skew_join
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source, open_tables
 from stockweave.sources.schemas import conform
@@ -59,6 +59,12 @@ class Warehouse:
             .selectExpr(*(f"{column} AS {name}" for name, column in names.items()))
         )
 
+    def variants(self) -> DataFrame:
+        """Each SKU's ``color`` and ``size_label``. A missing size leaves the color in place."""
+        colors = self.master("variant", sku="code", color="color", size_code="size_code")
+        sizes = self.master("size", size_code="code", size_label="description")
+        return lookup(colors, sizes, "size_code").drop("size_code")
+
     def stock_tags(self) -> DataFrame:
         """The saleable pieces that the ERP has in stock. A piece may be listed more than once."""
         return self.ours("erp_tags").where(

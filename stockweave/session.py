@@ -13,6 +13,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Row counts of writes come back as listener events, which a large cluster must not drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "500000",
     # One sync cycle compiles more classes than the default cache holds, and repeats all day.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A cycle is many short jobs, each of which would pay for call sites and long plan texts.

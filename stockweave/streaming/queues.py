@@ -1,4 +1,8 @@
-"""The work queues, fed by the ERP's changes instead of by polling all of it."""
+"""The work queues, fed by the ERP's changes instead of by polling all of it.
+
+The other tables are read anew for every batch, since a new piece or order comes with new scans or
+a new header. They are filtered by the batch's keys as they are scanned.
+"""
 
 from __future__ import annotations
 
@@ -63,9 +67,14 @@ def streamed_lines(store: Store) -> DataFrame:
 
 
 def _merge_tags(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
+    concerned = {
+        "erp_tags": batch,
+        "warehouse_tags": keep_matching(warehouse.table("warehouse_tags"), batch, "barcode"),
+        "tag_queue": stored_for(change, "tag_queue", batch, "barcode"),
+    }
+    candidates = new_tags(warehouse.using(concerned))
     queued_before = stored_for(change, _STREAMED_TAGS, batch, "barcode")
-    arriving = drop_matching(batch, queued_before, "barcode")
-    added = change.append("tag_queue", new_tags(warehouse.using({"erp_tags": arriving})))
+    added = change.append("tag_queue", candidates.join(queued_before, "barcode", "left_anti"))
     change.append(_STREAMED_TAGS, added.rows.select("barcode"))
     remove_inventoried_tags(warehouse, change)
 
@@ -115,7 +124,11 @@ def _merge_suggestions(batch: DataFrame, warehouse: Warehouse, change: Change) -
 
 def _merge_lines(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
     key = ["line_id", "order_id"]
-    lines = open_lines(warehouse.using({"erp_suggestion_lines": batch.dropDuplicates(key)}))
+    concerned = {
+        "erp_suggestion_lines": batch.dropDuplicates(key),
+        "erp_suggestions": keep_matching(warehouse.table("erp_suggestions"), batch, "order_id"),
+    }
+    lines = open_lines(warehouse.using(concerned))
     earlier = stored_for(change, _EARLIER_ORDERS, batch, "order_id")
     sent_before = stored_for(change, "order_lines", batch, key)
     new = drop_matching(drop_matching(lines, earlier, "order_id"), sent_before, key)

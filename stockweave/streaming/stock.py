@@ -100,8 +100,8 @@ def _merge_deadlines(batch: DataFrame, warehouse: Warehouse, change: Change) ->
     changed = materialize(batch.where(F.isnotnull("entered_at")))
     waiting = drop_matching(change[_NOT_YET_DUE], changed, "barcode")
     pieces = waiting.unionByName(changed)
-    in_stock = keep_matching(warehouse.stock_tags().select("barcode"), pieces, "barcode")
-    flagged = in_stock.distinct().withColumn("in_stock", F.lit(True))
+    in_stock = warehouse.stock_tags().select("barcode").distinct()
+    flagged = in_stock.join(pieces, "barcode", "left_semi").withColumn("in_stock", F.lit(True))
 
     is_late = F.expr("in_stock IS TRUE AND (shelved_at IS NULL OR shelved_at > due_at)")
     is_due = F.col("due_at") <= instant(warehouse.settings.run_time)
