@@ -53,15 +53,19 @@ class ScanHistory:
         rows_per_day = dict(dated.groupBy("read_on").count().collect())
         if not rows_per_day:
             return []
-        arrived, stored = dated.distinct(), self.read(rows_per_day)
-        same_scan = [arrived[name].eqNullSafe(stored[name]) for name in dated.columns]
+        stored = self.read(rows_per_day).withColumn("is_stored", F.lit(True))
         # Ranges of time give a quiet day one file and spread a busy one over many writers.
         writers = max(
             ceil(len(rows_per_day) / _DAYS_PER_WRITER),
             ceil(sum(rows_per_day.values()) / _ROWS_PER_WRITER),
         )
         new = (
-            arrived.join(stored, same_scan, "left_anti")
+            dated.withColumn("is_stored", F.lit(False))
+            .unionByName(stored)
+            .groupBy(*dated.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where("NOT is_stored")
+            .drop("is_stored")
             .repartitionByRange(writers, "read_at", "barcode")
             .withColumn("read_month", F.trunc("read_on", "month"))
         )
