@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,28 +79,21 @@ def _sync(spark: SparkSession, arguments: Namespace) -> None:
     job.log_rows().orderBy("step_no").show(truncate=False)
 
 
-def _sync_database(spark: SparkSession, arguments: Namespace) -> None:
-    """Run one sync cycle from the ERP's database to the warehouse's, and print the counts."""
+def _schedule(spark: SparkSession, arguments: Namespace) -> int:
+    """Run sync cycles at an interval."""
+    return _repeat(partial(run_cycle, spark, arguments.source, store=arguments.store), arguments)
+
+
+def _schedule_databases(spark: SparkSession, arguments: Namespace) -> int:
+    """Run sync cycles at an interval, from the ERP's database to the warehouse's."""
     connections = json.loads(arguments.connections.read_text())
     erp, work = (Database(spark, **connections[name]) for name in ("erp", "warehouse"))
-    source = erp.tables(*(table for table in SCHEMAS if table.startswith("erp_")))
-    counts = sync_database(work, source | work.tables("warehouse_tags"), _settings(arguments))
-    print(json.dumps(counts))
 
+    def cycle(settings: Settings) -> None:
+        source = erp.tables(*(table for table in SCHEMAS if table.startswith("erp_")))
+        print(json.dumps(sync_database(work, source | work.tables("warehouse_tags"), settings)))
 
-def _schedule(spark: SparkSession, arguments: Namespace) -> int:
-    """Run sync cycles at an interval."""
-    outcomes = run_schedule(
-        spark,
-        arguments.source,
-        _settings(arguments),
-        arguments.store,
-        arguments.interval,
-        arguments.cycles,
-        _clock(arguments),
-    )
-    failed = sum(outcome.error is not None for outcome in outcomes)
-    return 1 if failed else 0
+    return _repeat(cycle, arguments)
 
 
 def _refresh_tags(spark: SparkSession, arguments: Namespace) -> None:
@@ -134,6 +128,14 @@ def _load_moves(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(load_delivery(Store(spark, arguments.store), arguments.delivery)))
 
 
+def _repeat(cycle: Callable[[Settings], object], arguments: Namespace) -> int:
+    settings = _settings(arguments)
+    timing = (arguments.interval, arguments.cycles, _clock(arguments))
+    outcomes = run_schedule(lambda run_time: cycle(settings.at(run_time)), *timing)
+    failed = sum(outcome.error is not None for outcome in outcomes)
+    return 1 if failed else 0
+
+
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -172,6 +174,8 @@ def _parser() -> ArgumentParser:
     writing.add_argument("--store", required=True, help="folder of the work tables")
     repeating = ArgumentParser(add_help=False)
     repeating.add_argument("--interval", type=_seconds, default=SYNC_INTERVAL, metavar="SECONDS")
+    scheduled = ArgumentParser(add_help=False, parents=[repeating])
+    scheduled.add_argument("--cycles", type=int, help="default: endless")
 
     parser = ArgumentParser(prog="stockweave")
     commands = parser.add_subparsers(required=True)
@@ -188,12 +192,11 @@ def _parser() -> ArgumentParser:
     add("read", _read, writing, delivering).add_argument("table")
 
     add("sync", _sync, reading, writing)
-    add("sync-database", _sync_database, configured).add_argument(
+    add("refresh-tags", _refresh_tags, reading, writing)
+    add("schedule", _schedule, reading, writing, scheduled)
+    add("schedule-databases", _schedule_databases, configured, scheduled).add_argument(
         "--connections", type=Path, required=True, help="JSON file that describes both databases"
     )
-    add("refresh-tags", _refresh_tags, reading, writing)
-    schedule = add("schedule", _schedule, reading, writing, repeating)
-    schedule.add_argument("--cycles", type=int, help="default: endless")
 
     stream = add("stream", _stream, reading, writing, repeating)
     stream.add_argument("stream", choices=STREAMS)

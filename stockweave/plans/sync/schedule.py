@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from itertools import count
 from typing import NamedTuple
@@ -27,18 +27,15 @@ class CycleOutcome(NamedTuple):
 
 
 def run_schedule(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings,
-    store: str,
+    cycle: Callable[[datetime], object],
     interval: timedelta = SYNC_INTERVAL,
     cycles: int | None = None,
     clock: Clock | None = None,
 ) -> Iterator[CycleOutcome]:
-    """Run a cycle every ``interval``, endlessly or ``cycles`` times, yielding each one's outcome.
+    """Call ``cycle`` with its run time every ``interval``, endlessly or ``cycles`` times.
 
-    Every cycle reads the source and the store anew. One that overruns delays the next rather than
-    overlapping it, and one that fails is reported without ending the schedule.
+    Yields each outcome as it comes. A cycle that overruns delays the next rather than overlapping
+    it, and one that fails is reported without ending the schedule.
     """
     clock = clock or WallClock()
     due = clock.now()
@@ -47,7 +44,7 @@ def run_schedule(
         run_time, failure = clock.now(), None
         due = run_time + interval
         try:
-            run_cycle(spark, source, settings.at(run_time), store)
+            cycle(run_time)
         except Exception as error:
             log.exception("the sync cycle of %s failed", run_time)
             failure = error
@@ -64,11 +61,14 @@ def sync_scheduled_cycles(
     """Run scheduled cycles from the run time on, without waiting, and return the order lines.
 
     It takes two for a new order to get its bins: the first queues it and the second allocates.
-    If cycles failed, their errors are raised once the schedule is through.
+    Each reads the source and the store anew. Errors are raised once the schedule is through.
     """
     work = open_store(spark, source, store, CARRIED_TABLES)
-    clock = SetClock(settings.run_time)
-    outcomes = run_schedule(spark, source, settings, work.path, cycles=cycles, clock=clock)
+    outcomes = run_schedule(
+        lambda run_time: run_cycle(spark, source, settings.at(run_time), work.path),
+        cycles=cycles,
+        clock=SetClock(settings.run_time),
+    )
     errors = [outcome.error for outcome in outcomes if outcome.error]
     if errors:
         raise ExceptionGroup("sync cycles failed", errors)

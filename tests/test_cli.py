@@ -4,6 +4,7 @@ import pytest
 
 from stockweave import jobs
 from stockweave.cli import main
+from stockweave.plans.tracking.archive import ScanArchive
 from stockweave.sources.store import Store
 from tests.comparing import rows_of
 from tests.tables import rows, utc, write_table
@@ -39,6 +40,26 @@ def test_a_stream_can_run_until_its_input_is_done(spark, source, store, tmp_path
     assert rows_of(Store(spark, store).read("bin_balances"), "bin", "balance") == [("A-1", 1)]
 
 
+def test_a_schedule_with_failed_cycles_runs_them_all_and_exits_with_1(tmp_path, store, caplog):
+    folders = ["--source", str(tmp_path / "missing"), "--store", store]
+    assert main(["schedule", "--cycles", "2", "--interval", "0.1", *folders]) == 1
+    assert sum(message.endswith("failed") for message in caplog.messages) == 2
+
+
+def test_deliveries_are_loaded_and_can_be_read_back(spark, store, tmp_path, capsys):
+    scans = rows("barcode read_at", ("a", utc(2024, 1, 1)))
+    delivery = write_table(tmp_path / "scans.parquet", "erp_tag_reads", scans)
+    assert main(["archive-scans", "--archive", str(tmp_path), delivery, delivery]) == 0
+    assert ScanArchive(spark, str(tmp_path)).history.read().count() == 1
+
+    moves = tmp_path / "moves.csv"
+    moves.write_text("production_order,company,phase,pieces,moved_at\nP1,1,236,n/d,\n")
+    assert main(["load-moves", "--store", store, str(moves)]) == 0
+    assert json.loads(capsys.readouterr().out)["rejected"] == 1
+    assert main(["read", "production_moves_quarantine", "--store", store]) == 0
+    assert "n/d" in capsys.readouterr().out
+
+
 def test_a_run_time_without_zone_is_refused(source):
     with pytest.raises(ValueError, match="time zone"):
         main(["run", "assigned_lines", "--source", source(), "--run-time", "2024-03-01T09:00"])

@@ -62,8 +62,11 @@ def test_a_failed_step_stops_the_cycle_and_a_restart_finishes_it(spark, erp, sto
 
 def test_the_schedule_outlives_a_failed_cycle_and_gives_bins_a_cycle_later(spark, erp, store):
     work = Store(spark, store)
-    clock = SetClock(DEFAULTS.run_time)
-    schedule = run_schedule(spark, erp, DEFAULTS, store, cycles=3, clock=clock)
+    schedule = run_schedule(
+        lambda run_time: run_cycle(spark, erp, DEFAULTS.at(run_time), store),
+        cycles=3,
+        clock=SetClock(DEFAULTS.run_time),
+    )
     with Lease(work, "another run").hold():
         assert isinstance(next(schedule).error, StoreBusy)
     assert next(schedule) == (LATER.run_time, None)
@@ -72,6 +75,16 @@ def test_the_schedule_outlives_a_failed_cycle_and_gives_bins_a_cycle_later(spark
     assert rows_of(work.read("order_lines"), "bin", "loaded_at") == [("A-1", "31/01/2024 08:10")]
 
 
+def test_a_cycle_that_overruns_delays_the_next():
+    clock, durations = SetClock(DEFAULTS.run_time), iter([10, 600, 10, 10])
+
+    def cycle(run_time):
+        clock.wait_until(run_time + timedelta(seconds=next(durations)))
+
+    starts = [outcome.run_time for outcome in run_schedule(cycle, cycles=4, clock=clock)]
+    assert [(start - starts[0]).seconds for start in starts] == [0, 270, 870, 1140]
+
+
 def test_a_restart_takes_over_the_lease_and_shuts_out_the_earlier_attempt(spark, store):
     work = Store(spark, store)
     first = Lease(work, "run")
