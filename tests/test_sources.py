@@ -65,7 +65,7 @@ def test_a_job_takes_dataframes_in_place_of_a_folder(spark, sample):
 def test_any_text_survives_csv(spark, tmp_path):
     random = Random(4)
     # Made-up strings of the characters that CSV treats specially.
-    noise = ["".join(random.choices('",\\\r\n #\'\ta﻿', k=n % 6)) for n in range(3000)]
+    noise = ["".join(random.choices('",\\\r\n #\'\ta\ufeff', k=n % 6)) for n in range(3000)]
     texts = [None, *AWKWARD_TEXTS, *noise]
     rows = [(None, None, None), *zip(texts, [None, 2**63 - 1] * len(texts), reversed(texts))]
     frame = spark.createDataFrame(rows, columns(first=TEXT, number=LONG, last=TEXT))
