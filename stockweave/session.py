@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Let ``config`` hold inside the block, except for what the session has set itself."""
+    unset = [key for key in config if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, config[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

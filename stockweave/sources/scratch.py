@@ -7,7 +7,7 @@ next plan true sizes to choose its joins by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -16,8 +16,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.session import configured
 from stockweave.sources import files
 
+_DROP_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -66,6 +69,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation in many steps, and keep nothing else of it.
+
+    Each step's shuffle files go as soon as the step is written, and its intermediates at the end,
+    so the disks hold the largest step and not the sum of all.
+    """
+    path = _intermediate_folder(spark)
+    with scratch_scope(spark), configured(spark, _DROP_SHUFFLES_WHEN_DONE):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediates made inside the block, so that endless jobs do not pile them up."""
