@@ -23,6 +23,15 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Join ``docs`` with at most ``max_examples`` rows of ``labels``, drawn by a hash of the id.
+
+    That bound lets the labels be broadcast, so the texts are not shuffled.
+    """
+    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -51,9 +51,14 @@ _TIERS = 7
 
 
 def dedup_lines(
-    docs: DataFrame, similarity: float = 0.8, *, slice_size: int = 20_000, counter_bits: int = 22
+    docs: DataFrame,
+    similarity: float = 0.8,
+    *,
+    count_column: str = "n_removed_lines",
+    slice_size: int = 20_000,
+    counter_bits: int = 22,
 ) -> DataFrame:
-    """Return ``docs`` with repeated lines taken out of ``text``, and ``n_removed_lines``.
+    """Return ``docs`` with repeated lines taken out of ``text``, and their number added.
 
     A line goes if its set of words (A to Z lower-cased) has a Jaccard ``similarity`` with any
     earlier line, whether or not that one stays. Lines are ordered by ``doc_id``, then position.
@@ -72,11 +77,12 @@ def dedup_lines(
 
     numbers = F.coalesce(F.col(novel)["lines"], F.array().cast("array<int>"))
     cut = let(F.split("text", "\n"), lambda lines: _keep_lines(lines, numbers))
-    untouched = F.struct(F.col("text"), F.lit(0).cast("long").alias("n_removed_lines"))
+    untouched = F.struct(F.col("text"), F.lit(0).cast("long").alias("removed"))
     takes_part = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    # Behind a generator, a caller's filter on the new text does not compute it again.
     return (
-        joined.withColumn(novel, F.when(takes_part, cut).otherwise(untouched))
-        .withColumns({name: F.col(novel)[name] for name in ("text", "n_removed_lines")})
+        joined.withColumn(novel, F.explode(F.array(F.when(takes_part, cut).otherwise(untouched))))
+        .withColumns({"text": F.col(novel)["text"], count_column: F.col(novel)["removed"]})
         .drop(novel)
     )
 
@@ -87,7 +93,7 @@ def _keep_lines(lines: Column, numbers: Column) -> Column:
         F.transform(F.sort_array(F.concat(numbers, blank)), lambda at: F.get(lines, at)),
         lambda kept: F.struct(
             F.array_join(kept, "\n").alias("text"),
-            (F.size(lines) - F.size(kept)).cast("long").alias("n_removed_lines"),
+            (F.size(lines) - F.size(kept)).cast("long").alias("removed"),
         ),
     )
 

@@ -2,37 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.llm.corpus import read_documents, tokenizer_path
+from stockweave.llm.corpus import draw_examples, read_documents, read_labels, tokenizer_path
+from stockweave.llm.host_quality import judge_documents
 from stockweave.llm.line_dedup import dedup_lines
+from stockweave.llm.mixing import DomainClassifier, Mixture, plan_mixture, train_domain_classifier
 from stockweave.llm.packing import pack_pieces
+from stockweave.llm.pii import BASE_KINDS, find_pii
 from stockweave.llm.shingle_join import similarity_classes
+from stockweave.llm.spot_signatures import find_originals
+from stockweave.llm.token_counts import count_tokens, load_piece_scores
 from stockweave.llm.tokenizing import token_pieces
+from stockweave.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
+TOXIC_FROM = 0.7
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 
 
+def pii_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many emails, IP addresses, cards and phones it holds, a digest of where
+    they lie, and all its spans of personal data as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_pii(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and verdict, with its ``source`` as its host.
+
+    ``base_failed`` marks those that are too short or too repetitive.
+    """
+    judged = judge_documents(read_documents(spark, folder), F.col("source"))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(
+        *leading,
+        F.arrays_overlap("failed_rules", F.lit(["too_short", "repetitive"])).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+        "host",
+        "host_failure_rate",
+        "host_rejected",
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier one."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     return dedup_lines(docs)
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's number of tokens under a unigram model of 32,000 pieces."""
+    scores = load_piece_scores(tokenizer_path("piece_bpe_32k.model", tokenizers))
+    return count_tokens(read_documents(spark, folder), scores).select("doc_id", "n_tokens")
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, at five words and a similarity of 0.8."""
     return similarity_classes(read_documents(spark, folder))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    scored = score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
 def pattern_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_documents(spark, folder), tokenizers)
 
 
+def spot_originals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the first one whose spot signatures are at least 0.8 alike."""
+    return find_originals(read_documents(spark, folder))
+
+
+def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to draw each document for a corpus of the same size in ``LANGUAGE_WEIGHTS``."""
+    classifier = language_classifier(spark, folder)
+    return plan_mixture(read_documents(spark, folder), classifier, Mixture(LANGUAGE_WEIGHTS))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Train on two thirds of the labels; the others stay unseen, to measure the model on."""
+    labels = read_labels(spark, folder).where(~_held_out())
+    return train_toxicity(read_documents(spark, folder), labels)
+
+
+def language_classifier(
+    spark: SparkSession, folder: str, max_examples: int = 20_000
+) -> DomainClassifier:
+    """Train on the ``lang`` of at most ``max_examples`` of the documents that have been judged."""
+    texts = read_documents(spark, folder).select("doc_id", "text", F.col("lang").alias("domain"))
+    labelled = draw_examples(texts, read_labels(spark, folder).select("doc_id"), max_examples)
+    return train_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))
+
+
 def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``; a checksum, ``ids_crc32``, stands for the ids of each piece."""
     vocabulary = tokenizer_path("word_bpe_49k.json", tokenizers)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
