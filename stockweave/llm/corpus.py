@@ -50,6 +50,11 @@ def text_version() -> Column:
     return F.hash(text_or_empty())
 
 
+def id_or_lowest(doc_id: Column) -> Column:
+    """An id as a join key, under which rows without an id find each other."""
+    return F.coalesce(doc_id, F.lit(-(2**63)))
+
+
 def versioned_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id``, ``version`` and ``text``."""
     return docs.select(
@@ -63,7 +68,8 @@ def attach(docs: DataFrame, details: DataFrame) -> tuple[DataFrame, str]:
     """Join ``details`` by ``doc_id`` and ``version``; they arrive as one struct, whose name is
     returned. It is null on a miss, and clashes with no column of ``docs``."""
     name = unused_name(docs, "details")
-    same = (F.col("doc_id") == F.col(name)["doc_id"]) & (text_version() == F.col(name)["version"])
+    same_id = id_or_lowest(F.col("doc_id")) == id_or_lowest(F.col(name)["doc_id"])
+    same = same_id & (text_version() == F.col(name)["version"])
     return docs.join(details.select(F.struct("*").alias(name)), same, "left"), name
 
 

@@ -153,6 +153,7 @@ def _features(dictionary: Sequence[str]) -> Column:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for word in set(dictionary).union(*_WORD_GROUPS):
             automaton.add_word(word)
+        automaton.make_automaton()
         usual_pairs = {pair for word in automaton for pair in pairwise(word)}
         vectors = [
             [*_shape(candidate, automaton, usual_pairs), *_setting(before, after, path)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.llm import arrays
-from stockweave.llm.corpus import attach, text_version, versioned_texts
+from stockweave.llm.corpus import attach, id_or_lowest, text_version, versioned_texts
 from stockweave.llm.jaccard import Threshold, frequency_classes, rarest_first
 from stockweave.llm.postings import Census, Layout, by_bucket, take_census
 from stockweave.llm.set_families import SETS_SCHEMA, anchors, link_sets
@@ -71,11 +71,9 @@ def drop_near_duplicates(
     classes = _classes(docs, shingle_words, similarity, family_size, slice_size)
     later = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id", "version")
     joined, mark = attach(docs, later)
-    repeat = F.row_number().over(
-        Window.partitionBy("doc_id", text_version(), F.xxhash64("text")).orderBy(
-            F.to_json(F.struct("*").dropFields("text", mark))
-        )
-    )
+    # The window starts with the join's keys, so the texts are shuffled only once.
+    same = Window.partitionBy(id_or_lowest(F.col("doc_id")), text_version(), F.xxhash64("text"))
+    repeat = F.row_number().over(same.orderBy(F.to_json(F.struct("*").dropFields("text", mark))))
     firsts = joined.where(F.col(mark).isNull()).withColumn(mark, repeat)
     return firsts.where(F.col(mark) == 1).drop(mark)
 
