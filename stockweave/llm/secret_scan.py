@@ -21,8 +21,8 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -69,7 +69,7 @@ _EVIDENCE = ["candidate", "before", "after", "path"]
 class SecretModel(NamedTuple):
     """The forest, if there was anything to tell apart, and the dictionary behind its features."""
 
-    forest: RandomForestClassificationModel | None
+    forest: RandomForestRegressionModel | None
     dictionary: list[str]
 
 
@@ -116,9 +116,8 @@ def train_secret_filter(
         counts = examples.select(F.explode(around).alias("word")).groupBy("word").count()
         common = counts.where(F.length("word") > 2).orderBy(F.desc("count"), "word")
         dictionary = [row.word for row in common.take(dictionary_size)]
-        forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
-        )
+        # On labels of 0 and 1, variance splits as Gini impurity does and a leaf is a probability.
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=10, seed=0)
         vectors = materialize(examples.select("label", _features(dictionary).alias("features")))
         return SecretModel(forest.fit(vectors), dictionary)
 
@@ -128,7 +127,7 @@ def judge_findings(findings: DataFrame, model: SecretModel, threshold: float = 0
     if model.forest is None:
         return findings.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)})
     inputs = findings.select(F.struct("*").alias("row"), _features(model.dictionary).alias("features"))
-    score = vector_to_array(F.col("probability"))[1]
+    score = F.col("prediction")
     row = F.col("row").withField("score", score).withField("is_secret", score >= threshold)
     return model.forest.transform(inputs).select(row.alias("row")).select("row.*")
 

@@ -13,8 +13,8 @@ from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, with_extras
 WORDS = "open close window value store table reader signal garden before report".split()
 # Each kind of harmless finding differs from a secret (kinds 0 and 1) in one respect.
 KINDS = 5
-PATH = F.when(F.col("doc_id") % KINDS == 4, "tests/fixtures/a.py").otherwise("src/a.py")
-IS_SECRET = F.col("doc_id") % KINDS < 2
+PATH = f"if(doc_id % {KINDS} = 4, 'tests/fixtures/a.py', 'src/a.py')"
+IS_SECRET = f"doc_id % {KINDS} < 2"
 
 
 def corpus(spark, seed):
@@ -31,13 +31,13 @@ def corpus(spark, seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    findings = propose_candidates(corpus(spark, 0), PATH)
-    return train_secret_filter(findings.withColumn("is_secret", IS_SECRET), trees=10)
+    findings = propose_candidates(corpus(spark, 0), F.expr(PATH))
+    return train_secret_filter(findings.withColumn("is_secret", F.expr(IS_SECRET)), trees=10)
 
 
 def test_the_forest_removes_false_positives_from_unseen_findings(spark, model):
-    judged = judge_findings(propose_candidates(corpus(spark, 1), PATH), model)
-    verdicts = rows_of(judged.select(F.col("is_secret") == IS_SECRET))
+    judged = judge_findings(propose_candidates(corpus(spark, 1), F.expr(PATH)), model)
+    verdicts = rows_of(judged.select(F.col("is_secret") == F.expr(IS_SECRET)))
     assert len(verdicts) == 500 and verdicts.count((True,)) >= 490
 
 
@@ -53,11 +53,11 @@ def test_odd_rows_and_clashing_columns(spark, model):
         (None, 8, 32, key, True, "mine"),
         (99, len(long) - 25, len(long) - 1, key, True, "mine"),
     ]
-    assert rows_of(judge_findings(propose_candidates(docs.limit(0), PATH), model)) == []
+    assert rows_of(judge_findings(propose_candidates(docs.limit(0), F.expr(PATH)), model)) == []
 
 
 def test_without_both_verdicts_nothing_is_removed(spark):
-    findings = propose_candidates(documents(spark, [(1, "pwd=letmein")]), PATH)
+    findings = propose_candidates(documents(spark, [(1, "pwd=letmein")]), F.expr(PATH))
     for examples in (findings, findings.limit(0)):
         untrained = train_secret_filter(examples.withColumn("is_secret", F.lit(False)))
         assert rows_of(judge_findings(findings, untrained), "score", "is_secret") == [(1.0, True)]
