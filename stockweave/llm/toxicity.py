@@ -30,6 +30,7 @@ from stockweave.sources.scratch import materialize, scratch_scope
 _GRAMS = [(0,), (0, 1), (0, 2), (0, 3)]
 # The first features say that a text has at least 0, 1, 4, 16, ... words. Feature 0 is the intercept.
 _LENGTHS = np.append(0, 4 ** np.arange(10))
+_PASSAGE_WORDS = 1_000
 _MOST_FEATURES = 1 << 20
 _FILTER_BITS = 22
 
@@ -64,9 +65,8 @@ class Vocabulary:
         occupied[self.hashes % np.uint64(len(occupied))] = True
         return occupied
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and a feature's, sorted."""
-        words, bounds = _words(texts)
         pairs = [np.nonzero(np.diff(bounds)[:, None] >= _LENGTHS)]
         for rows, grams in _grams(words, bounds):
             likely = np.flatnonzero(self._filter[grams.view(np.int64) & (len(self._filter) - 1)])
@@ -85,9 +85,19 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        rows, features = self.vocabulary.find(texts)
-        return _logistic(np.bincount(rows, self.weights[features], len(texts)))
+        """The probability that each text is toxic.
+
+        A long text scores as its worst passage, or else faint hints would add up to a verdict.
+        """
+        words, bounds = _words(texts)
+        counts = 1 + np.diff(bounds) // _PASSAGE_WORDS
+        owner, stride = arrays.owners(counts), -(-np.diff(bounds) // counts)
+        starts = bounds[owner] + arrays.ranges(0, counts) * stride[owner]
+        lengths = np.clip(bounds[owner + 1] - starts, 0, stride[owner] + _GRAMS[-1][-1])
+        passages = words[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
+        rows, features = self.vocabulary.find(*passages)
+        margins = np.bincount(rows, self.weights[features])
+        return _logistic(np.maximum.reduceat(margins, arrays.bounds_of(counts)[:-1]))
 
 
 def train_toxicity(
@@ -205,7 +215,7 @@ def _admit(examples: DataFrame, toxic_share: float, min_evidence: float) -> Voca
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(candidates.value), np.int64)
         for batch in small_batches(batches):
-            np.add.at(counts, candidates.value.find(batch["text"])[1], 1)
+            np.add.at(counts, candidates.value.find(*_words(batch["text"]))[1], 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     in_clean = examples.where(~F.col("toxic")).mapInArrow(count_features, "feature long, texts long")
@@ -223,7 +233,7 @@ def _telling(toxic: np.ndarray, clean: np.ndarray, share: float, min_evidence: f
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        rows, features = vocabulary.value.find(batch["text"])
+        rows, features = vocabulary.value.find(*_words(batch["text"]))
         blobs = arrays.to_blobs(features.astype(np.int32), arrays.run_bounds(rows))
         yield batch.drop_columns("text").append_column("features", blobs)
 
