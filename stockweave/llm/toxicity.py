@@ -31,6 +31,7 @@ _GRAMS = [(0,), (0, 1), (0, 2), (0, 3)]
 # The first features say that a text has at least 0, 1, 4, 16, ... words. Feature 0 is the intercept.
 _LENGTHS = np.append(0, 4 ** np.arange(10))
 _PASSAGE_WORDS = 1_000
+_LEAST_ODDS_RATIO = 4
 _MOST_FEATURES = 1 << 20
 _FILTER_BITS = 22
 
@@ -44,7 +45,7 @@ class Ftrl(NamedTuple):
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.0
     l2: float = 0.01
     epochs: int = 10
     dropout: float = 0.5
@@ -115,7 +116,7 @@ def train_toxicity(
     equal texts count once, and a text or id marked both ways is toxic. Without examples, every text
     scores 0.5.
 
-    A feature enters if it at least doubles the odds of toxicity, and that finding has a
+    A feature enters if it at least quadruples the odds of toxicity, and that finding has a
     log-likelihood ratio of ``min_evidence``. Shards of ``examples_per_task`` are learnt side by
     side, and their weights averaged.
     """
@@ -130,21 +131,23 @@ def train_toxicity(
         )
         sizes = dict(examples.groupBy("toxic").count().collect())
         toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-        vocabulary = _admit(examples, (toxic + 0.5) / (toxic + clean + 1), min_evidence)
+        vocabulary, evidence = _admit(examples, (toxic + 0.5) / (toxic + clean + 1), min_evidence)
         shards = 1 + (toxic + clean) // examples_per_task
         encoded = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(
             partial(_encode, vocabulary=spark.sparkContext.broadcast(vocabulary)),
             "toxic boolean, draw long, features binary",
         )
-        size = len(vocabulary)
+        shared = spark.sparkContext.broadcast(evidence)
         learnt = (
             encoded.groupBy(F.pmod("draw", shards))
-            .applyInArrow(lambda shard: _learn(shard, size, ftrl), "feature long, weight double")
+            .applyInArrow(
+                lambda shard: _learn(shard, shared.value, ftrl), "feature long, weight double"
+            )
             .groupBy("feature")
             .agg((F.sum("weight") / shards).alias("weight"))
             .toArrow()
         )
-    weights = np.zeros(size)
+    weights = np.zeros(len(vocabulary))
     weights[learnt["feature"].to_numpy()] = learnt["weight"].to_numpy()
     by_length, by_hash = np.split(weights, [len(_LENGTHS)])
     used = by_hash != 0
@@ -190,7 +193,11 @@ def _grams(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield rows[inside], hash_grams(words, offsets)[inside]
 
 
-def _admit(examples: DataFrame, toxic_share: float, min_evidence: float) -> Vocabulary:
+def _admit(
+    examples: DataFrame, toxic_share: float, min_evidence: float
+) -> tuple[Vocabulary, np.ndarray]:
+    """The features that enter the model, and the evidence for each."""
+
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for rows, grams in _grams(*_words(batch["text"])):
@@ -222,13 +229,14 @@ def _admit(examples: DataFrame, toxic_share: float, min_evidence: float) -> Voca
     features, counts = in_clean.groupBy("feature").sum("texts").toArrow().columns
     clean = np.bincount(features.to_numpy(), counts.to_numpy(), len(candidates.value))
     clean, toxic = clean[len(_LENGTHS) :], in_toxic["texts"].to_numpy()[order]
-    return Vocabulary(hashes[order][_telling(toxic, clean, toxic_share, min_evidence)])
+    evidence = _evidence(toxic, clean, toxic_share)
+    return Vocabulary(hashes[order][evidence >= min_evidence]), evidence[evidence >= min_evidence]
 
 
-def _telling(toxic: np.ndarray, clean: np.ndarray, share: float, min_evidence: float) -> np.ndarray:
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     expected = (toxic + clean) * share, (toxic + clean) * (1 - share)
-    evidence = sum(n * np.log(np.maximum(n, 1) / e) for n, e in zip((toxic, clean), expected))
-    return (evidence >= min_evidence) & (toxic * (1 - share) >= 2 * clean * share)
+    ratio = sum(n * np.log(np.maximum(n, 1) / e) for n, e in zip((toxic, clean), expected))
+    return np.where(toxic * (1 - share) >= _LEAST_ODDS_RATIO * clean * share, ratio, 0)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -238,26 +246,34 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterato
         yield batch.drop_columns("text").append_column("features", blobs)
 
 
-def _learn(examples: pa.Table, size: int, ftrl: Ftrl) -> pa.Table:
+def _learn(examples: pa.Table, evidence: np.ndarray, ftrl: Ftrl) -> pa.Table:
     """FTRL-proximal on binary features. Returns the weights that are not zero."""
     examples = examples.sort_by("draw")
     features, bounds = arrays.from_blobs(examples["features"], np.int32)
     stream = list(zip(np.split(features, bounds[1:-1]), examples["toxic"].to_pylist()))
-    pull, squares = np.zeros(size), np.zeros(size)
+    # The more features there are, the more evidence one gets by chance. Such ones pay a higher L1.
+    doubt = np.maximum((np.log1p(len(evidence)) + 2) / evidence, 1) ** 2
+    l1 = ftrl.l1 * np.append(np.ones(len(_LENGTHS)), doubt)
+    evidence = np.append(np.zeros(len(_LENGTHS)), evidence)
+    pull, squares = np.zeros(len(l1)), np.zeros(len(l1))
 
     def weights(at: np.ndarray) -> np.ndarray:
-        beyond_l1 = np.sign(pull[at]) * np.maximum(np.abs(pull[at]) - ftrl.l1, 0)
+        beyond_l1 = np.sign(pull[at]) * np.maximum(np.abs(pull[at]) - l1[at], 0)
         return -beyond_l1 / ((ftrl.beta + np.sqrt(squares[at])) / ftrl.alpha + ftrl.l2)
 
     chance = np.random.default_rng(0)
     for present, toxic in stream * ftrl.epochs:
-        at = present[(present < len(_LENGTHS)) | (chance.random(len(present)) >= ftrl.dropout)]
+        draws = chance.random(len(present))
+        shown = (present < len(_LENGTHS)) | (draws >= ftrl.dropout)
+        # With all its real evidence hidden, a text would teach the model noise.
+        shown[np.argmax(evidence[present] * draws)] = True
+        at = present[shown]
         own, before = weights(at), squares[at]
         gradient = _logistic(own.sum()) - toxic
         squares[at] = after = before + gradient**2
         pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / ftrl.alpha * own
 
-    final = weights(np.arange(size))
+    final = weights(np.arange(len(l1)))
     return pa.table({"feature": np.flatnonzero(final), "weight": final[final != 0]})
 
 
