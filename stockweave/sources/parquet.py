@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.sources import files
+from stockweave.sources.file_columns import check_every_file, failing_if_absent, marking_absence
 from stockweave.sources.schemas import SCHEMAS, conform
 
 # What a job reads: a folder of ``<table>.parquet`` datasets, or DataFrames by table name.
@@ -16,8 +17,11 @@ Source = str | Mapping[str, DataFrame]
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a Parquet dataset as ``table``, stopping on a missing or mistyped column."""
-    return conform(table, spark.read.parquet(path))
+    """Read a Parquet dataset as ``table``, stopping on a missing or mistyped column in any file."""
+    rows = conform(table, spark.read.parquet(path))
+    if len(rows._jdf.inputFiles()) > 1:
+        check_every_file(spark, table, path)
+    return rows
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -35,17 +39,18 @@ def stream_table(
 ) -> DataFrame:
     """Read the Parquet files that arrive anywhere under ``inbox`` as a stream of ``table`` rows.
 
-    If files have already arrived, they are checked against the declared schema first.
+    If files have already arrived, they are checked against the declared schema first. A later
+    file that lacks a column fails its batch, of which nothing is then stored.
     """
     try:
         conform(table, spark.read.option("recursiveFileLookup", True).parquet(inbox))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(marking_absence(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return failing_if_absent(table, reader.parquet(inbox))
 
 
 class ParquetTables(Mapping[str, DataFrame]):

@@ -129,6 +129,7 @@ SCHEMAS: dict[str, StructType] = {
         customer_order_count=LONG,
         order_group=TEXT,
     ),
+    "storage_bins": columns(bin=TEXT, x_cm=INT, y_cm=INT, capacity=INT),
     "order_lines": _ORDER_LINE,
     "demand_snapshot": _ORDER_LINE,
 }

@@ -53,6 +53,8 @@ def cluster(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of the sample tables of a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

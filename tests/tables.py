@@ -226,7 +226,9 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         loaded_at=stamps,
         **order_values | {"order_id": ["9", "5", "5", *orders[:100], *orders[-6:]]},
     )
+    places = table(9, "bin x_cm y_cm", bin=bins[:8], x_cm=[-300, 0, 300], y_cm=[0, 100, 900])
     return {
+        "storage_bins": unique(places, "bin"),
         "erp_masters": masters,
         "erp_tags": with_repeats(unique(tags, "barcode", "company")),
         "erp_production_moves": with_repeats(moves),
