@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.times import instant
 from stockweave.plans.lease import Lease, StoreBusy
 from stockweave.plans.warehouse import Warehouse
+from stockweave.settings import Settings
 from stockweave.sources import files
 from stockweave.sources.literals import literal_rows, no_rows
 from stockweave.sources.manifests import ConcurrentChange
@@ -78,6 +79,11 @@ def describe_counts(counts: Mapping[str, object]) -> str:
     return ", ".join(f"{name}={count}" for name, count in counts.items())
 
 
+def run_name(job: str, settings: Settings) -> str:
+    """What all attempts of one run of a job have in common."""
+    return f"{job} of {settings.run_time.astimezone(UTC)}"
+
+
 class Job:
     """One run of a named job. Its steps see the store's tables in place of the source's."""
 
@@ -87,7 +93,9 @@ class Job:
         self.name = name
         self.warehouse = warehouse
         self.store = open_store(warehouse.spark, warehouse.tables, store, writes)
-        self.lease = Lease(self.store, f"{name} of {warehouse.settings.run_time.astimezone(UTC)}")
+        self.lease = Lease(
+            self.store, run_name(name, warehouse.settings), warehouse.settings.lease_time
+        )
 
     def run(
         self, step_name: str, step: Step, step_no: int = 1, *, keep_scratch: bool = False

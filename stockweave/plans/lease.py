@@ -1,37 +1,62 @@
 """Keeping other jobs off the work tables while a sync cycle runs.
 
 The lease is a mark in the store, so taking it is a change like any other and only one of two
-rivals succeeds. It runs out by itself if its holder dies.
+rivals succeeds. Its holder renews it in the background, however long a step takes, and it runs out
+by itself if the holder dies.
 """
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Event, Thread
 from uuid import uuid4
 
+from stockweave.settings import DEFAULTS
 from stockweave.sources.store import Change, Store
 
-# How long a single step may take before its run is taken for dead.
-LEASE_TIME = timedelta(hours=1)
+log = logging.getLogger(__name__)
 
-_MARK = "lease"
+# Renewals alter only the second mark, so they never collide with steps, which rely on the first.
+_HOLDER, _EXPIRY = "lease", "lease_until"
+_RENEWALS_PER_LEASE = 4
 
 
 class StoreBusy(RuntimeError):
-    """Another run holds the store."""
+    """Another run holds the work tables."""
+
+
+@contextmanager
+def kept_alive(renew: Callable[[], object], duration: timedelta) -> Iterator[None]:
+    """Call ``renew`` several times per ``duration`` for as long as the block runs."""
+    over = Event()
+
+    def beat() -> None:
+        while duration and not over.wait(duration.total_seconds() / _RENEWALS_PER_LEASE):
+            try:
+                renew()
+            except Exception:
+                log.exception("the lease could not be renewed")
+
+    heart = Thread(target=beat, daemon=True)
+    heart.start()
+    try:
+        yield
+    finally:
+        over.set()
+        heart.join()
 
 
 class Lease:
     """One attempt's claim on a store, on behalf of the named ``run``."""
 
-    def __init__(self, store: Store, run: str, duration: timedelta = LEASE_TIME) -> None:
+    def __init__(self, store: Store, run: str, duration: timedelta = DEFAULTS.lease_time) -> None:
         self._store = store
-        self._run = run
         self._duration = duration
-        self._attempt = uuid4().hex
+        self._claim = {"run": run, "attempt": uuid4().hex}
         self._is_holding = False
 
     @contextmanager
@@ -39,34 +64,40 @@ class Lease:
         """Have the store for the length of the block.
 
         A restart of the same run takes the lease over at once. Should the earlier attempt still
-        be alive, its next :meth:`check` fails and it can write no more.
+        be alive, it can publish nothing more.
         """
         with self._store.change() as change:
-            if change.marks.get(_MARK, {}).get("run") != self._run:
+            change.rely_on(_EXPIRY)
+            if change.marks.get(_HOLDER, {}).get("run") != self._claim["run"]:
                 self.check(change)
-            self._take(change)
+            change.marks |= {_HOLDER: self._claim, _EXPIRY: self._expiry()}
         self._is_holding = True
         try:
-            yield
+            with kept_alive(self._renew, self._duration):
+                yield
         finally:
             self._is_holding = False
             with self._store.change() as change:
-                if self._is_ours(change):
-                    del change.marks[_MARK]
+                if change.rely_on(_HOLDER) == self._claim:
+                    del change.marks[_HOLDER], change.marks[_EXPIRY]
 
     def check(self, change: Change) -> None:
-        """Raise :class:`StoreBusy` unless this attempt may write; renew the lease if it has it."""
-        held = change.marks.get(_MARK)
-        if self._is_ours(change):
-            self._take(change)
-        elif self._is_holding:
-            raise StoreBusy(f"{self._run} has lost its lease on {self._store.path}")
-        elif held and held["until"] > time.time():
-            raise StoreBusy(f"{self._store.path} is held by {held['run']}")
-
-    def _take(self, change: Change) -> None:
-        until = time.time() + self._duration.total_seconds()
-        change.marks[_MARK] = {"run": self._run, "attempt": self._attempt, "until": until}
-
-    def _is_ours(self, change: Change) -> bool:
-        return change.marks.get(_MARK, {}).get("attempt") == self._attempt
+        """Raise :class:`StoreBusy` unless this attempt may write.
+
+        If the lease changes hands before ``change`` is published, publishing it fails.
+        """
+        holder = change.rely_on(_HOLDER)
+        if holder == self._claim:
+            return
+        if self._is_holding:
+            raise StoreBusy(f"{self._claim['run']} has lost its lease on {self._store.path}")
+        if holder and change.marks.get(_EXPIRY, 0) > time.time():
+            raise StoreBusy(f"{self._store.path} is held by {holder['run']}")
+
+    def _renew(self) -> None:
+        with self._store.change() as change:
+            self.check(change)
+            change.marks[_EXPIRY] = self._expiry()
+
+    def _expiry(self) -> float:
+        return time.time() + self._duration.total_seconds()

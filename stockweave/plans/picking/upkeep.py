@@ -27,7 +27,7 @@ def purge_closed_orders(
     run log shows the step as ``refused``.
     """
     job = Job("purge_closed_orders", Warehouse(spark, source, settings), store, ["pick_queue"])
-    job.run("orders_purged", _remove_closed_orders)
+    job.run("orders_purged", remove_closed_orders)
     return job.store.read("pick_queue")
 
 
@@ -39,7 +39,7 @@ def refresh_pick_queue(
     Returns every queue row and whether it ``changed``.
     """
     job = Job("refresh_pick_queue", Warehouse(spark, source, settings), store, ["pick_queue"])
-    refreshed = job.run("orders_refreshed", _take_over_erp_values).rows
+    refreshed = job.run("orders_refreshed", take_over_erp_values).rows
     return refreshed.select("order_id", "generated_on", *_CHANGEABLE, "loaded_at", "changed")
 
 
@@ -69,7 +69,8 @@ def regroup_pick_queue(
     return groups.join(former, "customer_id")
 
 
-def _remove_closed_orders(warehouse: Warehouse, change: Change) -> Counted | StepResult:
+def remove_closed_orders(warehouse: Warehouse, change: Change) -> Counted | StepResult:
+    """The step that takes out the orders that are no longer live."""
     live = warehouse.live_orders().select("order_id")
     if live.isEmpty():
         return StepResult(None, 0, "refused", "the extract holds no live order")
@@ -78,7 +79,8 @@ def _remove_closed_orders(warehouse: Warehouse, change: Change) -> Counted | Ste
     return change.delete("pick_queue", closed, ["order_id"], F.sum("count"))
 
 
-def _take_over_erp_values(warehouse: Warehouse, change: Change) -> Counted:
+def take_over_erp_values(warehouse: Warehouse, change: Change) -> Counted:
+    """The step that rewrites the queued orders that the ERP has changed."""
     queue = warehouse.table("pick_queue")
     values = F.struct(*_CHANGEABLE)
     in_erp = warehouse.ours("erp_suggestions").select("order_id", values.alias("erp"))
@@ -89,4 +91,4 @@ def _take_over_erp_values(warehouse: Warehouse, change: Change) -> Counted:
         .withColumns({name: current[name] for name in _CHANGEABLE})
         .select(*queue.columns, "changed")
     )
-    return change.replace("pick_queue", refreshed, F.count_if("changed"))
+    return change.revise("pick_queue", refreshed, ["order_id"])

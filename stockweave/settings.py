@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,9 @@ class Settings:
     # It changes how work is divided, never a result.
     task_rows: int = 100_000
 
+    # How long a run may give no sign of life before another takes over the work tables.
+    lease_seconds: float = 600
+
     def __post_init__(self) -> None:
         if self.run_time.utcoffset() is None:
             raise ValueError("run_time needs a time zone")
@@ -64,6 +67,11 @@ class Settings:
         """The run time as the work tables store it: UTC text, to the minute."""
         return self.run_time.astimezone(UTC).strftime("%d/%m/%Y %H:%M")
 
+    @property
+    def lease_time(self) -> timedelta:
+        """``lease_seconds`` as a span."""
+        return timedelta(seconds=self.lease_seconds)
+
     def at(self, run_time: datetime) -> Settings:
         """The same settings for a run at another time."""
         return replace(self, run_time=run_time)

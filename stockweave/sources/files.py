@@ -28,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder last changed, in seconds since 1970."""
+    system, target = resolve(spark, path)
+    return system.getFileStatus(target).getModificationTime() / 1000
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists; fail if that is not possible."""
+    system, target = resolve(spark, path)
+    if not system.mkdirs(target):
+        raise OSError(f"could not create {target}")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     system, target = resolve(spark, path)

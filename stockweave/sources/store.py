@@ -8,10 +8,12 @@ Deletes and updates write only the keys they affect; reads hide the older rows o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
@@ -19,17 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stockweave.operators.joins import keep_matching
 from stockweave.sources import files
 from stockweave.sources.literals import no_rows
 from stockweave.sources.manifests import Manifest, Manifests
 from stockweave.sources.schemas import FLAG, LONG, check_columns
 from stockweave.sources.scratch import Counted, write_counted
 
-# A table is rewritten into one folder once it consists of more than this many.
+# A table that consists of more folders than this is worth compacting.
 MAX_FOLDERS = 32
 
 _TABLE, _MARK = "table ", "mark "
-_WRITE_NO, _DELETED = "_write_no", "_deleted"
+_WRITE_NO, _DELETED, _KEY = "_write_no", "_deleted", "_key"
 
 
 @dataclass
@@ -67,12 +70,30 @@ class Store:
         change = Change(self, base)
         yield change
         self._manifests.publish(base, change.entries(), change.entries_read)
+        for action in change.once_published:
+            action()
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, for the operator's own retention job to clear."""
-        used = self.snapshot().folders()
+    def compact(self, tables: Iterable[str] | None = None) -> list[str]:
+        """Rewrite those of ``tables`` (by default, of all) that are scattered, and name them.
+
+        This costs as much as the tables are large, so no write ever does it on its own.
+        """
+        with self.change() as change:
+            scattered = [
+                table
+                for table in (change if tables is None else tables)
+                if len(change.folders(table)) > MAX_FOLDERS
+            ]
+            for table in scattered:
+                change.replace(table, change[table])
+        return scattered
+
+    def unused_folders(self, min_age: timedelta = timedelta(0)) -> list[str]:
+        """Superseded and unfinished writes of that age, for the operator's own retention job."""
+        used, newest = self.snapshot().folders(), time.time() - min_age.total_seconds()
         written = files.children(self.spark, f"{self.path}/data")
-        return [path for name in written if (path := f"{self.path}/data/{name}") not in used]
+        unused = [path for name in written if (path := f"{self.path}/data/{name}") not in used]
+        return [path for path in unused if files.modified_at(self.spark, path) <= newest]
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -114,9 +135,14 @@ class Snapshot(Mapping[str, DataFrame]):
             rows = rows.join(masks, [*same_key, is_older], "left_anti")
         return rows.drop(_WRITE_NO, _DELETED)
 
-    def folders(self) -> set[str]:
-        """Every folder that some table is read from."""
-        return set().union(*(entry.all_folders() for entry in self._tables.values()))
+    def folders(self, *tables: str) -> set[str]:
+        """Every folder that one of ``tables`` (by default, any table) is read from."""
+        return set().union(*(self._tables[table].all_folders() for table in tables or self))
+
+    def rely_on(self, mark: str) -> Any:
+        """A mark's value, if any. A change fails if another writer alters the mark meanwhile."""
+        self.entries_read.add(_MARK + mark)
+        return self.marks.get(mark)
 
     def entries(self) -> dict[str, Any]:
         """The tables and marks as a manifest holds them."""
@@ -136,8 +162,15 @@ class Change(Snapshot):
     Each write returns its rows as written, and their number or the ``total`` asked for. They may
     have more columns than the table, such as the reason for an update; those stay in the files
     without becoming part of the table.
+
+    The actions in ``once_published`` run only if and when the change has become visible.
     """
 
+    def __init__(self, store: Store, manifest: Manifest) -> None:
+        super().__init__(store, manifest)
+        self.tables_written: set[str] = set()
+        self.once_published: list[Callable[[], object]] = []
+
     def create(self, table: str, schema: StructType, linked_folder: str | None = None) -> None:
         """Add a table unless it exists: empty, or reading ``linked_folder`` in place."""
         folders = [linked_folder] if linked_folder else []
@@ -153,7 +186,6 @@ class Change(Snapshot):
         folder, written = self._write(table, rows)
         if written.total:
             entry.folders.append(folder)
-            self._compact_if_scattered(table)
         return written
 
     def replace(
@@ -167,7 +199,12 @@ class Change(Snapshot):
         return written
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        delete_where: Column | None = None,
+        total: Column | None = None,
     ) -> Counted:
         """Add rows in place of all that have the same key. Null keys are equal.
 
@@ -176,14 +213,22 @@ class Change(Snapshot):
         entry = self._entry_for(table, rows)
         if delete_where is not None:
             rows = rows.withColumn(_DELETED, F.when(delete_where, True))
-        folder, written = self._write(table, rows)
+        folder, written = self._write(table, rows, total)
         if written.total:
             if entry.folders:
                 entry.masks.setdefault(",".join(key), []).append(folder)
             entry.folders.append(folder)
-            self._compact_if_scattered(table)
         return written
 
+    def revise(self, table: str, rows: DataFrame, key: Sequence[str]) -> Counted:
+        """Take a new version of the whole table, and write only the keys with a ``changed`` row.
+
+        Returns all of ``rows``, and the number that changed.
+        """
+        keyed = rows.withColumn(_KEY, F.struct(*key))
+        touched = keep_matching(keyed, keyed.where("changed"), _KEY).drop(_KEY)
+        return Counted(rows, self.upsert(table, touched, key, total=F.count_if("changed")).total)
+
     def delete(
         self, table: str, keys: DataFrame, key: Sequence[str], total: Column | None = None
     ) -> Counted:
@@ -191,7 +236,6 @@ class Change(Snapshot):
         folder, written = self._write(table, keys, total)
         if written.total:
             self._tables[table].masks.setdefault(",".join(key), []).append(folder)
-            self._compact_if_scattered(table)
         return written
 
     def _entry_for(self, table: str, rows: DataFrame) -> _Table:
@@ -205,15 +249,12 @@ class Change(Snapshot):
     ) -> tuple[str, Counted]:
         entry = self._tables[table]
         entry.writes += 1
+        self.tables_written.add(table)
         folder = f"{self.store.path}/data/{table}-{uuid4().hex}"
         numbered = rows.withColumn(_WRITE_NO, F.lit(entry.writes).cast("long"))
         written = write_counted(numbered, folder, total)
         return folder, Counted(written.rows.drop(_WRITE_NO, _DELETED), written.total)
 
-    def _compact_if_scattered(self, table: str) -> None:
-        if len(self._tables[table].all_folders()) > MAX_FOLDERS:
-            self.replace(table, self[table])
-
 
 def _section(manifest: Manifest, prefix: str) -> dict[str, Any]:
     return {

@@ -14,6 +14,7 @@ from stockweave.clock import SYNC_INTERVAL, Clock
 from stockweave.operators.joins import keep_matching
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
+from stockweave.sources.file_columns import as_schema_error
 from stockweave.sources.parquet import Source
 from stockweave.sources.scratch import scratch_scope
 from stockweave.sources.store import Change, Store
@@ -36,6 +37,9 @@ class StoreSink:
 
     With an ``interval`` the stream runs until it is stopped; with None it ends when the input
     available at its start is done. A ``clock`` gives each batch its own run time.
+
+    No other job can write a running stream's tables, so it ``compacts`` them itself, between
+    batches. Turn that off for a stream that is stopped for maintenance anyway.
     """
 
     store: Store
@@ -43,6 +47,7 @@ class StoreSink:
     settings: Settings = DEFAULTS
     interval: timedelta | None = SYNC_INTERVAL
     clock: Clock | None = None
+    compacts: bool = True
 
     def warehouse(self, **arriving: DataFrame) -> Warehouse:
         """The source as it is now, with the ``arriving`` rows in place of their tables."""
@@ -72,7 +77,7 @@ class StoreSink:
                 change.create(table, schema)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.store.spark), self.store.change() as change:
+            with as_schema_error(), scratch_scope(self.store.spark), self.store.change() as change:
                 if batch_id == change.marks.get(mark):
                     # Spark saves the state of an aggregation only if the batch is computed.
                     batch.write.format("noop").mode("append").save()
@@ -81,6 +86,8 @@ class StoreSink:
                     raise RuntimeError(f"the checkpoint of {stream_name} is older than its store")
                 merge(batch, self.warehouse().using(change), change)
                 change.marks[mark] = batch_id
+            if self.compacts:
+                self.store.compact(change.tables_written)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
         if self.interval is None:

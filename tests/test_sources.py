@@ -1,6 +1,7 @@
 """Parquet sources, CSV files, scratch space and the store."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -17,12 +18,12 @@ from stockweave.sources import store as store_module
 from stockweave.sources.csv import read_csv, write_csv
 from stockweave.sources.literals import literal_rows
 from stockweave.sources.manifests import ConcurrentChange
-from stockweave.sources.parquet import ParquetTables, stream_table
+from stockweave.sources.parquet import ParquetTables, read_table, stream_table
 from stockweave.sources.schemas import LONG, TEXT, SchemaError, columns
 from stockweave.sources.scratch import materialize, scratch_scope, shared_folder
 from stockweave.sources.store import Store
 from tests.comparing import rows_of
-from tests.tables import AWKWARD_TEXTS
+from tests.tables import AWKWARD_TEXTS, rows, utc, write_table
 
 PAIR = columns(key=TEXT, value=LONG)
 
@@ -49,6 +50,32 @@ def test_a_missing_or_mistyped_column_stops_a_job(spark, source):
         jobs.assigned_lines(spark, folder)
 
 
+@pytest.mark.parametrize("column", ["status", "order_id", "amount", "generated_on"])
+def test_one_part_without_a_column_stops_a_job_before_any_write(spark, store, tmp_path, column):
+    parts = tmp_path / "extract" / "erp_suggestions.parquet"
+    write_table(parts.parent / "pick_queue.parquet", "pick_queue", rows("order_id", "1", "2"))
+    for order in "12":
+        last = write_table(
+            parts / f"part {order}.parquet", "erp_suggestions", rows("order_id", order)
+        )
+    assert jobs.purge_closed_orders(spark, str(parts.parent)).count() == 2
+
+    pq.write_table(pq.read_table(last).drop([column]), last)
+    with pytest.raises(SchemaError, match=f"{column} .* missing, in .*2.parquet"):
+        jobs.purge_closed_orders(spark, str(parts.parent), store=store)
+    assert Store(spark, store).read("pick_queue").count() == 2
+
+
+def test_a_later_part_may_neither_lack_its_times_nor_hold_another_type(spark, tmp_path):
+    scans = rows("barcode read_at", ("a", utc(2024, 1, 1)))
+    paths = [write_table(tmp_path / f"{n}.parquet", "erp_tag_reads", scans) for n in range(2)]
+    sound = pq.read_table(paths[0])
+    for broken in (sound.drop(["read_at"]), sound.set_column(1, "company", pa.array(["1"]))):
+        pq.write_table(broken, paths[1])
+        with pytest.raises(SchemaError, match="read_at|company"):
+            read_table(spark, "erp_tag_reads", str(tmp_path))
+
+
 def test_an_empty_inbox_is_fine_but_a_delivery_with_other_columns_is_not(spark, tmp_path):
     assert stream_table(spark, "erp_tag_epcs", str(tmp_path)).isStreaming
     pq.write_table(pa.table({"epc_id": ["1||A"]}), tmp_path / "delivery.parquet")
@@ -164,10 +191,14 @@ def test_rows_of_another_shape_are_refused(work, pairs):
         change.append("t", pairs(("a", 1)).drop("value"))
 
 
-def test_a_scattered_table_is_compacted_without_changing(work, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    for value in range(10, 17):
+def test_a_scattered_table_is_compacted_only_on_request(work, pairs):
+    first = work.snapshot().folders()
+    for value in range(40):
+        assert value > store_module.MAX_FOLDERS - 1 or work.compact() == []
         with work.change() as change:
             change.upsert("t", pairs(("a", value)), ["key"])
-        assert work.snapshot().version == value - 8 and len(work.snapshot().folders()) <= 3
-    assert rows_of(work.read("t")) == [(None, 4), ("a", 16), ("b", 3)]
+    assert first < work.snapshot().folders() and not work.unused_folders()
+
+    assert work.compact() == ["t"] and len(work.snapshot().folders()) == 1
+    assert rows_of(work.read("t")) == [(None, 4), ("a", 39), ("b", 3)]
+    assert len(work.unused_folders()) == 41 and not work.unused_folders(timedelta(hours=1))
