@@ -1,17 +1,23 @@
 """What the sync does when it is repeated, interrupted, or finds the store taken."""
 
+import time
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from stockweave import jobs
 from stockweave.clock import SYNC_INTERVAL, SetClock
+from stockweave.plans.job import StepResult
 from stockweave.plans.lease import Lease, StoreBusy
-from stockweave.plans.shelving.queue import refresh_tags
+from stockweave.plans.shelving.queue import add_new_tags, refresh_tags
 from stockweave.plans.sync.cycle import STEPS, run_cycle
 from stockweave.plans.sync.schedule import run_schedule
+from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS
 from stockweave.sources.csv import read_csv
+from stockweave.sources.manifests import ConcurrentChange
 from stockweave.sources.parquet import ParquetTables
 from stockweave.sources.schemas import SCHEMAS, SchemaError
 from stockweave.sources.store import Store
@@ -109,8 +115,33 @@ def test_the_lease_of_a_dead_cycle_runs_out(spark, store):
     assert not work.snapshot().marks
 
 
-def test_without_demand_the_snapshot_stays_and_is_not_taken_for_new(spark, erp, source, store):
+def test_the_lease_outlasts_steps_that_are_longer_than_itself(spark, erp, store):
+    def slow_step(_warehouse, change):
+        time.sleep(4)
+        with pytest.raises(StoreBusy), Lease(change.store, "rival").hold():
+            pass
+        return StepResult(None, 0)
+
+    steps = {"first": slow_step, "second": slow_step}
+    job = run_cycle(spark, erp, replace(DEFAULTS, lease_seconds=3), store, steps)
+    assert rows_of(job.log_rows(), "step", "outcome") == [("first", "ok"), ("second", "ok")]
+
+
+def test_tags_that_could_not_be_stored_are_not_exported(spark, erp, store):
+    work = Store(spark, store)
+    with pytest.raises(ConcurrentChange), work.change() as slower:
+        added = add_new_tags(Warehouse(spark, erp), slower)
+        with work.change() as faster:
+            faster.append("tag_queue", added.rows.limit(1))
+    assert not list(Path(store, "exports").iterdir())
+
+
+@pytest.mark.parametrize("seconds", [0, 0.5, 270])
+def test_without_demand_the_snapshot_stays_and_is_not_taken_for_new(
+    spark, erp, source, store, seconds
+):
     jobs.demand_snapshot(spark, erp, store=store)
-    assert jobs.increment_order_lines(spark, source(), LATER, store).isEmpty()
+    later = DEFAULTS.at(DEFAULTS.run_time + timedelta(seconds=seconds))
+    assert jobs.increment_order_lines(spark, source(), later, store).isEmpty()
     snapshot = Store(spark, store).read("demand_snapshot")
     assert rows_of(snapshot, "line_id", "loaded_at") == [(1, "31/01/2024 08:05")]
