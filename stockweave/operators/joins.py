@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 _COPIES_PER_PORTION = 10_000
+_ROWS_PER_SALT = 200
 
 
 def skew_join(
@@ -37,6 +38,25 @@ def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -> Data
     return skew_join(rows, details, on, "left")
 
 
+def salted_lookup(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Like :func:`lookup`, for details that grow with their key, such as a list of its members.
+
+    Adaptive execution sees only the join's small input, and would leave the large output of a hot
+    key to one task. So each key's rows are dealt into portions, in proportion to their number, and
+    its details are repeated per portion. ``rows`` are read more than once, and should be stored.
+    """
+    most = F.lit(4 * shuffle_partitions(rows))
+    portions = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), most).alias("_salts")
+    hot = rows.groupBy(key).agg(portions).where(F.col("_salts") > 1)
+    salts = F.coalesce("_salts", F.when(F.isnull(key), most), F.lit(1))
+    sides = (
+        lookup(rows, hot, key).withColumn("_salts", F.pmod(F.xxhash64(*rows.columns), salts)),
+        lookup(details, hot, key).withColumn("_salts", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+    dealt, repeated = (spread(side, key, "_salts") for side in sides)
+    return dealt.join(repeated, [key, "_salts"], "left").drop("_salts")
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. A null key matches nothing."""
     return _filter_by_keys(rows, other, on, "left_semi")

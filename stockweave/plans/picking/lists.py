@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import sorted_set
 from stockweave.functions.codes import is_address
-from stockweave.operators.joins import skew_join
+from stockweave.operators.joins import salted_lookup, skew_join
 from stockweave.operators.running import running_count, running_sum, with_running
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
+from stockweave.sources.scratch import materialize
 
 
 def customer_pick_lists(
@@ -41,18 +42,23 @@ def customer_pick_lists(
         lines.select("list_key", "bin").distinct(), ["list_key"], ["bin"], stop_no=running_count()
     )
     names = lists.select("list_key", "list_id").distinct()
-    return skew_join(skew_join(picks, stops, ["list_key", "bin"]), names, "list_key").select(
+    numbered = materialize(skew_join(picks, stops, ["list_key", "bin"]))
+    return salted_lookup(numbered, names, "list_key").select(
         "list_id", "stop_no", "bin", "sku", "pieces", "order_ids"
     )
 
 
 def pick_waves(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, capacity: int = 500
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    capacity: int = 500,
+    waves_per_stretch: int = 200,
 ) -> DataFrame:
     """Pack queued orders into few waves of at most ``capacity`` pieces, each customer in one.
 
     A customer who needs more than that gets a wave alone. The others are lined up by their oldest
-    order and cut into stretches of ``settings.task_rows`` pieces, which are packed in parallel.
+    order and cut into stretches that fill about ``waves_per_stretch`` waves, packed in parallel.
     Only the last wave of a stretch can be less than half full.
     """
     warehouse = Warehouse(spark, source, settings)
@@ -83,7 +89,7 @@ def pick_waves(
         waves = _best_fit(largest_first["number"].tolist(), largest_first["pieces"], capacity)
         return pd.DataFrame({"party": largest_first["party"], "wave_id": waves})
 
-    stretch_pieces = max(settings.task_rows, 2 * capacity)
+    stretch_pieces = max(waves_per_stretch, 2) * capacity
     shared = (
         parties.where(fits)
         .withColumn("stretch", F.ceil(F.col("through") / stretch_pieces))

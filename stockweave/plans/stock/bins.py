@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import first_by
 from stockweave.functions.codes import is_address
-from stockweave.operators.joins import drop_matching, lookup, skew_join
+from stockweave.operators.joins import drop_matching, lookup, salted_lookup, skew_join
 from stockweave.operators.running import running_count, running_sum, with_running
 from stockweave.plans.job import open_store
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
-from stockweave.sources.scratch import Counted, materialize_counted
+from stockweave.sources.scratch import Counted, materialize, materialize_counted
 
 WIDE_TABLE = "line_bins_wide"
 
@@ -49,7 +49,7 @@ def pivot_ranked_bins(
         warehouse = Warehouse(spark, source, settings).using(change)
         bins, most_bins = _bin_lists(warehouse.shelf_balances())
         line = ["line_id", "order_id", "sku", "need"]
-        listed = lookup(warehouse.demand(), bins, "sku").select(
+        listed = salted_lookup(materialize(warehouse.demand().select(*line)), bins, "sku").select(
             *line, *(F.coalesce(name, F.array()).alias(name) for name in ("bins", "balances"))
         )
         by_rank = [
@@ -58,8 +58,10 @@ def pivot_ranked_bins(
             for name in ("bin", "balance")
         ]
         change.drop(WIDE_TABLE)
-        change.replace(WIDE_TABLE, listed.selectExpr(*line, *by_rank))
-    return listed
+        # The lists are written along with the wide form, so that the join runs only once.
+        change.create(WIDE_TABLE, listed.selectExpr(*line, *by_rank).schema)
+        written, _ = change.replace(WIDE_TABLE, listed.selectExpr("*", *by_rank))
+    return written.select(*listed.columns)
 
 
 def overcommitted_bins(
