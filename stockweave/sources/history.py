@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockweave.functions.times import utc_day
+from stockweave.operators.joins import drop_matching, keep_matching
 from stockweave.sources import files
 from stockweave.sources.literals import no_rows
 from stockweave.sources.parquet import append_rows
@@ -53,19 +54,21 @@ class ScanHistory:
         rows_per_day = dict(dated.groupBy("read_on").count().collect())
         if not rows_per_day:
             return []
-        stored = self.read(rows_per_day).withColumn("is_stored", F.lit(True))
+        # As one struct, a scan with nulls still equals itself in a join.
+        arrived, stored = (
+            rows.select(F.struct(*dated.columns).alias("scan"))
+            for rows in (dated, self.read(rows_per_day))
+        )
+        # A small batch filters the stored days as they are scanned, so only repeats are shuffled.
+        sent_before = keep_matching(stored, arrived, "scan")
         # Ranges of time give a quiet day one file and spread a busy one over many writers.
         writers = max(
             ceil(len(rows_per_day) / _DAYS_PER_WRITER),
             ceil(sum(rows_per_day.values()) / _ROWS_PER_WRITER),
         )
         new = (
-            dated.withColumn("is_stored", F.lit(False))
-            .unionByName(stored)
-            .groupBy(*dated.columns)
-            .agg(F.bool_or("is_stored").alias("is_stored"))
-            .where("NOT is_stored")
-            .drop("is_stored")
+            drop_matching(arrived.distinct(), sent_before, "scan")
+            .select("scan.*")
             .repartitionByRange(writers, "read_at", "barcode")
             .withColumn("read_month", F.trunc("read_on", "month"))
         )

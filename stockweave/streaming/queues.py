@@ -16,7 +16,7 @@ from stockweave.plans.job import open_store
 from stockweave.plans.picking.headers import order_headers
 from stockweave.plans.shelving.queue import new_tags
 from stockweave.plans.shelving.upkeep import remove_inventoried_tags
-from stockweave.plans.warehouse import Warehouse
+from stockweave.plans.warehouse import STOCKTAKE, Warehouse
 from stockweave.sources.schemas import INT, MONEY, TEXT, columns
 from stockweave.sources.store import Change, Store
 from stockweave.streaming.sink import StoreSink, stored_for
@@ -76,7 +76,8 @@ def _merge_tags(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
     queued_before = stored_for(change, _STREAMED_TAGS, batch, "barcode")
     added = change.append("tag_queue", candidates.join(queued_before, "barcode", "left_anti"))
     change.append(_STREAMED_TAGS, added.rows.select("barcode"))
-    remove_inventoried_tags(warehouse, change)
+    counted = stored_for(change, "tag_queue", warehouse.ledger(STOCKTAKE), "barcode")
+    remove_inventoried_tags(warehouse.using({"tag_queue": counted}), change)
 
 
 def _one_row_per_order(queue: DataFrame) -> DataFrame:

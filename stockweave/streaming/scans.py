@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockweave.functions.codes import epc_serial
-from stockweave.functions.times import HOUR, floor_time, shifted, utc_day
-from stockweave.operators.joins import drop_matching, keep_matching, lookup, skew_join
+from stockweave.functions.times import HOUR, floor_time, micros, shifted, utc_day
+from stockweave.operators.joins import drop_matching, keep_matching, lookup
 from stockweave.operators.sessions import sessions
 from stockweave.plans.warehouse import Warehouse
 from stockweave.sources.history import ScanHistory
@@ -61,30 +61,24 @@ def start_scan_bursts(
     """Keep ``scan_bursts`` current: runs of scans of one tag, none more than ``gap`` apart.
 
     Short bursts are reader echoes and long ones tags left beside a reader. A late scan may extend
-    a burst or unite two, so each batch redoes the stretches of time that it reaches.
+    a burst or unite two, so each run of new scans redoes the stretch of time that it reaches.
     """
     scan = [*_READER, "read_at"]
     history = ScanHistory(sink.store.spark, f"{sink.folder(SCAN_BURSTS)}/history", scan)
 
     def merge(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
         history.add(batch)
-        reach = batch.groupBy(*_READER).agg(
-            shifted(F.min("read_at"), -gap).alias("since"),
-            shifted(F.max("read_at"), gap).alias("until"),
-        )
-        reached = (
-            skew_join(stored_for(change, SCAN_BURSTS, batch, _READER), reach, _READER)
-            .where("started_at <= until AND ended_at >= since")
-            .select(*_READER, "started_at", "ended_at")
+        runs = sessions(batch, _READER, "read_at", 2 * gap)
+        reach = materialize(
+            _by_hour(runs.select(*_READER, shifted("started_at", -gap), shifted("ended_at", gap)))
         )
+        stored = stored_for(change, SCAN_BURSTS, batch, _READER).drop("scans")
+        reached = _overlapping(_by_hour(stored), reach).toDF(*stored.columns).distinct()
         superseded = change.delete(SCAN_BURSTS, reached, [*_READER, "started_at"]).rows
-        stretches = materialize(
-            reach.union(superseded)
-            .groupBy(*_READER)
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        scans = skew_join(history.read(_days_of(stretches)), stretches, _READER)
-        bursts = sessions(scans.where("read_at BETWEEN since AND until"), _READER, "read_at", gap)
+        stretches = reach.union(_by_hour(superseded))
+        instants = history.read(_days_of(stretches)).select(*_READER, "read_at", "read_at")
+        scans = _overlapping(_by_hour(instants), stretches)
+        bursts = sessions(scans, _READER, "since", gap)
         change.append(SCAN_BURSTS, bursts.where("events > 1").withColumnRenamed("events", "scans"))
 
     schema = columns(barcode=TEXT, transaction_code=INT, started_at=TIME, ended_at=TIME, scans=LONG)
@@ -110,9 +104,23 @@ def start_epc_pairs(
     return sink.start(EPC_PAIRS, events.where(F.isnotnull("barcode")), _merge_pairs, tables)
 
 
+def _by_hour(stretches: DataFrame) -> DataFrame:
+    """Repeat each stretch (reader, start, end) for every ``hour`` that it touches."""
+    first, last = (F.floor(F.unix_micros(end) / micros(HOUR)) for end in ("since", "until"))
+    named = stretches.toDF(*_READER, "since", "until")
+    return named.withColumn("hour", F.explode(F.sequence(first, last)))
+
+
+def _overlapping(stretches: DataFrame, others: DataFrame) -> DataFrame:
+    """The stretches that overlap one of ``others``. Joining by hour keeps a hot tag's apart."""
+    own, other = stretches.alias("own"), others.alias("other")
+    same = " AND ".join(f"own.{name} = other.{name}" for name in (*_READER, "hour"))
+    overlap = F.expr(f"{same} AND own.since <= other.until AND other.since <= own.until")
+    return own.join(other, overlap, "left_semi").drop("hour")
+
+
 def _days_of(stretches: DataFrame) -> list[date]:
-    spans = stretches.select(utc_day("since"), utc_day("until")).toDF("first", "last").distinct()
-    days = spans.select(F.explode(F.sequence("first", "last"))).distinct()
+    days = stretches.select(utc_day(F.timestamp_micros(F.col("hour") * micros(HOUR)))).distinct()
     return [day for (day,) in days.collect()]
 
 

@@ -12,6 +12,7 @@ from stockweave.functions.aggregates import first_by, latest_first
 from stockweave.functions.times import instant, shifted
 from stockweave.operators.joins import drop_matching, keep_matching
 from stockweave.plans.warehouse import SHELF, Warehouse
+from stockweave.session import configured
 from stockweave.sources.schemas import LONG, TEXT, TIME, columns
 from stockweave.sources.scratch import materialize
 from stockweave.sources.store import Change
@@ -22,6 +23,14 @@ PIECE_LOCATIONS = "piece_locations"
 UNSHELVED_ALERTS = "unshelved_alerts"
 _NOT_YET_DUE = "shelving_not_yet_due"
 
+# State with a row for every piece ever seen would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_bin_balances(sink: StoreSink, warehouse_tags: DataFrame) -> StreamingQuery:
     """Keep ``bin_balances`` current as pieces are shelved, moved and counted.
@@ -61,7 +70,8 @@ def start_unshelved_alerts(
     )
     schema = columns(barcode=TEXT, entered_at=TIME, due_at=TIME, shelved_at=TIME)
     tables = {UNSHELVED_ALERTS: schema, _NOT_YET_DUE: schema}
-    return sink.start(UNSHELVED_ALERTS, firsts, _merge_deadlines, tables, output_mode="update")
+    with configured(firsts.sparkSession, _STATE_ON_DISK):
+        return sink.start(UNSHELVED_ALERTS, firsts, _merge_deadlines, tables, output_mode="update")
 
 
 def _merge_bookings(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:

@@ -1,17 +1,21 @@
 """How jobs run, as opposed to what they return."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stockweave import jobs
 from stockweave.plans.demand.sql import INCREMENT_ORDER_LINES_SQL
 from stockweave.plans.sync.sql import SYNC_RUN_REPORT_SQL
+from stockweave.sources import history
 from stockweave.sources.parquet import ParquetTables
 from stockweave.sources.store import Store
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.tables import rows
 
 
 def plan_of(frame):
@@ -33,6 +37,38 @@ def test_tasks_that_die_after_their_work_change_neither_rows_nor_counts(spark, m
     assert len(logged) == 3 and set(logged) < set(expected)
 
 
+@pytest.mark.parametrize("job", ["picking_queue", "customer_pick_lists", "pivot_ranked_bins"])
+def test_the_long_rows_of_a_hot_key_come_from_several_tasks(spark, source, job):
+    session, orders = spark.newSession(), [f"{n:04d}" for n in range(2_000)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = source(
+        erp_suggestions=rows("order_id", *(f"new{order}" for order in orders)),
+        erp_orders=rows("order_id customer_id", *((f"new{order}", "hot") for order in orders)),
+        pick_queue=rows("order_id order_group", *((order, "hot") for order in orders)),
+        order_lines=rows("order_id sku need bin", *((n, "hot", 1, f"A-{n}") for n in orders)),
+        warehouse_tags=rows("sku bin", ("hot", "A-1"), ("hot", "A-2")),
+    )
+    result = getattr(jobs, job)(session, folder)
+    producer = F.spark_partition_id() if job == "customer_pick_lists" else F.input_file_name()
+    shares = Counter(
+        rows_of(result.select(producer, F.length(F.col(result.columns[-1]).cast("string"))))
+    )
+    assert shares.total() == 2_000 and max(shares.values()) < 1_000
+    assert len({length for _, length in shares}) == 1
+
+
+def test_a_batch_of_scans_filters_the_stored_days_before_any_shuffle(
+    spark, messy, tmp_path, monkeypatch
+):
+    scans = ParquetTables(spark, messy)["erp_tag_reads"].dropna()
+    stored, plans = history.ScanHistory(spark, str(tmp_path), scans.columns), []
+    stored.add(scans)
+    monkeypatch.setattr(history, "append_rows", lambda rows, *_: plans.append(plan_of(rows)))
+    stored.add(scans.where("barcode = '0000'"))
+    above_stored_scan = re.split(r"FileScan[^\n]*read_month", plans[0])[0]
+    assert re.findall("BroadcastHashJoin|Exchange", above_stored_scan)[-1] == "BroadcastHashJoin"
+
+
 def test_filters_and_columns_reach_the_scan_of_the_largest_table(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
