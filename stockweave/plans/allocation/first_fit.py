@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import accumulate
+from operator import sub
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockweave.plans.allocation.blocks import NO_BIN, Block, Served, serve_lines
+from stockweave.plans.allocation.blocks import NO_BIN, Block, Rule, Served, serve_lines
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -24,7 +25,8 @@ def allocate_first_fit(
     """
     warehouse = Warehouse(spark, source, settings)
     demand = warehouse.dated_demand().withColumn("copies", F.lit(1))
-    served = serve_lines(demand, warehouse.bin_stock(), serve_first_fit, settings.task_rows)
+    rule = Rule(serve_first_fit, restart_behind_predecessor)
+    served = serve_lines(demand, warehouse.bin_stock(), rule, settings.task_rows)
     left_in_bin = F.when(F.col("bin_rank") != NO_BIN, F.col("figure")).alias("left_in_bin")
     return served.select("line_id", "order_id", "sku", "need", "bin", left_in_bin)
 
@@ -48,7 +50,36 @@ def serve_first_fit(block: Block) -> Served:
         if index < len(left):
             left[index] -= need
             ranks[line], remainders[line] = block.bins_before + index + 1, left[index]
-    return Served(ranks, remainders, [before - after for before, after in zip(start, left)])
+    return Served(ranks, remainders, [*map(sub, start, left)], [*map(sub, block.balances, start)])
+
+
+def restart_behind_predecessor(served: DataFrame) -> DataFrame:
+    """The blocks that did not start where the one before them ended, each with a better start.
+
+    Small lines soon fill the gaps in which two starts differ, so a block that began with the right
+    number of pieces gone mostly ends exactly right, and its successor takes over from there.
+    Behind a block that had the number wrong, the start is guessed anew from the pieces taken.
+    """
+
+    def total(pieces: str) -> Column:
+        return F.aggregate(pieces, F.lit(0).cast("long"), lambda so_far, own: so_far + own)
+
+    in_order = Window.partitionBy("sku").orderBy("block")
+    totals = served.select(
+        "sku", "block", F.sum(total("served.effect")).over(in_order).alias("taken")
+    )
+    ended = F.zip_with("served.assumed", "served.effect", lambda ahead, own: ahead + own)
+    handed_on = (
+        served.select("sku", "block", ended.alias("ended"))
+        .join(totals, ["sku", "block"])
+        .withColumn("block", F.col("block") + 1)
+    )
+    start = F.when(total("ended") == F.col("taken"), F.col("ended")).otherwise(F.array())
+    return (
+        served.join(handed_on, ["sku", "block"])
+        .withColumns({"effect_ahead": start, "need_ahead": F.col("pieces_before") + F.col("taken")})
+        .where(F.col("effect_ahead") != F.col("served.assumed"))
+    )
 
 
 def _left_by_lines_ahead(block: Block) -> list[int]:
