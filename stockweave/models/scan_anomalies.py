@@ -1,10 +1,11 @@
 """Scoring tags by how unusual their scan history is.
 
-Nobody has labelled the faults, so the model learns only what is normal: how often each value of a
+Few tags are ever inspected, so the model learns only what is normal: how often each value of a
 few traits occurs. A trait's surprise is the logarithm of how many times rarer the tag's value is
 than the commonest one (a histogram-based outlier score; Goldstein and Dengel, 2012). Each trait
 speaks for one explanation, which scores as high as its most surprising trait: adding them up would
-let several unremarkable values pass for one rare one.
+let several unremarkable values pass for one rare one. Where a trait is a count, what is counted are
+the tags with at least that much, so more evidence never lowers a score.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from stockweave.functions.codes import epc_serial, proper_address
 from stockweave.functions.times import DAY, elapsed
 from stockweave.operators.joins import lookup, skew_join
+from stockweave.operators.sessions import sessions
 from stockweave.plans.job import open_store
-from stockweave.plans.tracking.scans import route, station_visits
+from stockweave.plans.tracking.scans import distinct_scans, route
 from stockweave.plans.warehouse import SHELF, Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
@@ -30,13 +32,15 @@ FREQUENCIES = "scan_trait_frequencies"
 
 # What an unusual value of each trait suggests.
 SUSPICIONS = {
-    "copied_label": ["chips", "tags_on_chip", "shelf_bins", "days_at_station"],
+    "copied_label": ["chips", "tags_on_chip", "shelf_bins", "visits_to_station", "days_at_station"],
     "skipped_station": ["journey"],
-    "faulty_reader": ["scans_at_station"],
+    "faulty_reader": ["scans_per_visit", "echoing_stations"],
 }
 _TRAITS = [trait for traits in SUSPICIONS.values() for trait in traits]
 # A suspicion is named once one of its traits has a value this many times rarer than the usual.
-RARITY = 200
+RARITY = 100
+# Scans at one station with no longer a pause between them are one visit, and its echoes.
+VISIT_GAP = DAY
 
 
 def score_scan_anomalies(
@@ -45,7 +49,7 @@ def score_scan_anomalies(
     """Learn normal scan histories and score each of our tags by how far it departs from them.
 
     ``score`` is 0 for a wholly ordinary tag and the sum of the three partial scores. ``suspicion``
-    names the largest of those if it is high enough to be worth a look, and is otherwise null.
+    names the likeliest cause if one of those is high enough to be worth a look, and is else null.
     """
     tags = materialize(tag_histories(Warehouse(spark, source, settings)))
     with open_store(spark, source, store).change() as change:
@@ -55,17 +59,26 @@ def score_scan_anomalies(
 
 def tag_histories(warehouse: Warehouse) -> DataFrame:
     """Each of our tags with its ``route``, ``scans`` and ``profile`` of status and traits."""
+    station = ["barcode", "transaction_code"]
+    # A twin label passes a station once more, days later; a stray tag never leaves it.
     visits = (
-        station_visits(warehouse)
+        sessions(distinct_scans(warehouse), station, "read_at", VISIT_GAP)
+        .groupBy(station)
+        .agg(
+            F.min("started_at").alias("first_read"),
+            F.max("started_at").alias("last_arrival"),
+            F.count("*").alias("visits"),
+            F.sum("events").alias("scans"),
+            F.max("events").alias("scans_per_visit"),
+        )
         .groupBy("barcode")
         .agg(
             route().alias("route"),
             F.sum("scans").alias("scans"),
-            F.max("scans").alias("scans_at_station"),
-            # A twin label passes a station once more, days later; a stray tag never leaves it.
-            F.max(F.when(F.col("scans") <= 4, elapsed("first_read", "last_read", DAY))).alias(
-                "days_at_station"
-            ),
+            F.max("scans_per_visit").alias("scans_per_visit"),
+            F.count_if(F.col("scans_per_visit") > 1).alias("echoing_stations"),
+            F.max("visits").alias("visits_to_station"),
+            F.max(elapsed("first_read", "last_arrival", DAY)).alias("days_at_station"),
         )
     )
     shelved = warehouse.ledger(SHELF).groupBy("barcode")
@@ -91,8 +104,10 @@ def tag_histories(warehouse: Warehouse) -> DataFrame:
 
 
 def fit(tags: DataFrame, change: Change) -> None:
-    """Count and store how many :func:`tag_histories` have each value of a trait."""
-    traits = _trait_rows(tags.groupBy("profile").count())
+    """Count and store how many :func:`tag_histories` have each journey, and reach each count."""
+    lower = F.sequence(F.lit(0), F.col("value").try_cast("int")).cast("array<string>")
+    reached = F.when(F.col("trait") == "journey", F.array("value")).otherwise(lower)
+    traits = _trait_rows(tags.groupBy("profile").count()).withColumn("value", F.explode(reached))
     change.replace(FREQUENCIES, traits.groupBy("among", "value").agg(F.sum("count").alias("tags")))
 
 
@@ -110,7 +125,11 @@ def score(tags: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     profiles = counted.groupBy("profile").agg(*(part.alias(name) for name, part in partial.items()))
 
     highest = F.greatest(*partial)
-    leading = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in SUSPICIONS))
+    # A reader that floods the log also explains a tag's repeated visits.
+    leading = F.coalesce(
+        F.when(F.col("faulty_reader_score") >= log(RARITY), "faulty_reader"),
+        *(F.when(F.col(f"{name}_score") == highest, name) for name in SUSPICIONS),
+    )
     return skew_join(tags, profiles, "profile").select(
         "barcode",
         "profile.status",

@@ -15,6 +15,7 @@ from stockweave.plans.job import open_store
 from stockweave.plans.warehouse import SHELF, Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
+from stockweave.sources.scratch import materialize_counted
 
 SUMMARIES = "scan_summaries"
 # 2**14 registers: at most 16 KB per summary, for a standard error of 0.8%.
@@ -49,12 +50,16 @@ def tag_trace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS
     )
 
 
+def distinct_scans(warehouse: Warehouse) -> DataFrame:
+    """Our scans that have a ``barcode``, ``transaction_code`` and ``read_at``, each once."""
+    scans = warehouse.ours("erp_tag_reads").select("barcode", "transaction_code", "read_at")
+    return scans.dropna().distinct()
+
+
 def station_visits(warehouse: Warehouse) -> DataFrame:
     """Per barcode and transaction: its distinct ``scans``, ``first_read`` and ``last_read``."""
-    scans = warehouse.ours("erp_tag_reads").select("barcode", "transaction_code", "read_at")
     return (
-        scans.dropna()
-        .distinct()
+        distinct_scans(warehouse)
         .groupBy("barcode", "transaction_code")
         .agg(
             F.count("*").alias("scans"),
@@ -120,13 +125,18 @@ def approx_stray_tags(
             barcodes, counts = pc.value_counts(batch["barcode"]).flatten()
             counted = pa.record_batch({"barcode": barcodes, "scans": counts})
             yield counted.filter(pc.greater(counts, tolerance * batch.num_rows))
+            yield pa.record_batch(
+                {"barcode": [None], "scans": [batch.num_rows]}, schema=counted.schema
+            )
 
     reads = Warehouse(spark, source, settings).table("erp_tag_reads")
     scans = reads.where(F.isnotnull("barcode")).select("barcode")
-    return (
+    # The row without a barcode counts all scans, so that the log is read only once.
+    sums, total = materialize_counted(
         scans.mapInArrow(frequent_in_batch, "barcode string, scans long")
         .groupBy("barcode")
-        .agg(F.sum("scans").alias("scans_estimate"))
-        .withColumn("total_scans", scans.select(F.count("*")).scalar())
-        .where(F.col("scans_estimate") > F.col("total_scans") * tolerance)
+        .agg(F.sum("scans").alias("scans_estimate")),
+        F.max("scans_estimate"),
     )
+    strays = sums.where(F.isnotnull("barcode") & (F.col("scans_estimate") > total * tolerance))
+    return strays.withColumn("total_scans", F.lit(total).cast("long"))

@@ -123,6 +123,8 @@ def test_planted_faults_get_the_highest_scores_and_the_right_suspicion(spark, so
     usual = [(100, 0), (501, 1), (3500, 2)]
     histories = {f"{number:04d}": usual for number in range(1500)} | {
         "twin": [*usual, (3500, 40)],
+        "four visits": [*usual, *((3500, 20 * n) for n in (1, 2, 3))],
+        "five visits": [*usual, *((3500, 20 * n) for n in (1, 2, 3, 4))],
         "skipper": [(3500, 2)],
         "stray": [*usual, *((501, 1 + echo / 10_000) for echo in range(300))],
         "relabelled": usual,
@@ -139,10 +141,22 @@ def test_planted_faults_get_the_highest_scores_and_the_right_suspicion(spark, so
     unusual = jobs.score_scan_anomalies(spark, folder).where("score > 0")
     assert dict(rows_of(unusual, "barcode", "suspicion")) == {
         "twin": "copied_label",
+        "four visits": "copied_label",
+        "five visits": "copied_label",
         "relabelled": "copied_label",
         "skipper": "skipped_station",
         "stray": "faulty_reader",
     }
+    copied = dict(rows_of(unusual, "barcode", "copied_label_score"))
+    assert copied["stray"] == 0 < copied["twin"] <= copied["four visits"] <= copied["five visits"]
+
+
+def test_inspectors_mostly_confirm_a_suspicion(spark, sample):
+    inspections = spark.read.parquet(f"{sample('sf0.1')}/tag_inspections.parquet").dropna()
+    suspected = jobs.score_scan_anomalies(spark, sample("sf0.1")).dropna(subset="suspicion")
+    checked = rows_of(suspected.join(inspections, "barcode"), "suspicion", "finding")
+    assert len(set(checked) & {(name, name) for name, _ in checked}) == 3
+    assert np.mean([suspicion == finding for suspicion, finding in checked]) > 0.5
 
 
 def test_every_tag_is_scored_and_few_are_suspected(dataset):
