@@ -85,8 +85,10 @@ def daily_shelving_backlog(
 ) -> DataFrame:
     """Show day by day whether shelving keeps up with the pieces that enter stock.
 
-    A piece joins the ``backlog`` with its first stock-entry scan, and leaves it when it is first
-    ``shelved`` or, if that comes earlier, ``dispatched`` straight from the floor.
+    One of our pieces joins the ``backlog`` with its first stock-entry scan, and leaves it when it
+    is first ``shelved`` or, if that comes earlier, ``dispatched`` straight from the floor. With
+    neither, it is ``withdrawn`` if the ERP no longer has it in stock. An exit without a date counts
+    on the day of entry, so the last day's backlog is the pieces that are really waiting.
     """
     warehouse = Warehouse(spark, source, settings)
     code = F.col("transaction_code")
@@ -98,26 +100,35 @@ def daily_shelving_backlog(
         .agg(
             F.min(F.when(code == entry, F.col("read_at"))).alias("entered_at"),
             F.min(F.when(code == dispatch, F.col("read_at"))).alias("dispatched_at"),
+            F.bool_or(code == dispatch).alias("is_dispatched"),
         )
         .where(F.isnotnull("entered_at"))
     )
-    first_shelving = F.min("scanned_at").alias("shelved_at")
-    shelved = warehouse.ledger(SHELF).groupBy("barcode").agg(first_shelving)
+    shelved = (
+        warehouse.ledger(SHELF)
+        .groupBy("barcode")
+        .agg(F.min("scanned_at").alias("shelved_at"), F.lit(True).alias("is_shelved"))
+    )
+    tags = warehouse.ours("erp_tags").select("barcode", "status").dropDuplicates(["barcode"])
     left_at = F.least("shelved_at", "dispatched_at")
-    to_shelf = left_at == F.col("shelved_at")
-    way_out = F.when(to_shelf, "shelved").when(left_at.isNotNull(), "dispatched")
+    way_out = (
+        F.when(F.col("is_shelved") & left_at.eqNullSafe(F.col("shelved_at")), "shelved")
+        .when(F.col("is_dispatched"), "dispatched")
+        .when(~F.col("status").eqNullSafe(settings.in_stock_status), "withdrawn")
+    )
     events = F.array(
         F.struct(F.lit("entered").alias("event"), utc_day("entered_at").alias("day")),
         F.struct(way_out.alias("event"), utc_day(F.greatest("entered_at", left_at)).alias("day")),
     )
-    kinds = ("entered", "shelved", "dispatched")
+    kinds = ("entered", "shelved", "dispatched", "withdrawn")
     days = (
-        scanned.join(shelved, "barcode", "left")
+        scanned.join(tags, "barcode")
+        .join(shelved, "barcode", "left")
         .select(F.inline(events))
         .groupBy("day")
         .agg(*(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds))
     )
-    growth = F.col("entered") - F.col("shelved") - F.col("dispatched")
+    growth = F.col("entered") - F.col("shelved") - F.col("dispatched") - F.col("withdrawn")
     return with_running(days, [], ["day"], backlog=running_sum(growth))
 
 

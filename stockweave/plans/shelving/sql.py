@@ -81,27 +81,36 @@ SELECT *, try_strptime(loaded_at, '%d/%m/%Y %H:%M') AS parsed,
 FROM tag_queue WHERE barcode IS NOT NULL
 """
 
-COMPACT_TAG_QUEUE_SQL = f"""
-SELECT barcode, user_name, queue_status, loaded_at, count(*) OVER (PARTITION BY barcode) AS copies
+BEST_QUEUE_ROWS_SQL = f"""
+SELECT * EXCLUDE (parsed, load_time), count(*) OVER (PARTITION BY barcode) AS copies
 FROM ({_TIMED_QUEUE_SQL})
 QUALIFY row_number() OVER (
   PARTITION BY barcode
   ORDER BY queue_status IS NULL, load_time DESC NULLS LAST,
-           user_name NULLS LAST, queue_status NULLS LAST, loaded_at NULLS LAST) = 1
+           user_name NULLS LAST, queue_status NULLS LAST, loaded_at NULLS LAST,
+           epc NULLS LAST, production_total NULLS LAST, sku NULLS LAST) = 1
 """
 
-BACKFILL_TAG_QUEUE_SQL = f"""
-SELECT barcode, production_order, loaded_at, new_epc AS epc, new_total AS production_total,
-       new_epc IS DISTINCT FROM old_epc OR new_total IS DISTINCT FROM old_total AS changed
+COMPACT_TAG_QUEUE_SQL = f"""
+SELECT barcode, user_name, queue_status, loaded_at, copies FROM ({BEST_QUEUE_ROWS_SQL})
+"""
+
+FILLED_QUEUE_ROWS_SQL = f"""
+SELECT * EXCLUDE (new_epc, new_total) REPLACE (new_epc AS epc, new_total AS production_total),
+       new_epc IS DISTINCT FROM q.epc OR new_total IS DISTINCT FROM q.production_total AS changed
 FROM (
-  SELECT barcode, production_order, loaded_at, q.epc AS old_epc, production_total AS old_total,
-         coalesce(q.epc, c.epc) AS new_epc,
+  SELECT q.*, coalesce(q.epc, c.epc) AS new_epc,
          if(coalesce(production_total, 0) = 0 AND total IS NOT NULL, total, production_total)
            AS new_total
   FROM tag_queue q
   LEFT JOIN ({CHIP_SERIALS_SQL}) c USING (barcode)
   LEFT JOIN ({PRODUCTION_TOTALS_SQL}) USING (production_order)
-)
+) q
+"""
+
+BACKFILL_TAG_QUEUE_SQL = f"""
+SELECT barcode, production_order, loaded_at, epc, production_total, changed
+FROM ({FILLED_QUEUE_ROWS_SQL})
 """
 
 SHELVING_PRIORITY_SQL = f"""
@@ -194,7 +203,8 @@ GROUP BY 1, 2
 DAILY_SHELVING_BACKLOG_SQL = """
 WITH entries AS (
   SELECT barcode, min(read_at) AS entered_at FROM erp_tag_reads
-  WHERE company = 1 AND transaction_code = 3500 AND barcode IS NOT NULL AND read_at IS NOT NULL
+  WHERE company = 1 AND transaction_code = 3500 AND read_at IS NOT NULL
+    AND barcode IN (SELECT barcode FROM erp_tags WHERE company = 1)
   GROUP BY 1
 ), exits AS (
   FROM (
@@ -203,9 +213,11 @@ WITH entries AS (
     UNION ALL
     SELECT barcode, read_at, 'dispatched' FROM erp_tag_reads
     WHERE company = 1 AND transaction_code = 720
+    UNION ALL
+    SELECT barcode, NULL, 'withdrawn' FROM erp_tags WHERE company = 1 AND status IS DISTINCT FROM 3
   )
-  WHERE left_at IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY left_at, kind DESC) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY barcode ORDER BY left_at NULLS LAST, kind = 'withdrawn', kind DESC) = 1
 ), moments AS (
   SELECT entered_at AS moment, 'entered' AS kind FROM entries
   UNION ALL
@@ -214,8 +226,10 @@ WITH entries AS (
   SELECT make_timestamp(epoch_us(moment))::DATE AS day,
          count(*) FILTER (kind = 'entered') AS entered,
          count(*) FILTER (kind = 'shelved') AS shelved,
-         count(*) FILTER (kind = 'dispatched') AS dispatched
+         count(*) FILTER (kind = 'dispatched') AS dispatched,
+         count(*) FILTER (kind = 'withdrawn') AS withdrawn
   FROM moments GROUP BY 1
 )
-SELECT *, (sum(entered - shelved - dispatched) OVER (ORDER BY day))::BIGINT AS backlog FROM daily
+SELECT *, (sum(entered - shelved - dispatched - withdrawn) OVER (ORDER BY day))::BIGINT AS backlog
+FROM daily
 """
