@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave import jobs
 from stockweave.clock import SYNC_INTERVAL, Clock, SetClock, WallClock
+from stockweave.plans.lease import Lease
 from stockweave.plans.production.moves import load_delivery
 from stockweave.plans.shelving.queue import refresh_tags
 from stockweave.plans.sync.cycle import run_cycle
-from stockweave.plans.sync.databases import sync_database
+from stockweave.plans.sync.databases import refresh_database_tags, site_tables, sync_database
 from stockweave.plans.sync.schedule import run_schedule
 from stockweave.plans.tracking.archive import ScanArchive
 from stockweave.session import build_session
 from stockweave.settings import Settings
 from stockweave.sources.database import Database
+from stockweave.sources.names import TableName
 from stockweave.sources.parquet import ParquetTables, stream_table
 from stockweave.sources.schemas import SCHEMAS
 from stockweave.sources.store import Store
@@ -86,16 +88,32 @@ def _schedule(spark: SparkSession, arguments: Namespace) -> int:
 
 def _schedule_databases(spark: SparkSession, arguments: Namespace) -> int:
     """Run sync cycles at an interval, from the ERP's database to the warehouse's."""
-    connections = json.loads(arguments.connections.read_text())
-    erp, work = (Database(spark, **connections[name]) for name in ("erp", "warehouse"))
+    erp, work = _databases(spark, arguments.connections)
 
     def cycle(settings: Settings) -> None:
-        source = erp.tables(*(table for table in SCHEMAS if table.startswith("erp_")))
-        print(json.dumps(sync_database(work, source | work.tables("warehouse_tags"), settings)))
+        source = site_tables(erp, work, settings)
+        print(json.dumps(sync_database(work, source, settings, arguments.exports)))
 
     return _repeat(cycle, arguments)
 
 
+def _refresh_database_tags(spark: SparkSession, arguments: Namespace) -> None:
+    """Refresh only the shelving queue in the warehouse's database, and print count and time."""
+    (erp, work), settings = _databases(spark, arguments.connections), _settings(arguments)
+    answer = refresh_database_tags(
+        work, site_tables(erp, work, settings), settings, arguments.exports
+    )
+    print(json.dumps(answer._asdict()))
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Rewrite the store's scattered tables, and print them and the unused folders as JSON."""
+    store = Store(spark, arguments.store)
+    with Lease(store, "compaction").hold():
+        compacted = store.compact(arguments.tables or None)
+    print(json.dumps({"compacted": compacted, "unused": store.unused_folders(arguments.min_age)}))
+
+
 def _refresh_tags(spark: SparkSession, arguments: Namespace) -> None:
     """Refresh only the shelving queue, and print the count and time as JSON."""
     answer = refresh_tags(spark, arguments.source, _settings(arguments), arguments.store)
@@ -128,6 +146,13 @@ def _load_moves(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(load_delivery(Store(spark, arguments.store), arguments.delivery)))
 
 
+def _databases(spark: SparkSession, connections: Path) -> Iterator[Database]:
+    for role in ("erp", "warehouse"):
+        described = json.loads(connections.read_text())[role]
+        names = {table: TableName(**name) for table, name in described.pop("names", {}).items()}
+        yield Database(spark, names=names, **described)
+
+
 def _repeat(cycle: Callable[[Settings], object], arguments: Namespace) -> int:
     settings = _settings(arguments)
     timing = (arguments.interval, arguments.cycles, _clock(arguments))
@@ -176,6 +201,11 @@ def _parser() -> ArgumentParser:
     repeating.add_argument("--interval", type=_seconds, default=SYNC_INTERVAL, metavar="SECONDS")
     scheduled = ArgumentParser(add_help=False, parents=[repeating])
     scheduled.add_argument("--cycles", type=int, help="default: endless")
+    connected = ArgumentParser(add_help=False, parents=[configured])
+    connected.add_argument(
+        "--connections", type=Path, required=True, help="JSON file that describes both databases"
+    )
+    connected.add_argument("--exports", help="folder for the CSV export of the new tags")
 
     parser = ArgumentParser(prog="stockweave")
     commands = parser.add_subparsers(required=True)
@@ -194,9 +224,12 @@ def _parser() -> ArgumentParser:
     add("sync", _sync, reading, writing)
     add("refresh-tags", _refresh_tags, reading, writing)
     add("schedule", _schedule, reading, writing, scheduled)
-    add("schedule-databases", _schedule_databases, configured, scheduled).add_argument(
-        "--connections", type=Path, required=True, help="JSON file that describes both databases"
-    )
+    add("schedule-databases", _schedule_databases, connected, scheduled)
+    add("refresh-database-tags", _refresh_database_tags, connected)
+
+    compact = add("compact", _compact, writing)
+    compact.add_argument("tables", nargs="*", help="default: all")
+    compact.add_argument("--min-age", type=_seconds, default=timedelta(days=1), metavar="SECONDS")
 
     stream = add("stream", _stream, reading, writing, repeating)
     stream.add_argument("stream", choices=STREAMS)
