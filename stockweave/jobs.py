@@ -35,6 +35,7 @@ from stockweave.plans.demand.reports import (
 from stockweave.plans.picking.headers import latest_order_headers, order_code_labels
 from stockweave.plans.picking.lists import customer_pick_lists, pick_waves
 from stockweave.plans.picking.queue import picking_queue, unqueued_live_orders
+from stockweave.plans.picking.routes import pick_routes
 from stockweave.plans.picking.upkeep import (
     purge_closed_orders,
     refresh_pick_queue,
@@ -79,7 +80,9 @@ from stockweave.plans.stock.reconciliation import (
     stocktake_variance,
 )
 from stockweave.plans.stock.slotting import reslot_skus
+from stockweave.plans.stock.stocktake import post_stocktake
 from stockweave.plans.sync.cycle import sync_cycle, sync_restart, sync_run_report
+from stockweave.plans.sync.nightly import nightly_upkeep
 from stockweave.plans.sync.schedule import sync_scheduled_cycles
 from stockweave.plans.tracking.chips import epc_conflicts, epc_reads, tag_identity_clusters
 from stockweave.plans.tracking.scans import approx_stray_tags, approx_tags_scanned, tag_trace
@@ -113,13 +116,16 @@ __all__ = [
     "latest_order_headers",
     "latest_production_orders",
     "misspelled_bins",
+    "nightly_upkeep",
     "order_code_labels",
     "order_readiness",
     "overcommitted_bins",
     "phase_lead_times",
+    "pick_routes",
     "pick_waves",
     "picking_queue",
     "pivot_ranked_bins",
+    "post_stocktake",
     "predict_production_lead_time",
     "predict_short_picks",
     "production_in_progress",

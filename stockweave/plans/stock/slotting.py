@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockweave.functions.aggregates import first_by
 from stockweave.functions.codes import proper_address
 from stockweave.operators.baskets import frequent_pairs
+from stockweave.operators.components import connected_components
 from stockweave.operators.joins import skew_join
 from stockweave.operators.matching import first_come_first_served
 from stockweave.operators.running import running_count, with_running
@@ -18,12 +19,14 @@ from stockweave.plans.stock.bins import fullest_bins
 from stockweave.plans.warehouse import Warehouse
 from stockweave.settings import DEFAULTS, Settings
 from stockweave.sources.parquet import Source
-from stockweave.sources.scratch import materialize_counted
+from stockweave.sources.scratch import materialize, materialize_counted
 
 # A pick counts half as much after this many days.
 HALF_LIFE_DAYS = 90
 # Two SKUs are partners if they share this many orders, and this part of the orders of either.
 MIN_SHARED_ORDERS, MIN_SHARED_PART = 3, 0.15
+# A family with no more strangers than this between its members counts as lying together.
+TOLERATED_GAPS = 5
 
 
 def reslot_skus(
@@ -33,31 +36,37 @@ def reslot_skus(
 
     A SKU's slot is its share of the bin that holds most of it. Slots are numbered in address
     order, the way pick lists walk them, and the first ``front_share`` of them are the front zone.
-    Partners form a ``family``, and the families with the most recent ``picks`` per member get the
-    front zone, each family side by side.
+    SKUs that partners link form a ``family``, and the families with the most recent ``picks`` per
+    member get the front zone. Every other scattered family gathers near its own middle.
 
-    To keep the moves few, a SKU stays unless it is in the wrong zone or has to join its family in
-    front. SKUs only trade slots, so every bin is home to as many as before. Returns each stocked
-    SKU with its slot and bin before and after, and the ``pieces`` to carry if it ``moves``.
+    To keep the moves few, a SKU stays unless it is in the wrong zone or has to join its family.
+    SKUs only trade slots, so every bin is home to as many as before. Returns each stocked SKU with
+    its slot and bin before and after, and the ``pieces`` to carry if it ``moves``.
     """
     warehouse = Warehouse(spark, source, settings)
     skus, sku_count = materialize_counted(_stocked_skus(warehouse))
-    families = skus.groupBy("family").agg(
+    by_address = [proper_address("from_bin"), "from_bin", "sku"]
+    slotted = with_running(skus, [], by_address, from_slot=running_count())
+    families = slotted.groupBy("family").agg(
         F.avg(F.col("picks").cast("decimal(24,6)")).alias("family_picks"),
         F.count("*").alias("members"),
+        F.min("from_slot").alias("first_slot"),
+        F.max("from_slot").alias("last_slot"),
+        (F.sum("from_slot") / F.count("*")).alias("center"),
     )
-    by_address = [proper_address("from_bin"), "from_bin", "sku"]
-    by_merit = [F.desc("family_picks"), "family", "sku"]
-    slotted = with_running(skus, [], by_address, from_slot=running_count())
+    side_by_side = ["family", "leader", "sku"]
     rated = skew_join(slotted, families, "family")
-    ranked = with_running(rated, [], by_merit, rank=running_count())
+    ranked = with_running(rated, [], [F.desc("family_picks"), *side_by_side], rank=running_count())
 
     front = ceil(sku_count * front_share)
     is_fast, is_in_front = F.col("rank") <= front, F.col("from_slot") <= front
-    movers = ranked.where((is_fast != is_in_front) | (is_fast & (F.col("members") > 1)))
+    is_scattered = F.col("last_slot") - F.col("first_slot") >= F.col("members") + TOLERATED_GAPS
+    gathers = (F.col("members") > 1) & (is_fast | is_scattered | (F.col("first_slot") <= front))
+    movers = ranked.where((is_fast != is_in_front) | gathers)
     vacated = movers.selectExpr("from_slot AS to_slot", "from_bin AS to_bin", "1 AS qty")
-    homeless = movers.selectExpr("rank", "sku", "1 AS qty")
-    seats = first_come_first_served(vacated, ["to_slot"], homeless, ["rank"], [])
+    aim = F.when(is_fast, F.col("rank")).otherwise(front + F.col("center")).alias("aim")
+    homeless = movers.select(aim, *side_by_side, F.lit(1).alias("qty"))
+    seats = first_come_first_served(vacated, ["to_slot"], homeless, ["aim", *side_by_side], [])
     return ranked.join(seats.select("sku", "to_slot", "to_bin"), "sku", "left").selectExpr(
         "sku",
         "family",
@@ -81,10 +90,11 @@ def _stocked_skus(warehouse: Warehouse) -> DataFrame:
     return (
         fullest_bins(warehouse.bin_stock().where(F.isnotnull("sku")), "sku")
         .join(picks, "sku", "left")
-        .join(_families(lines), "sku", "left")
+        .join(_families(lines, warehouse.settings.task_rows), "sku", "left")
         .selectExpr(
             "sku",
             "coalesce(family, sku) AS family",
+            "coalesce(leader, sku) AS leader",
             "coalesce(picks, 0) AS picks",
             "pieces",
             "bin AS from_bin",
@@ -92,17 +102,22 @@ def _stocked_skus(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _families(lines: DataFrame) -> DataFrame:
-    """For each SKU that has partners, the most ordered one among itself and them."""
+def _families(lines: DataFrame, task_rows: int) -> DataFrame:
+    """For each SKU that has partners: its ``family``, named after the smallest SKU that partners
+    lead to, and as its ``leader`` there the most ordered among itself and its own partners."""
     pairs = frequent_pairs(order_baskets(lines), MIN_SHARED_ORDERS)
     in_either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    return (
-        pairs.where(F.col("together") >= in_either * MIN_SHARED_PART)
-        .selectExpr(
+    partners = materialize(pairs.where(F.col("together") >= in_either * MIN_SHARED_PART))
+    leaders = (
+        partners.selectExpr(
             "explode(array(item_a, item_b)) AS sku",
             "if(baskets_a >= baskets_b, item_a, item_b) AS leader",
             "greatest(baskets_a, baskets_b) AS orders",
         )
         .groupBy("sku")
-        .agg(first_by("leader", -F.col("orders"), "leader").alias("family"))
+        .agg(first_by("leader", -F.col("orders"), "leader").alias("leader"))
     )
+    members = connected_components(partners.selectExpr("item_a AS a", "item_b AS b"), task_rows)
+    names = members.groupBy("component").agg(F.min("node").alias("family"))
+    families = skew_join(members, names, "component").selectExpr("node AS sku", "family")
+    return families.join(leaders, "sku")

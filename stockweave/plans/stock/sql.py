@@ -132,3 +132,27 @@ SELECT bin, upper(trim(bin, ' ')) AS proper_bin, count(*) AS bookings,
 FROM warehouse_tags WHERE contains(bin, '-') AND bin <> proper_bin
 GROUP BY bin
 """
+
+POST_STOCKTAKE_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(epoch_us(scanned_at), -9223372036854775807) AS moment,
+         row_number() OVER (
+           PARTITION BY barcode
+           ORDER BY scanned_at DESC NULLS LAST, ledger = 'shelf', bin NULLS LAST, sku NULLS LAST
+         ) AS place
+  FROM warehouse_tags
+  WHERE barcode IS NOT NULL AND (ledger = 'shelf' OR ledger = 'stocktake' AND contains(bin, '-'))
+), bookings AS (
+  SELECT barcode, first(bin ORDER BY place) AS old_bin, true AS booked
+  FROM ranked WHERE ledger = 'shelf' GROUP BY 1
+), decided AS (
+  SELECT barcode, sku, old_bin, bin,
+         CASE WHEN booked IS NULL THEN 'found'
+              WHEN ledger = 'stocktake' THEN if(bin = old_bin, 'confirmed', 'moved')
+              WHEN EXISTS (FROM ranked c WHERE c.ledger = 'stocktake' AND c.bin = d.bin
+                                           AND c.moment >= d.moment) THEN 'missing'
+              ELSE 'kept' END AS action
+  FROM ranked d LEFT JOIN bookings USING (barcode) WHERE place = 1
+)
+SELECT * REPLACE (if(action = 'missing', NULL, bin) AS bin) FROM decided
+"""

@@ -5,10 +5,22 @@ from stockweave.plans.demand.sql import (
     DEMAND_SNAPSHOT_SQL,
     INCREMENT_ORDER_LINES_SQL,
     NEW_ORDER_LINES_SQL,
+    UPSERT_ORDER_LINES_SQL,
 )
-from stockweave.plans.picking.sql import PICKING_QUEUE_SQL, UNQUEUED_LIVE_ORDERS_SQL
-from stockweave.plans.shelving.sql import REPLENISHMENT_QUEUE_SQL, SYNCED_TAG_QUEUE_SQL
-from stockweave.plans.sql import STOCKTAKE_SQL
+from stockweave.plans.picking.sql import (
+    PICKING_QUEUE_SQL,
+    PURGE_CLOSED_ORDERS_SQL,
+    REFRESH_PICK_QUEUE_SQL,
+    UNQUEUED_LIVE_ORDERS_SQL,
+)
+from stockweave.plans.shelving.sql import (
+    BEST_QUEUE_ROWS_SQL,
+    FILLED_QUEUE_ROWS_SQL,
+    PURGE_STALE_TAGS_SQL,
+    REPLENISHMENT_QUEUE_SQL,
+    SYNCED_TAG_QUEUE_SQL,
+)
+from stockweave.plans.sql import LIVE_ORDERS_SQL, STOCKTAKE_SQL
 
 SYNCED_PICK_QUEUE_SQL = f"FROM pick_queue UNION ALL FROM ({PICKING_QUEUE_SQL})"
 
@@ -69,3 +81,22 @@ SELECT * FROM (
   SELECT * FROM ({INCREMENT_ORDER_LINES_SQL})
 )
 """
+
+NIGHTLY_UPKEEP_SQL = f"""
+WITH fresh AS MATERIALIZED (FROM tag_queue ANTI JOIN ({PURGE_STALE_TAGS_SQL}) USING (barcode)),
+     filled AS MATERIALIZED (WITH tag_queue AS (FROM fresh) FROM ({FILLED_QUEUE_ROWS_SQL})),
+     tags AS (WITH tag_queue AS (FROM filled) FROM ({BEST_QUEUE_ROWS_SQL})),
+     unclosed AS MATERIALIZED ({PURGE_CLOSED_ORDERS_SQL}),
+     queued AS (WITH pick_queue AS (FROM unclosed) FROM ({REFRESH_PICK_QUEUE_SQL})),
+     live_ids AS (SELECT order_id FROM ({LIVE_ORDERS_SQL}))
+SELECT 'tag_queue' AS table_name, barcode, NULL::VARCHAR AS order_id, NULL::BIGINT AS line_id,
+       sku, epc, production_total AS quantity, queue_status AS detail, loaded_at
+FROM tags
+UNION ALL
+SELECT 'pick_queue', NULL, order_id, NULL, NULL, NULL, priority, status::VARCHAR, loaded_at
+FROM queued
+UNION ALL
+SELECT if(order_id IN (FROM live_ids) OR NOT EXISTS (FROM live_ids), 'order_lines', 'line_archive'),
+       NULL, order_id, line_id, sku, NULL, need, bin, loaded_at
+FROM ({UPSERT_ORDER_LINES_SQL}) WHERE action <> 'deleted'
+"""

@@ -1,7 +1,8 @@
-"""Waves and slots have many right answers; these are the properties that all of them share."""
+"""Waves, walks and slots have many right answers; these are the properties that all share."""
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import combinations, pairwise
 from math import ceil
 from statistics import median
 
@@ -14,9 +15,9 @@ from stockweave.settings import DEFAULTS
 from tests.comparing import rows_of, sql_rows
 
 
-def checked_wave_loads(spark, folder, settings, capacity):
+def checked_wave_loads(spark, folder, settings, capacity, **options):
     """The pieces in each wave that is not a single oversized customer's."""
-    planned = rows_of(jobs.pick_waves(spark, folder, settings, capacity))
+    planned = rows_of(jobs.pick_waves(spark, folder, settings, capacity, **options))
     customer = "SELECT min(customer_id) FROM pick_queue q WHERE q.order_id = d.order_id"
     orders = f"SELECT order_id, ({customer}), sum(need) FROM ({DEMAND_SQL}) d GROUP BY 1 ORDER BY 1"
     assert [row[:3] for row in planned] == sql_rows(folder, orders)
@@ -31,8 +32,7 @@ def checked_wave_loads(spark, folder, settings, capacity):
 
 
 def test_waves_are_half_full_even_when_packed_in_the_shortest_stretches(dataset):
-    shortest = replace(DEFAULTS, task_rows=1)
-    loads = checked_wave_loads(dataset.spark, dataset.folder, shortest, capacity=30)
+    loads = checked_wave_loads(*dataset, capacity=30, waves_per_stretch=2)
     assert len(loads) <= 2 * sum(loads) / 30 + 1
 
 
@@ -41,6 +41,39 @@ def test_waves_are_nearly_as_few_as_possible(spark, sample):
     assert len(loads) <= ceil(sum(loads) / 500) + 1
 
 
+def test_tuning_memory_does_not_change_the_waves(spark, sample):
+    tuned = (replace(DEFAULTS, task_rows=task_rows) for task_rows in (100, 100_000))
+    one, other = (jobs.pick_waves(spark, sample("sf0.01"), settings, 50) for settings in tuned)
+    assert rows_of(one) == rows_of(other)
+
+
+def test_walks_beat_the_nearest_stop_rule_and_no_reversal_saves_much(dataset):
+    places = {name: (x, y) for name, x, y, _ in sql_rows(dataset.folder, "FROM storage_bins")}
+
+    def apart(one, other):
+        return sum(abs(a - b) for a, b in zip(*(places.get(name, (0, 0)) for name in (one, other))))
+
+    routed = jobs.pick_routes(*dataset)
+    demand = f"SELECT line_id, order_id, sku, need, bin FROM ({DEMAND_SQL}) ORDER BY 1"
+    assert [row[:5] for row in rows_of(routed)] == sql_rows(dataset.folder, demand)
+    waves = defaultdict(dict)
+    for wave_id, walk, stop_no, name in rows_of(routed, "wave_id", "walk_cm", "stop_no", "bin"):
+        assert (stop_no is not None) == (name in places)
+        waves[wave_id, walk] |= {name: stop_no} if stop_no else {}
+
+    for (_, walk), stops in waves.items():
+        assert list(stops.values()) == list(range(1, len(stops) + 1))
+        legs, greedy = list(pairwise([None, *stops, None])), [None]
+        while len(greedy) <= len(stops):
+            greedy.append(
+                min(stops.keys() - greedy, key=lambda name: (apart(greedy[-1], name), name))
+            )
+        assert walk == sum(apart(*leg) for leg in legs)
+        assert walk <= sum(apart(*leg) for leg in pairwise([*greedy, None]))
+        for (a, b), (c, d) in combinations(legs, 2):
+            assert apart(a, b) + apart(c, d) - apart(a, c) - apart(b, d) <= 0.001 * walk
+
+
 def test_reslotting_only_trades_slots(dataset):
     plan = jobs.reslot_skus(*dataset).collect()
     stocked = sql_rows(dataset.folder, SKU_STOCK_SQL)
@@ -56,15 +89,19 @@ def test_reslotting_shortens_walks_and_unites_partners(spark, sample, front_shar
     slotted = jobs.reslot_skus(spark, sample("sf0.1"), front_share=front_share)
     plan = {row.sku: row for row in slotted.collect()}
     strong = f"FROM ({SKU_AFFINITY_SQL}) WHERE together >= 0.3 * (orders_a + orders_b - together)"
-    fast = {sku for sku, row in plan.items() if row.to_slot <= len(plan) * front_share}
-    partners = [pair[:2] for pair in sql_rows(sample("sf0.1"), strong) if set(pair[:2]) <= fast]
+    partners = [
+        pair[:2] for pair in sql_rows(sample("sf0.1"), strong) if plan.keys() >= set(pair[:2])
+    ]
 
     def walk(slot):
         return sum(row.picks * row[slot] for row in plan.values())
 
-    def distance(slot):
-        return median(abs(plan[a][slot] - plan[b][slot]) for a, b in partners)
+    def distances(slot):
+        return [abs(plan[a][slot] - plan[b][slot]) for a, b in partners]
 
     assert walk("to_slot") < walk_left * walk("from_slot")
-    assert distance("to_slot") <= 5 < distance("from_slot")
-    assert sum(row.moves for row in plan.values()) < 2 * front_share * len(plan)
+    assert median(distances("to_slot")) <= 5 < median(distances("from_slot"))
+    assert sum(apart <= 10 for apart in distances("to_slot")) > 0.9 * len(partners)
+    members = Counter(row.family for row in plan.values())
+    loners = [row for row in plan.values() if members[row.family] == 1]
+    assert sum(row.moves for row in loners) < 2 * front_share * len(loners)

@@ -31,6 +31,7 @@ WITHOUT_SQL = {
     "approx_tags_scanned",
     "cluster_sku_profiles",
     "forecast_sku_demand",
+    "pick_routes",
     "pick_waves",
     "predict_production_lead_time",
     "predict_short_picks",
