@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each reads what the one before has written."""
+    """Apply all stages to the documents in ``sf_dir``; each reads what the last has written."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = distill(spark, partial(stage, spark, docs, sf_dir))
