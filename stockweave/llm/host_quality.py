@@ -71,7 +71,9 @@ def judge_documents(
     verdicts = host_verdicts(measured, max_failure_rate)
     judged = lookup(measured, verdicts, "host").fillna({"host_rejected": False})
     kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
-    return judged.select(*measured.columns, "host_failure_rate", "host_rejected", kept.alias("kept"))
+    return judged.select(
+        *measured.columns, "host_failure_rate", "host_rejected", kept.alias("kept")
+    )
 
 
 def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
@@ -79,7 +81,10 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
     hosts = materialize(
         measured.where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("documents"), F.count_if(F.size("failed_rules") > 0).alias("failures"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(F.size("failed_rules") > 0).alias("failures"),
+        )
     )
     rate = fit_prior(hosts).shrink(F.col("failures"), F.col("documents"))
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > max_failure_rate})
@@ -91,7 +96,8 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     Rates vary by chance, the more the smaller the host. Only the rest tells how much hosts differ.
     """
     rate = F.col("failures") / F.col("documents")
-    mean, variance, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents")))
+    mean, variance, chance = moments.first()
     if not variance or chance == 1:
         return BetaPrior(mean or 0.0, _STRONGEST_PRIOR)
     correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
@@ -127,9 +133,8 @@ def _window_hashes(own_words: Column) -> Column:
 
     def doubled(hashes: Column, width: int) -> Column:
         count = F.greatest(F.size(hashes) - width, F.lit(0))
-        return F.transform(
-            F.slice(hashes, width + 1, count), lambda later, at: F.xxhash64(F.get(hashes, at), later)
-        )
+        halves = F.slice(hashes, width + 1, count)
+        return F.transform(halves, lambda second, at: F.xxhash64(F.get(hashes, at), second))
 
     hashes = F.transform(own_words, lambda word: F.xxhash64(word))
     for width in (1, 2, 4):
@@ -146,9 +151,12 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.array_compact(F.transform(ordered, start_if_repeated)))
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda own, at: F.least(own - F.get(starts, at - 1), F.lit(_WINDOW)))
+        gains = F.transform(
+            starts, lambda own, at: F.least(own - F.get(starts, at - 1), F.lit(_WINDOW))
+        )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     numbered = F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    starts = let(F.sort_array(numbered), repeated_starts)
+    return F.when(has_repeats, let(starts, covered)).otherwise(0)

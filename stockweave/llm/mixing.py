@@ -68,7 +68,9 @@ def train_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Doma
     numbers = range(len(domains))
     totals = _totals(counts, [F.col(name)[n] for name in ("words", "texts") for n in numbers])
     n_words, n_texts = totals[: len(domains)], totals[len(domains) :]
-    shares = [(F.col("words")[n] + _SMOOTHING) / (n_words[n] + _SMOOTHING * _BUCKETS) for n in numbers]
+    shares = [
+        (F.col("words")[n] + _SMOOTHING) / (n_words[n] + _SMOOTHING * _BUCKETS) for n in numbers
+    ]
     return DomainClassifier(
         list(domains),
         [log(count + _SMOOTHING) for count in n_texts],
@@ -102,7 +104,8 @@ def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Da
     members = distill(docs.sparkSession, lambda: _memberships(docs, classifier))
     weights = [mixture.weights.get(name, 0.0) for name in classifier.domains]
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "version"), 11) / 2.0**53
+    draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "version")
+    chance = F.shiftrightunsigned(draw, 11) / 2.0**53
     return members.withColumn("rate", _fit_rates(members, weights, mixture)).select(
         "doc_id",
         "version",
@@ -130,7 +133,7 @@ def _memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     scored = tokens.join(F.broadcast(classifier.buckets), _bucket() == F.col("bucket"), "left")
     rows = F.count_if(F.coalesce("at", F.lit(0)) == 0)
     n_tokens = (F.count("word") / rows).cast("long")
-    # Words are not independent witnesses: the evidence is let grow only as the root of their number.
+    # Words are no independent witnesses, so the evidence grows only as the root of their number.
     damping = rows * F.sqrt(F.greatest(n_tokens, F.lit(1)))
     evidence = [
         prior + F.coalesce(F.sum(F.col("likelihoods")[n]), F.lit(0.0)) / damping
@@ -164,7 +167,8 @@ def _fit_rates(members: DataFrame, weights: Sequence[float], mixture: Mixture) -
     start = float(min(mixture.size, mixture.max_rate))
     rate, expected, history = F.lit(start), [start * have for have in supply], []
     for _ in range(_MOST_STEPS):
-        history.append([(got - want) / scale for got, want, scale in zip(expected, targets, scales)])
+        errors = [(got - want) / scale for got, want, scale in zip(expected, targets, scales)]
+        history.append(errors)
         rate = F.aggregate(F.lit(history), F.lit(start), descend)
         rated = members.withColumn("rate", rate)
         before, expected = expected, _totals(rated, [F.col("rate") * own for own in tokens])

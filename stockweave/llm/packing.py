@@ -19,7 +19,7 @@ from stockweave.sources.scratch import materialize
 def pack_pieces(pieces: DataFrame, capacity: int, *, group_rows: int = 200) -> DataFrame:
     """Add a ``sequence_id`` and the ``offset`` there to rows of ``doc_id``, ``piece``, ``length``.
 
-    Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of equal
+    Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of one
     length are told apart by ``doc_id`` and ``piece``, nulls first; repeated rows each get a place.
     No rows give no sequences. A length that is null or outside 1 to ``capacity`` is a
     ``ValueError``. Other columns, such as the ids, are carried along.
@@ -50,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_rows: int = 200) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and ``doc_ids`` and ``offsets`` in order."""
+    """One row per ``sequence_id``: its ``ids`` end to end, with ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

@@ -38,7 +38,9 @@ def plan_slots(histogram: np.ndarray) -> list[Slot]:
     left, slots, sequences = histogram.tolist(), [], 0
     # Whole repeats come first. Then counts are rounded up, while there are pieces for it.
     whole = [(n, int(repeats[n])) for n in np.flatnonzero(repeats >= 1)]
-    rounded_up = [(n, 1) for n in np.argsort(-(repeats % 1), kind="stable") if repeats[n] % 1 >= 0.5]
+    rounded_up = [
+        (n, 1) for n in np.argsort(-(repeats % 1), kind="stable") if repeats[n] % 1 >= 0.5
+    ]
     for number, wanted in whole + rounded_up:
         lengths = Counter(filter(None, patterns[number].tolist()))
         count, offset = min(wanted, *(left[n] // times for n, times in lengths.items())), 0
@@ -65,7 +67,9 @@ def list_patterns(histogram: np.ndarray) -> np.ndarray:
         shortest = shortest[usable[shortest] & usable[rest - shortest]]
         stride = max(1, len(shortest) // _TRIPLES_PER_LENGTH)
         shortest = np.union1d(shortest[:1], shortest[longest % stride :: stride])
-        patterns.append(np.column_stack([np.full_like(shortest, longest), rest - shortest, shortest]))
+        patterns.append(
+            np.column_stack([np.full_like(shortest, longest), rest - shortest, shortest])
+        )
     return np.concatenate(patterns)
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from stockweave.llm.corpus import let
 
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long, score: double>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+)
 _CONTEXT_CHARS = 48
 _BONUS, _PENALTY = 0.3, 0.2
 # Words that suggest a harmless number.
@@ -57,8 +59,8 @@ def passes_mod_97(iban: str) -> bool:
 def passes_mod_11(cpf: str) -> bool:
     """The two check digits of a Brazilian taxpayer number."""
     digits = _digits(cpf)
-    checks = [sum(d * (n + 1 - at) for at, d in enumerate(digits[:n])) * 10 % 11 % 10 for n in (9, 10)]
-    return len(set(digits)) > 1 and checks == digits[9:]
+    sums = [sum(digit * (n + 1 - at) for at, digit in enumerate(digits[:n])) for n in (9, 10)]
+    return len(set(digits)) > 1 and [10 * total % 11 % 10 for total in sums] == digits[9:]
 
 
 def _digits(text: str) -> list[int]:
@@ -237,8 +239,8 @@ def _recognize(text: str, recognizer: Recognizer, threshold: float) -> Iterator[
     for start, end in recognizer.propose(text):
         if not recognizer.confirm(text[start:end]):
             continue
-        around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        nearby = set(re.findall(r"\w+", around.lower()))
+        around = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
+        nearby = set(re.findall(r"\w+", " ".join(around).lower()))
         score = recognizer.score + _BONUS * bool(nearby.intersection(recognizer.context.split()))
         score = round(min(score, 1) - _PENALTY * bool(nearby & _HARMLESS), 2)
         if score >= threshold:

@@ -40,7 +40,9 @@ _PATH_WORDS = (
     "doc docs readme md example examples tutorial",
     "env config settings deploy yaml yml ini",
 )
-_WORD_GROUPS = [set(group.split()) for group in (_CREDENTIAL_WORDS, _HASH_WORDS, _PLACEHOLDER_WORDS)]
+_WORD_GROUPS = [
+    set(group.split()) for group in (_CREDENTIAL_WORDS, _HASH_WORDS, _PLACEHOLDER_WORDS)
+]
 
 _ASSIGNED = re.compile(
     r"""(?i:key|token|secret|passw(?:or)?d|pwd|auth|credential)["']? {0,3}[:=] {0,3}["']?"""
@@ -74,7 +76,7 @@ class SecretModel(NamedTuple):
 
 
 def propose_candidates(docs: DataFrame, path: Column) -> DataFrame:
-    """One finding per value assigned to a credential's name, and per long run that is no plain word.
+    """One finding per value assigned to a credential's name, and per long run that is no word.
 
     A finding has ``doc_id``, ``path``, ``start`` and ``end`` (code points, end exclusive), the
     ``candidate`` and some text ``before`` and ``after`` it. Each row is searched whole and on its
@@ -83,10 +85,12 @@ def propose_candidates(docs: DataFrame, path: Column) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            findings = []
-            for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], _HINT)).to_pylist():
+            findings, hinted = [], pc.match_substring_regex(batch["text"], _HINT)
+            for row in pc.indices_nonzero(hinted).to_pylist():
                 doc_id, where, text = (column[row].as_py() for column in batch.columns)
-                findings += [(doc_id, where, *span, *_excerpts(text, *span)) for span in _spans(text)]
+                findings += [
+                    (doc_id, where, *span, *_excerpts(text, *span)) for span in _spans(text)
+                ]
             if findings:
                 yield pa.record_batch(list(zip(*findings)), schema=_FINDING)
 
@@ -126,7 +130,9 @@ def judge_findings(findings: DataFrame, model: SecretModel, threshold: float = 0
     """Add the forest's ``score`` from 0 to 1, and ``is_secret`` from ``threshold`` on."""
     if model.forest is None:
         return findings.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)})
-    inputs = findings.select(F.struct("*").alias("row"), _features(model.dictionary).alias("features"))
+    inputs = findings.select(
+        F.struct("*").alias("row"), _features(model.dictionary).alias("features")
+    )
     score = F.col("prediction")
     row = F.col("row").withField("score", score).withField("is_secret", score >= threshold)
     return model.forest.transform(inputs).select(row.alias("row")).select("row.*")
@@ -143,7 +149,8 @@ def _spans(text: str) -> list[tuple[int, int]]:
 
 
 def _excerpts(text: str, start: int, end: int) -> tuple[str, str, str]:
-    return text[start:end], text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
+    before, after = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
+    return text[start:end], before, after
 
 
 def _features(dictionary: Sequence[str]) -> Column:

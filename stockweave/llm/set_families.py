@@ -72,7 +72,9 @@ def anchors(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(rare, arrays.bounds_of(halves)[:-1])
 
 
-def link_sets(sets: DataFrame, threshold: Threshold, family_size: int, slice_size: int) -> DataFrame:
+def link_sets(
+    sets: DataFrame, threshold: Threshold, family_size: int, slice_size: int
+) -> DataFrame:
     """Find all links among stored ``sets``, as rows of ``set_id``, ``links`` and ``tied_to``.
 
     A set's ``links`` add up to the copies of all sets similar to it. The ties are far fewer than

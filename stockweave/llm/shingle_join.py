@@ -128,7 +128,9 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
     return checked.withColumn("digest", F.when(linkable, F.col("digest"))).drop("count")
 
 
-def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+def _shared_shingles(
+    texts: DataFrame, sets: DataFrame, width: int, threshold: Threshold
+) -> DataFrame:
     """The sets that share enough shingles with the rest of the corpus to have a link."""
 
     def read_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -153,7 +155,9 @@ def _home(doc_ids: np.ndarray, census: Census) -> np.ndarray:
     return census.bucket((doc_ids % _PRIME).astype(np.uint64))
 
 
-def _send(batches: Iterator[pa.RecordBatch], width: int, census: Census) -> Iterator[pa.RecordBatch]:
+def _send(
+    batches: Iterator[pa.RecordBatch], width: int, census: Census
+) -> Iterator[pa.RecordBatch]:
     """Bring equal shingles together. Heavy ones are known to be shared, and stay spread out."""
     for batch in small_batches(batches):
         shingles, bounds = _shingle_sets(batch["text"], width)

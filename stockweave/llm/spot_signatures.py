@@ -1,7 +1,7 @@
 """Fingerprints that follow a text's prose and pass over its menus and lists.
 
 After Theobald et al., "SpotSigs" (2008). Each common word anchors a chain of the content words
-that follow it, and the set of those chains is the fingerprint. Sets are partitioned by their length,
+that follow it, and the set of those chains is the fingerprint. Sets are partitioned by length,
 since only those in the same or neighbouring partitions can be alike. Everything here is built from
 Spark's own functions.
 """
@@ -84,9 +84,9 @@ def length_partition(size: Column, similarity: float) -> Column:
 
 
 def likeness(one: Column, other: Column, floor: float = 0.0) -> Column:
-    """The Jaccard similarity of two sets of signatures; 0 if their lengths put it below ``floor``."""
+    """The Jaccard similarity of two fingerprints; 0 if their lengths put it below ``floor``."""
     sizes = F.size(one), F.size(other)
-    exact = let(F.size(F.array_intersect(one, other)), lambda common: common / (sum(sizes) - common))
+    exact = let(F.size(F.array_intersect(one, other)), lambda both: both / (sum(sizes) - both))
     if not floor:
         return exact
     apart = F.abs(length_partition(sizes[0], floor) - length_partition(sizes[1], floor))
@@ -141,7 +141,9 @@ def _earliest_matches(sets: DataFrame, similarity: float) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select("set", "other.set", "other.doc_id").toDF("set", "other", "match")
         own = sets.select("set", "signatures")
-        both = skew_join(skew_join(pairs.distinct(), own, "set"), own.toDF("other", "others"), "other")
+        both = skew_join(
+            skew_join(pairs.distinct(), own, "set"), own.toDF("other", "others"), "other"
+        )
         alike = likeness(F.col("signatures"), F.col("others"), similarity) >= similarity
         return both.where(alike).select("set", "match")
 
@@ -151,7 +153,9 @@ def _earliest_matches(sets: DataFrame, similarity: float) -> DataFrame:
     settled = materialize(verified(offers))
 
     unsettled = keep_matching(probes, drop_matching(offers, settled, "set"), "set")
-    at_most = F.least(F.col("size") - F.col("position"), F.col("other.size") - F.col("other.position"))
+    at_most = F.least(
+        F.col("size") - F.col("position"), F.col("other.size") - F.col("other.position")
+    )
     possible = threshold.met(at_most, F.col("size"), F.col("other.size"))
     others = verified(skew_join(unsettled, index, place).where(earlier & possible))
     return settled.union(others).groupBy("set").agg(F.min("match").alias("match"))
@@ -167,7 +171,9 @@ def _rare_signatures(sets: DataFrame, similarity: float) -> DataFrame:
     return (
         listed.agg(by_rarity.alias("shared"))
         .select("*", F.posexplode("shared").alias("rank", "signature"))
-        .withColumns({"position": position, "partition": length_partition(F.col("size"), similarity)})
+        .withColumns(
+            {"position": position, "partition": length_partition(F.col("size"), similarity)}
+        )
         .where((F.col("size") - F.col("position")) / F.col("size") >= similarity)
         .drop("shared", "rank")
     )

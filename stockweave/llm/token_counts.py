@@ -103,7 +103,9 @@ def _count_texts(texts: pa.Array, matcher: _Matcher) -> np.ndarray:
     coded = split.values.dictionary_encode()
     order = pc.sort_indices(coded.dictionary)
     counts = np.zeros(len(order), np.int64)
-    counts[order.to_numpy()] = [*_terminal_counts(coded.dictionary.take(order).to_pylist(), matcher)]
+    counts[order.to_numpy()] = [
+        *_terminal_counts(coded.dictionary.take(order).to_pylist(), matcher)
+    ]
     return sums(counts[coded.indices.to_numpy()], split.offsets.to_numpy())
 
 

@@ -28,7 +28,7 @@ from stockweave.sources.scratch import materialize, scratch_scope
 
 # Word offsets of a word, a pair, and pairs that skip one and two words.
 _GRAMS = [(0,), (0, 1), (0, 2), (0, 3)]
-# The first features say that a text has at least 0, 1, 4, 16, ... words. Feature 0 is the intercept.
+# The first features say that a text has at least 0 (the intercept), 1, 4, 16, ... words.
 _LENGTHS = np.append(0, 4 ** np.arange(10))
 _PASSAGE_WORDS = 1_000
 _LEAST_ODDS_RATIO = 4
@@ -225,7 +225,9 @@ def _admit(
             np.add.at(counts, candidates.value.find(*_words(batch["text"]))[1], 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-    in_clean = examples.where(~F.col("toxic")).mapInArrow(count_features, "feature long, texts long")
+    in_clean = examples.where(~F.col("toxic")).mapInArrow(
+        count_features, "feature long, texts long"
+    )
     features, counts = in_clean.groupBy("feature").sum("texts").toArrow().columns
     clean = np.bincount(features.to_numpy(), counts.to_numpy(), len(candidates.value))
     clean, toxic = clean[len(_LENGTHS) :], in_toxic["texts"].to_numpy()[order]

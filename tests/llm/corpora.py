@@ -42,7 +42,9 @@ def split(text: str | None) -> list[str]:
 
 
 def folded_words(text: str | None) -> list[str]:
-    return split((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return split(
+        (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 def prose(rng: random.Random, length: int, vocabulary: int = 2_000) -> list[str]:

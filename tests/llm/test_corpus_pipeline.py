@@ -16,7 +16,12 @@ def ids_of(docs):
 def steps(spark, sample):
     """The input and every stage's output, for the sample with odd rows and planted copies."""
     words = [f"planted{n}" for n in range(60)]
-    planted = [" ".join(words), " ".join(words), "\n".join(words), f"own line\n{' '.join(words[2:])}"]
+    planted = [
+        " ".join(words),
+        " ".join(words),
+        "\n".join(words),
+        f"own line\n{' '.join(words[2:])}",
+    ]
     odd = [*enumerate(planted, 5_000), *enumerate(ODD_TEXTS, 6_000), (None, "x"), (6_003, "one")]
     given = read_documents(spark, sample("sf0.01"))
     docs = given.unionByName(documents(spark, odd), allowMissingColumns=True)

@@ -47,13 +47,16 @@ def test_a_large_bad_host_is_rejected_and_a_small_one_spared(cluster):
     kept = Counter(host for host, in rows_of(judged.where("kept"), "host"))
     assert judged.count() == len(rows)
     assert set(rows_of(judged.where("host_rejected"), "host")) == {("spam.example",)}
-    assert [kept[host] for host in ("spam.example", "new.example", "fine0.example", None)] == [0, 1, 36, 1]
+    assert [kept[f"{host}.example"] for host in ("spam", "new", "fine0")] == [0, 1, 36]
+    assert kept[None] == 1
 
 
 def test_the_prior_is_recovered_from_simulated_hosts(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 80, 5_000)
-    hosts = pd.DataFrame({"documents": sizes, "failures": rng.binomial(sizes, rng.beta(2, 8, 5_000))})
+    hosts = pd.DataFrame(
+        {"documents": sizes, "failures": rng.binomial(sizes, rng.beta(2, 8, 5_000))}
+    )
     assert fit_prior(spark.createDataFrame(hosts)) == pytest.approx((0.2, 10), rel=0.12)
 
 
@@ -62,7 +65,8 @@ def test_no_documents(spark):
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, sample):
-    judged = host_quality(spark, sample("sf0.01")).join(read_labels(spark, sample("sf0.01")), "doc_id")
+    folder = sample("sf0.01")
+    judged = host_quality(spark, folder).join(read_labels(spark, folder), "doc_id")
     outcomes = Counter(rows_of(judged, "base_failed", "quality", "kept"))
     assert not outcomes[True, 0, True] + outcomes[True, 1, True]
     assert outcomes[False, 1, False] <= 0.01 * outcomes[False, 1, True]

@@ -32,7 +32,9 @@ def corpus(spark):
 
 
 def tokens_per_domain(plan, times):
-    return sum(n * count * np.array(p) for n, count, p in rows_of(plan, "n_tokens", times, "posteriors"))
+    return sum(
+        n * count * np.array(p) for n, count, p in rows_of(plan, "n_tokens", times, "posteriors")
+    )
 
 
 def test_expected_tokens_meet_the_targets_with_soft_members(corpus, classifier):
@@ -55,7 +57,9 @@ def test_odd_rows_and_clashing_columns(spark, classifier):
     rows = [(None, "a1 " * 50_000), (1, "b1 " * 25_000), (1, "b1 " * 25_000), (2, None), (3, "")]
     docs = with_extras(documents(spark, rows), "copies", "version", "word", "_details_0")
     doubled = Mixture({"a": 1, "b": 1}, size=2)
-    plan = rows_of(plan_mixture(docs, classifier, doubled), "doc_id", "n_tokens", "domain", "copies")
+    plan = rows_of(
+        plan_mixture(docs, classifier, doubled), "doc_id", "n_tokens", "domain", "copies"
+    )
     assert plan == [(None, 50_000, "a", 2), (1, 25_000, "b", 2), (2, 0, "a", 2), (3, 0, "a", 2)]
     assert Counter(rows_of(mix_documents(docs, classifier, doubled))) == Counter(rows_of(docs) * 2)
     assert rows_of(mix_documents(docs.limit(0), classifier, doubled)) == []

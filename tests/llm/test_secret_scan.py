@@ -23,7 +23,13 @@ def corpus(spark, seed):
     def text(kind):
         key = "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randrange(20, 40)))
         name = "".join(word.title() for word in rng.choices(WORDS, k=5))
-        middle = [f'token = "{key}"', f"password: {key}", f"token: {name}", f"commit {key}", f"token: {key}"]
+        middle = [
+            f'token = "{key}"',
+            f"password: {key}",
+            f"token: {name}",
+            f"commit {key}",
+            f"token: {key}",
+        ]
         return " ".join([*rng.choices(WORDS, k=5), middle[kind], *rng.choices(WORDS, k=5)])
 
     return documents(spark, [(n, text(n % KINDS)) for n in range(500)])

@@ -51,7 +51,8 @@ def test_a_third_of_the_rows_may_be_copies_of_one_text(spark):
     common = " ".join(prose(rng, 60))
     texts = [[common, f"{common} v{n}", " ".join(prose(rng, 60))][n % 3] for n in range(3_000)]
     result = rows_of(similarity_classes(documents(spark, enumerate(texts))))
-    assert [row[2:] for row in result] == [(n, 0) if n % 3 == 2 else (0, 1_999) for n in range(3_000)]
+    expected = [(n, 0) if n % 3 == 2 else (0, 1_999) for n in range(3_000)]
+    assert [row[2:] for row in result] == expected
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -26,7 +26,9 @@ def signatures(text, spots):
         return reach[spots.distance - 1 :: spots.distance]
 
     opening = ("", *chain(0)) if chain(0) else text or ""
-    return {opening} | (chains(lambda w: w in spots.anchors) or chains(lambda w: w not in spots.anchors))
+    return {opening} | (
+        chains(lambda w: w in spots.anchors) or chains(lambda w: w not in spots.anchors)
+    )
 
 
 @pytest.mark.parametrize(
@@ -35,14 +37,21 @@ def signatures(text, spots):
 def test_originals_match_brute_force(cluster, similarity, spots):
     rng = random.Random(0)
     originals = [prose(rng, length) for length in (2, 10, 30, 60, 60, 150)]
-    texts = [" ".join(edited(rng, words, rng.randrange(9))) for words in rng.choices(originals, k=200)]
+    texts = [
+        " ".join(edited(rng, words, rng.randrange(9))) for words in rng.choices(originals, k=200)
+    ]
     texts += [None, "", "?!", "w1 W2", "Élan, vital", "élan VITAL", LONG_TEXT, LONG_TEXT + " more"]
     sets = [signatures(text, spots) for text in texts]
     expected = [
-        (n, len(own), next(m for m, s in enumerate(sets) if len(own & s) / len(own | s) >= similarity))
+        (
+            n,
+            len(own),
+            next(m for m, s in enumerate(sets) if len(own & s) / len(own | s) >= similarity),
+        )
         for n, own in enumerate(sets)
     ]
-    assert rows_of(find_originals(documents(cluster, enumerate(texts)), similarity, spots)) == expected
+    docs = documents(cluster, enumerate(texts))
+    assert rows_of(find_originals(docs, similarity, spots)) == expected
 
 
 def test_menus_do_not_change_a_fingerprint_and_far_lengths_are_pruned(spark):

@@ -20,7 +20,9 @@ def segmentations(text):
         return {(0, 0)}
     heads = [(len(piece), -score, 1) for piece, score in SCORES.items() if text.startswith(piece)]
     heads += [(1, 19, len(text[0].encode()))] * (text[0] not in SCORES)
-    return {(c + cost, n + count) for size, c, n in heads for cost, count in segmentations(text[size:])}
+    return {
+        (c + cost, n + count) for size, c, n in heads for cost, count in segmentations(text[size:])
+    }
 
 
 def test_counts_match_an_enumeration_of_all_segmentations(spark):
