@@ -85,8 +85,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pattern_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_documents(spark, folder), tokenizers)
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    pieces = checked_pieces(read_documents(spark, folder), tokenizers)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def spot_originals(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,11 +116,11 @@ def language_classifier(
     return train_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))
 
 
-def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; a checksum, ``ids_crc32``, stands for the ids of each piece."""
+def checked_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The token pieces of ``docs``, each with a checksum of its ids in ``ids_crc32``."""
     vocabulary = tokenizer_path("word_bpe_49k.json", tokenizers)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _held_out() -> Column:

@@ -100,7 +100,11 @@ def propose_candidates(docs: DataFrame, path: Column) -> DataFrame:
 
 
 def train_secret_filter(
-    findings: DataFrame, *, max_examples: int = 20_000, trees: int = 40, dictionary_size: int = 5_000
+    findings: DataFrame,
+    *,
+    max_examples: int = 20_000,
+    trees: int = 40,
+    dictionary_size: int = 5_000,
 ) -> SecretModel:
     """Learn from findings with a boolean ``is_secret``; those where it is null are ignored.
 
