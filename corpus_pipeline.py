@@ -8,7 +8,7 @@ and no documents give no rows.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,13 @@ from stockweave.llm import queries
 from stockweave.llm.corpus import has_word, read_documents, unused_name
 from stockweave.llm.line_dedup import dedup_lines
 from stockweave.llm.mixing import Mixture, mix_documents
+from stockweave.llm.packing import pack_pieces
 from stockweave.llm.shingle_join import drop_near_duplicates
 from stockweave.llm.toxicity import drop_toxic
 from stockweave.sources.scratch import distill
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 # Copies have just been removed, so the mix only thins the corpus and repeats no document.
 MIXTURE = Mixture(queries.LANGUAGE_WEIGHTS, size=0.65, max_rate=1.0)
 
@@ -54,8 +57,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece its place in a sequence of at most 4096 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize, and give each piece of ids its place in a sequence of at most 4096 tokens."""
+    return pack_pieces(queries.checked_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -67,9 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each reads what the last has written."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = distill(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``.
+
+    Each reads the table that the one before has written, which is removed once it has served.
+    """
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (_, last) = stages
+    return distill(spark, lambda: last(spark, run(spark, sf_dir, earlier), sf_dir))
