@@ -9,9 +9,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.operators.joins import keep_matching
+
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANK = r"\x20\x09-\x0D"
 
+_FILTER_WORDS = 1 << 19
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -73,6 +77,19 @@ def attach(docs: DataFrame, details: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(details.select(F.struct("*").alias(name)), same, "left"), name
 
 
+def keep_few(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, where that is a small share of many wide rows.
+
+    A Bloom filter of at most 2**19 words is broadcast first, so that few other rows are shuffled.
+    With more keys than it can tell apart, the exact join behind it just has more to do.
+    """
+    word = F.pmod(F.xxhash64(*on), _FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, {', '.join(on)}))" for n in range(3)))
+    masks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
+    may_be = (word == F.col("_word")) & (F.col("_mask").bitwiseAND(bits) == bits)
+    return keep_matching(rows.join(F.broadcast(masks), may_be, "left_semi"), wanted, on)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}

@@ -12,7 +12,6 @@ thus costs linear work. Only lines whose candidate fails are then compared with
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm import arrays
-from stockweave.llm.corpus import attach, has_word, let, versioned_texts, words
-from stockweave.llm.jaccard import Threshold, frequency_classes, rarest_first
+from stockweave.llm.corpus import attach, has_word, keep_few, let, versioned_texts
+from stockweave.llm.jaccard import Threshold, rarest_first
 from stockweave.llm.postings import Layout, Lists, by_bucket, plan_lists, read_blobs, tally
 from stockweave.llm.word_hashes import hash_words, small_batches
-from stockweave.operators.joins import drop_matching, keep_matching, skew_join
+from stockweave.operators.joins import drop_matching, skew_join
 from stockweave.sources.scratch import distill, materialize, materialize_counted
 
 _LINE = ["doc_id", "version", "line"]
@@ -110,9 +109,11 @@ def _novel_lines(texts: DataFrame, threshold: Threshold, slice_size: int, bits:
     offers = materialize(offers.groupBy(_LINE).agg(*(best[n].alias(n) for n in _EARLIER)))
     matched = materialize(_verified(offers.dropna(), texts, threshold))
 
-    open_lines, open_count = materialize_counted(drop_matching(offers, matched, _LINE).select(_LINE))
+    open_lines, open_count = materialize_counted(
+        drop_matching(offers, matched, _LINE).select(_LINE)
+    )
     if open_count:
-        probes = materialize(lines.join(open_lines, _LINE, "left_semi"))
+        probes = materialize(keep_few(lines, open_lines, _LINE))
         sought = _broadcast(texts, tally(probes.select("prefix"), read_blobs, bits) > 0)
         postings = probes.mapInArrow(partial(post, role=_PROBING), _POSTING.schema).union(
             lines.mapInArrow(partial(post, role=_INDEXED, sought=sought), _POSTING.schema)
@@ -138,7 +139,7 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _first_of_each_set(texts: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
     """The first line with each set of words, with the set's ``size``, ``prefix`` and ``bitmap``."""
-    rarity = _broadcast(texts, frequency_classes(tally(texts.select("text"), _read_words, bits)))
+    rarity = _broadcast(texts, tally(texts.select("text"), _read_words, bits))
     sketches = texts.mapInArrow(
         partial(_sketch_lines, rarity=rarity, threshold=threshold),
         f"digest binary, {_LINE_SCHEMA}, size long, prefix binary, bitmap binary",
@@ -159,7 +160,9 @@ def _sketch_lines(
         )
         sizes = np.diff(bounds)
         # A set that even one more word makes dissimilar can match only its equals.
-        lengths = np.where(threshold.met(sizes, sizes, sizes + 1), threshold.prefix_length(sizes), 0)
+        lengths = np.where(
+            threshold.met(sizes, sizes, sizes + 1), threshold.prefix_length(sizes), 0
+        )
         prefixes = tokens[arrays.ranges(bounds[:-1], lengths)]
 
         widths = 64 << _tier(threshold.largest_partner(sizes), threshold)
@@ -238,7 +241,7 @@ def _fold(bitmaps: np.ndarray, bounds: np.ndarray, rows: np.ndarray, width: int)
 
 def _search(postings: DataFrame, threshold: Threshold, stop_early: bool) -> DataFrame:
     """Pairs of a probing line and an earlier one that pass all filters, with the ``distance`` of
-    their bitmaps. When stopping early, a line also gets a row of nulls for a list it saw in part."""
+    their bitmaps. When stopping early, a line gets a row of nulls for a list it saw in part."""
 
     def search_bucket(bucket: pa.Table) -> pa.Table:
         slices, sizes, positions, roles, *ids, bitmaps = _POSTING.unpack(bucket)
@@ -301,12 +304,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataF
     """The later line of each pair whose words really are similar enough."""
     lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
     involved = pairs.select(_LINE).union(pairs.select(_EARLIER))
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    sets = materialize(
-        keep_matching(lines.toDF(*_LINE, "text"), involved, _LINE).select(
-            *_LINE, F.array_distinct(words(folded)).alias("words")
-        )
-    )
-    both = skew_join(skew_join(pairs, sets, _LINE), sets.toDF(*_EARLIER, "others"), _EARLIER)
-    counts = [F.array_intersect("words", "others"), "words", "others"]
-    return both.where(threshold.met(*(F.size(c).cast("long") for c in counts))).select(_LINE)
+    fetched = materialize(keep_few(lines.toDF(*_LINE, "text"), involved, _LINE))
+    both = skew_join(skew_join(pairs, fetched, _LINE), fetched.toDF(*_EARLIER, "other"), _EARLIER)
+
+    @F.arrow_udf("boolean")
+    def similar(own: pa.Array, other: pa.Array) -> pa.Array:
+        sets = ((set(line.as_py().lower().split()) for line in side) for side in (own, other))
+        return pa.array([threshold.met(len(a & b), len(a), len(b)) for a, b in zip(*sets)], "bool")
+
+    # As bytes, only A to Z have a lower case and only ASCII blanks split.
+    return both.where(similar(*(F.col(n).cast("binary") for n in ("text", "other")))).select(_LINE)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockweave.llm.arrays import from_blobs, mix, owners, ranges, run_bounds, to_blobs
+from stockweave.llm.jaccard import frequency_classes
 from stockweave.operators.joins import shuffle_partitions
 from stockweave.sources.scratch import materialize_counted
 
@@ -136,28 +137,34 @@ def read_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def tally(rows: DataFrame, read_keys: KeyReader, bits: int) -> np.ndarray:
-    """Count all keys in ``2**bits`` counters, each shared by the keys with the same low bits."""
-    size, layout = 1 << bits, Layout(counter=np.uint32, count=np.int64)
+    """Count all keys in ``2**bits`` counters, each shared by the keys with the same low bits.
 
-    def packed(counters: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return layout.pack(counters // _COUNTERS_PER_BUCKET, counter=counters, count=counts)
+    Returns one byte per counter: its frequency class, or 0 if no key fell into it.
+    """
+    size, layout = 1 << bits, Layout(counter=np.uint32, count=np.uint32)
+    per_bucket = min(size, _COUNTERS_PER_BUCKET)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(size, np.uint32)
         for keys in read_keys(batches):
-            np.add.at(counts, keys.view(np.int64) & (size - 1), 1)
-        yield packed(used := np.flatnonzero(counts), counts[used])
-
-    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            np.add.at(counts, *layout.unpack(batch))
-        return counts
+            np.add.at(counts, keys.view(np.int64) & (size - 1), np.uint32(1))
+        used = np.flatnonzero(counts > 0)
+        yield layout.pack(used // per_bucket, counter=used, count=counts[used])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = added(batches)
-        yield packed(used := np.flatnonzero(counts), counts[used])
-
-    partial = rows.mapInArrow(count, layout.schema)
-    merged = partial.repartition("bucket").mapInArrow(merge, layout.schema)
-    return added(merged.toArrow().to_batches())
+        totals, seen = np.zeros(size, np.int64), np.zeros(0, np.int32)
+        for batch in batches:
+            counters, counts = layout.unpack(batch)
+            np.add.at(totals, counters, counts.astype(np.int64))
+            seen = np.union1d(seen, batch["bucket"])
+        classes = frequency_classes(1 + totals.reshape(-1, per_bucket)[seen])
+        yield pa.record_batch(
+            {"bucket": seen, "classes": to_blobs(classes, np.arange(len(seen) + 1))}
+        )
+
+    partial = rows.mapInArrow(count, layout.schema).repartition("bucket")
+    merged = partial.mapInArrow(merge, "bucket int, classes binary").toArrow()
+    table = np.zeros((size // per_bucket, per_bucket), np.uint8)
+    classes, _ = from_blobs(merged["classes"], np.uint8)
+    table[merged["bucket"].to_numpy()] = classes.reshape(-1, per_bucket)
+    return table.ravel()
