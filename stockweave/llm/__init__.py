@@ -2,4 +2,5 @@
 
 They take a DataFrame with an integer ``doc_id`` and a string ``text``. A null text counts as empty.
 An operator that adds a column replaces an input column of that name and leaves all others alone.
+Most read their input more than once, so it should be a stored table.
 """

@@ -55,6 +55,11 @@ def rarest_first(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes.astype(np.uint64) << np.uint64(_HASH_BITS) | plain_hashes(hashes)
 
 
+def classes_of(tokens: np.ndarray) -> np.ndarray:
+    """The frequency class of each token."""
+    return tokens >> np.uint64(_HASH_BITS)
+
+
 def plain_hashes(tokens: np.ndarray) -> np.ndarray:
     """Tokens without their frequency class."""
     return tokens & np.uint64((1 << _HASH_BITS) - 1)

@@ -8,14 +8,16 @@ After Wang et al., "Leveraging set relations in exact set similarity join" (2017
   tokens that it adds or lacks. Only leaders are intersected. A member's overlaps are the leader's,
   corrected by its differences.
 
-Candidates are pairs of families, so a crowd of near copies yields a few pairs of bounded size, and
-never a row per pair of sets. Which sets share a family affects only the amount of work.
+Candidates are pairs of families, never of sets. Where very many sets lie so close to one center
+that any two of them must be similar, they form a crowd, whose links among themselves are known
+without a comparison. Which sets share a family or a crowd affects only the amount of work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm import arrays
-from stockweave.llm.jaccard import Threshold, plain_hashes
+from stockweave.llm.corpus import keep_few
+from stockweave.llm.jaccard import Threshold, classes_of, plain_hashes
 from stockweave.llm.postings import Layout, Lists, by_bucket, plan_lists
-from stockweave.operators.joins import skew_join
-from stockweave.sources.scratch import materialize
+from stockweave.operators.joins import lookup, skew_join
+from stockweave.sources.scratch import materialize, materialize_counted
 
 # A set has ``size`` tokens and stands for ``copies`` documents. ``tokens`` are those that other
 # sets have too, rarest first; the unshared rest counts as coming before them.
-SETS_SCHEMA = "set_id long, size long, copies long, tokens binary, anchor long"
+SETS_SCHEMA = "set_id long, size long, copies long, tokens binary, anchor long, commonness double"
 
 _POSTING = Layout(slice=np.uint32, size=np.int64, position=np.int64, family=np.int64, indexed=bool)
 _TOKENS_PER_FAMILY = 1 << 20
@@ -42,6 +45,7 @@ class _Set(NamedTuple):
     set_id: int
     size: int
     copies: int
+    crowd: int | None
     tokens: np.ndarray
 
 
@@ -65,11 +69,21 @@ class _Family(NamedTuple):
         return cls(*np.split(values, np.cumsum(lengths)[:-1]))
 
 
-def anchors(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The smallest hash in the rarer half of each non-empty set; near copies mostly agree in it."""
+def describe_sets(sets: pa.Table, tokens: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """Complete rows of ``set_id``, ``size`` and ``copies`` to ``SETS_SCHEMA``.
+
+    Near copies mostly agree in their ``anchor``, the smallest hash in the rarer half of a set. The
+    one with the fewest edits has the highest ``commonness``, its tokens' mean frequency class.
+    """
     halves = (np.diff(bounds) + 1) // 2
     rare = plain_hashes(tokens[arrays.ranges(bounds[:-1], halves)]).view(np.int64)
-    return np.minimum.reduceat(rare, arrays.bounds_of(halves)[:-1])
+    anchors = np.minimum.reduceat(rare, arrays.bounds_of(halves)[:-1])
+    commonness = arrays.sums(classes_of(tokens), bounds) / sets["size"].to_numpy()
+    return (
+        sets.append_column("tokens", arrays.to_blobs(tokens, bounds))
+        .append_column("anchor", pa.array(anchors))
+        .append_column("commonness", pa.array(commonness))
+    )
 
 
 def link_sets(
@@ -80,12 +94,13 @@ def link_sets(
     A set's ``links`` add up to the copies of all sets similar to it. The ties are far fewer than
     the links, and have the same connected components.
     """
+    sets, order = _with_crowds(sets, threshold, family_size), ["anchor", "crowd", "size", "set_id"]
     families = materialize(
-        sets.repartitionByRange("anchor", "size", "set_id")
-        .sortWithinPartitions("anchor", "size", "set_id")
+        sets.repartitionByRange(*order)
+        .sortWithinPartitions(order)
         .mapInArrow(
             partial(_form_families, threshold=threshold, family_size=family_size),
-            "family long, members long, body binary, prefix binary, sizes binary, positions binary",
+            "family long, open boolean, body binary, prefix binary, sizes binary, positions binary",
         )
     )
     lists = plan_lists(families, "prefix", slice_size)
@@ -97,27 +112,65 @@ def link_sets(
     bodies = families.select("family", "body")
     across = skew_join(pairs.distinct(), bodies, "family")
     across = skew_join(across, bodies.toDF("other", "other_body"), "other")
-    within = families.where(F.col("members") > 1).select("body", F.lit(None).cast("binary"))
-    return materialize(
-        across.select("body", "other_body")
-        .union(within)
-        .mapInArrow(partial(_answer, threshold=threshold), "set_id long, links long, tied_to long")
+    within = families.where("open").select("body", F.lit(None).cast("binary"))
+    compared = across.select("body", "other_body").union(within)
+    answers = compared.mapInArrow(
+        partial(_answer, threshold=threshold), "set_id long, links long, tied_to long"
+    )
+
+    crowded = sets.select("set_id", "copies", "crowd").dropna()
+    crowded = skew_join(
+        crowded, crowded.groupBy("crowd").agg(F.sum("copies").alias("total")), "crowd"
     )
+    return materialize(answers.union(crowded.selectExpr("set_id", "total - copies", "crowd")))
+
+
+def _with_crowds(sets: DataFrame, threshold: Threshold, family_size: int) -> DataFrame:
+    """Give the sets close to the center of a frequent anchor that center's id as their ``crowd``.
+
+    Two sets overlap by at least the center less what each lacks of it. A set is close if that
+    suffices even with a partner that lacks as much again, so any two close sets are similar.
+    """
+    can_lead = threshold.met(F.length("tokens") / 8, F.col("size"), F.col("size"))
+    typical = F.max(F.when(can_lead, F.struct("commonness", "set_id")))["set_id"].alias("set_id")
+    frequent, count = materialize_counted(
+        sets.groupBy("anchor").agg(
+            typical, F.count("*").alias("sets")
+        ).where(f"sets > {family_size}")
+    )
+    if not count:
+        return sets.withColumn("crowd", F.lit(None).cast("long"))
+
+    @F.arrow_udf("long")
+    def assured_overlap(own: pa.Array, centers: pa.Array) -> pa.Array:
+        overlaps = np.zeros(len(own), np.int64)
+        for row in np.flatnonzero(centers.is_valid()):
+            tokens, center = (np.frombuffer(side[row].as_py(), np.int64) for side in (own, centers))
+            overlaps[row] = 2 * len(
+                np.intersect1d(tokens, center, assume_unique=True)
+            ) - len(center)
+        return pa.array(overlaps)
+
+    centers = keep_few(sets, frequent, ["set_id"]).select("anchor", "set_id", "tokens")
+    facing = lookup(sets, materialize(centers.toDF("anchor", "crowd", "center")), "anchor")
+    is_close = threshold.met(assured_overlap("tokens", "center"), F.col("size"), F.col("size"))
+    return materialize(facing.withColumn("crowd", F.when(is_close, F.col("crowd"))).drop("center"))
 
 
 def _form_families(
     batches: Iterator[pa.RecordBatch], threshold: Threshold, family_size: int
 ) -> Iterator[pa.RecordBatch]:
+    """The families of a crowd all go by its id, so that they are never compared with each other."""
     for batch in batches:
         tokens, bounds = arrays.from_blobs(batch["tokens"], np.uint64)
-        columns = (batch[name].to_pylist() for name in ("set_id", "size", "copies"))
+        columns = (batch[name].to_pylist() for name in ("set_id", "size", "copies", "crowd"))
         sets = list(map(_Set, *columns, np.split(tokens, bounds[1:-1])))
         weights = np.maximum(np.diff(bounds), -(-_TOKENS_PER_FAMILY // family_size))
-        runs = arrays.run_bounds(batch["anchor"].to_numpy())
+        runs = arrays.run_bounds(batch["anchor"].to_numpy(), np.array(batch["crowd"].is_null()))
         yield pa.RecordBatch.from_pylist(
             [
                 _family_row(sets[start:end][part], threshold)
-                for start, end in zip(runs, runs[1:])
+                for start, end in pairwise(runs)
                 for part in arrays.portions(weights[start:end], _TOKENS_PER_FAMILY)
             ]
         )
@@ -150,11 +203,12 @@ def _family_row(members: list[_Set], threshold: Threshold) -> dict[str, int | by
     positions = arrays.ranges(sizes - lengths, lengths)
     in_prefix = positions < threshold.prefix_length(sizes)[holders]
     entries = np.stack([positions, sizes[holders], tokens])[:, in_prefix]
-    entries = entries[:, np.lexsort(entries)]
-    positions, sizes, prefix = entries[:, arrays.run_bounds(*entries[1:])[:-1]]
+    positions, sizes, prefix = entries[:, _earliest(*entries)]
+    crowd = members[0].crowd
     return {
-        "family": int(set_ids[0]),
-        "members": len(members),
+        "family": members[0].set_id if crowd is None else crowd,
+        # Whether the members still have to be compared with each other.
+        "open": crowd is None and len(members) > 1,
         "body": family.to_bytes(),
         "prefix": prefix.tobytes(),
         "sizes": sizes.tobytes(),
@@ -162,17 +216,28 @@ def _family_row(members: list[_Set], threshold: Threshold) -> dict[str, int | by
     }
 
 
+def _earliest(positions: np.ndarray, *key: np.ndarray) -> np.ndarray:
+    """Of the entries with the same ``key``, only the one at the first position is needed."""
+    order = np.lexsort((positions, *key))
+    return order[arrays.run_bounds(*(column[order] for column in key))[:-1]]
+
+
 def _post(batches: Iterator[pa.RecordBatch], lists: Lists) -> Iterator[pa.RecordBatch]:
     """Each prefix token probes all slices of its list, and is indexed in one."""
     for batch in batches:
         tokens, bounds = arrays.from_blobs(batch["prefix"], np.uint64)
+        sizes, positions = (
+            arrays.from_blobs(batch[n], np.int64)[0] for n in ("sizes", "positions")
+        )
         families = np.repeat(batch["family"].to_numpy(), np.diff(bounds))
-        which, keys = lists.everywhere(tokens)
+        needed = _earliest(positions, tokens, sizes, families)
+        which, keys = lists.everywhere(tokens[needed])
+        which = needed[which]
         yield _POSTING.pack(
             lists.census.bucket(keys),
             slice=keys >> np.uint64(33),
-            size=arrays.from_blobs(batch["sizes"], np.int64)[0][which],
-            position=arrays.from_blobs(batch["positions"], np.int64)[0][which],
+            size=sizes[which],
+            position=positions[which],
             family=families[which],
             indexed=keys == lists.home(tokens, families)[which],
         )
@@ -180,7 +245,9 @@ def _post(batches: Iterator[pa.RecordBatch], lists: Lists) -> Iterator[pa.Record
 
 def _probe(bucket: pa.Table, threshold: Threshold) -> pa.Table:
     """The pairs of families that pass the length and positional filters in these lists."""
-    slices, sizes, positions, family_ids, indexed = _POSTING.unpack(bucket)
+    slices, sizes, positions, family_ids, indexed = fields = _POSTING.unpack(bucket)
+    needed = _earliest(positions, slices, sizes, family_ids, indexed)
+    slices, sizes, positions, family_ids, indexed = (field[needed] for field in fields)
     family_ids, families = np.unique(family_ids, return_inverse=True)
     lists = slices.astype(np.int64) << 32
     index = np.flatnonzero(indexed)
@@ -215,12 +282,14 @@ def _answer(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator
             if other is one:
                 np.fill_diagonal(linked, False)
             row_roots, column_roots = _roots(linked)
-            answers.append([one.set_ids, linked @ other.copies, row_roots])
             # Within one family, the rows have already counted every link.
-            answers.append([other.set_ids, one.copies @ linked * (other is not one), column_roots])
-            for side in answers[-2:]:
-                tied = side[2] >= 0
-                side[:] = side[0][tied], side[1][tied], one.set_ids[side[2][tied]]
+            sides = (
+                (one, linked @ other.copies, row_roots),
+                (other, one.copies @ linked * (other is not one), column_roots),
+            )
+            for family, links, roots in sides:
+                tied = roots >= 0
+                answers.append((family.set_ids[tied], links[tied], one.set_ids[roots[tied]]))
         yield pa.record_batch([*map(np.concatenate, zip(*answers))], ["set_id", "links", "tied_to"])
 
 

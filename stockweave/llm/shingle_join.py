@@ -19,7 +19,7 @@ from stockweave.llm import arrays
 from stockweave.llm.corpus import attach, id_or_lowest, text_version, versioned_texts
 from stockweave.llm.jaccard import Threshold, frequency_classes, rarest_first
 from stockweave.llm.postings import Census, Layout, by_bucket, take_census
-from stockweave.llm.set_families import SETS_SCHEMA, anchors, link_sets
+from stockweave.llm.set_families import SETS_SCHEMA, describe_sets, link_sets
 from stockweave.llm.word_hashes import hash_grams, hash_words, small_batches
 from stockweave.operators.components import connected_components
 from stockweave.operators.joins import lookup
@@ -192,12 +192,7 @@ def _assemble(sets: pa.Table, shared: pa.Table, threshold: Threshold) -> pa.Tabl
     tokens, bounds = arrays.sorted_sets(
         tokens[order[arrays.ranges(starts[enough], lengths)]], arrays.bounds_of(lengths)
     )
-    return (
-        sets.drop_columns("bucket")
-        .filter(enough)
-        .append_column("tokens", arrays.to_blobs(tokens, bounds))
-        .append_column("anchor", pa.array(anchors(tokens, bounds)))
-    )
+    return describe_sets(sets.drop_columns("bucket").filter(enough), tokens, bounds)
 
 
 def _label(documents: DataFrame, sets: DataFrame, ties: DataFrame) -> DataFrame:
