@@ -57,11 +57,10 @@ def fit(patterns: DataFrame, change: Change, profiles: int) -> None:
     point = array_to_vector(F.array(*(F.log(name) for name in _MEASURES))).alias("features")
     distinct, point_count = materialize_counted(patterns.groupBy(*_MEASURES).count())
     if point_count <= profiles:
+        # This is where k-means would end too, but Spark's cannot start with fewer points than k.
         centers = [row.features.toArray() for row in distinct.select(point).collect()]
     else:
-        # Among very few points the parallel seeding may find too few centers, and then fails.
-        seeding = "random" if point_count < 10 * profiles else "k-means||"
-        k_means = KMeans(k=profiles, weightCol="count", initMode=seeding, seed=1, tol=5e-3)
+        k_means = KMeans(k=profiles, weightCol="count", initMode="random", seed=1, tol=5e-3)
         centers = k_means.setMaxIter(60).fit(distinct.select(point, "count")).clusterCenters()
     rows = [(n, *center) for n, center in enumerate(sorted(center.tolist() for center in centers))]
     change.replace(CENTERS, literal_rows(patterns.sparkSession, rows, _CENTER))
