@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus and its
-labels, from which the models learn. All but the last return the columns they were given. Null and
-empty texts, null ids, repeated rows and extra columns are treated as the stage's operator says,
-and no documents give no rows.
+labels, from which the models learn. All but the last return the columns they were given, extra ones
+included. Texts of any length are processed whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -29,12 +28,18 @@ MIXTURE = Mixture(queries.LANGUAGE_WEIGHTS, size=0.65, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model rejects."""
+    """Drop the documents that the toxicity model rejects.
+
+    Each row is judged by its text alone, whatever its id; a null text counts as empty.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat earlier ones, update ``n_chars``, and drop what that empties."""
+    """Cut lines that nearly repeat earlier ones, update ``n_chars``, and drop what that empties.
+
+    Null and blank texts and rows without an id pass unchanged. Repeated rows are treated alike.
+    """
     removed = unused_name(docs, "removed")
     changed = F.col(removed) > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -47,17 +52,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one of each repeated row.
+
+    Null and blank texts and rows without an id belong to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus until its tokens follow the weights of ``MIXTURE``."""
+    """Thin the corpus until its tokens follow the weights of ``MIXTURE``.
+
+    Languages are told from the text, so ``lang`` may be null. Null and blank texts are thinned at
+    an average rate, and repeated rows stay or go together.
+    """
     return mix_documents(docs, queries.language_classifier(spark, sf_dir), MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece of ids its place in a sequence of at most 4096 tokens."""
+    """Tokenize, and give each piece of ids its place in a sequence of at most 4096 tokens.
+
+    Every row is packed, even with a null or repeated id; a null or empty text is just its end mark.
+    """
     return pack_pieces(queries.checked_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
