@@ -134,7 +134,7 @@ def train_toxicity(
         vocabulary, evidence = _admit(examples, (toxic + 0.5) / (toxic + clean + 1), min_evidence)
         shards = 1 + (toxic + clean) // examples_per_task
         encoded = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(
-            partial(_encode, vocabulary=spark.sparkContext.broadcast(vocabulary)),
+            partial(_encode, hashes=spark.sparkContext.broadcast(vocabulary.hashes)),
             "toxic boolean, draw long, features binary",
         )
         shared = spark.sparkContext.broadcast(evidence)
@@ -169,12 +169,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays can be unpickled by executors on which this package is not installed.
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.hashes, model.weights))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
+        hashes, weights = shared.value
+        own = ToxicityModel(Vocabulary(hashes), weights)
         batches = small_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.score(part[0]) for part in batches)]))
+        return pa.array(np.concatenate([[], *(own.score(part[0]) for part in batches)]))
 
     return toxicity(text_or_empty())
 
@@ -217,19 +220,20 @@ def _admit(
     )
     hashes = in_toxic["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    candidates = examples.sparkSession.sparkContext.broadcast(Vocabulary(hashes[order]))
+    candidates = examples.sparkSession.sparkContext.broadcast(hashes[order])
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(candidates.value), np.int64)
+        vocabulary = Vocabulary(candidates.value)
+        counts = np.zeros(len(vocabulary), np.int64)
         for batch in small_batches(batches):
-            np.add.at(counts, candidates.value.find(*_words(batch["text"]))[1], 1)
+            np.add.at(counts, vocabulary.find(*_words(batch["text"]))[1], 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     in_clean = examples.where(~F.col("toxic")).mapInArrow(
         count_features, "feature long, texts long"
     )
     features, counts = in_clean.groupBy("feature").sum("texts").toArrow().columns
-    clean = np.bincount(features.to_numpy(), counts.to_numpy(), len(candidates.value))
+    clean = np.bincount(features.to_numpy(), counts.to_numpy(), len(_LENGTHS) + len(hashes))
     clean, toxic = clean[len(_LENGTHS) :], in_toxic["texts"].to_numpy()[order]
     evidence = _evidence(toxic, clean, toxic_share)
     return Vocabulary(hashes[order][evidence >= min_evidence]), evidence[evidence >= min_evidence]
@@ -241,9 +245,10 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return np.where(toxic * (1 - share) >= _LEAST_ODDS_RATIO * clean * share, ratio, 0)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], hashes: Broadcast) -> Iterator[pa.RecordBatch]:
+    vocabulary = Vocabulary(hashes.value)
     for batch in small_batches(batches):
-        rows, features = vocabulary.value.find(*_words(batch["text"]))
+        rows, features = vocabulary.find(*_words(batch["text"]))
         blobs = arrays.to_blobs(features.astype(np.int32), arrays.run_bounds(rows))
         yield batch.drop_columns("text").append_column("features", blobs)
 
