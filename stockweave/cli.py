@@ -8,8 +8,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from stockweave.settings import Settings
 from stockweave.sources.database import Database
 from stockweave.sources.names import TableName
 from stockweave.sources.parquet import ParquetTables, stream_table
+from stockweave.sources.retention import Retention
 from stockweave.sources.schemas import SCHEMAS
 from stockweave.sources.store import Store
 from stockweave.streaming import queues, scans, stock
@@ -83,7 +84,15 @@ def _sync(spark: SparkSession, arguments: Namespace) -> None:
 
 def _schedule(spark: SparkSession, arguments: Namespace) -> int:
     """Run sync cycles at an interval."""
-    return _repeat(partial(run_cycle, spark, arguments.source, store=arguments.store), arguments)
+    sweeping = nullcontext
+    if arguments.retain is not None:
+        sweeping = Retention(Store(spark, arguments.store), arguments.retain).sweeping
+
+    def cycle(settings: Settings) -> None:
+        with sweeping():
+            run_cycle(spark, arguments.source, settings, arguments.store)
+
+    return _repeat(cycle, arguments)
 
 
 def _schedule_databases(spark: SparkSession, arguments: Namespace) -> int:
@@ -223,7 +232,12 @@ def _parser() -> ArgumentParser:
 
     add("sync", _sync, reading, writing)
     add("refresh-tags", _refresh_tags, reading, writing)
-    add("schedule", _schedule, reading, writing, scheduled)
+    add("schedule", _schedule, reading, writing, scheduled).add_argument(
+        "--retain",
+        type=_seconds,
+        metavar="SECONDS",
+        help="remove the table versions that this run wrote, that long after they are superseded",
+    )
     add("schedule-databases", _schedule_databases, connected, scheduled)
     add("refresh-database-tags", _refresh_database_tags, connected)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -31,6 +32,9 @@ from stockweave.sources.scratch import Counted, write_counted
 # A table that consists of more folders than this is worth compacting.
 MAX_FOLDERS = 32
 
+# While this holds a list, every new folder is added to it.
+folders_written: ContextVar[list[str]] = ContextVar("folders_written")
+
 _TABLE, _MARK = "table ", "mark "
 _WRITE_NO, _DELETED, _KEY = "_write_no", "_deleted", "_key"
 
@@ -251,6 +255,7 @@ class Change(Snapshot):
         entry.writes += 1
         self.tables_written.add(table)
         folder = f"{self.store.path}/data/{table}-{uuid4().hex}"
+        folders_written.get([]).append(folder)
         numbered = rows.withColumn(_WRITE_NO, F.lit(entry.writes).cast("long"))
         written = write_counted(numbered, folder, total)
         return folder, Counted(written.rows.drop(_WRITE_NO, _DELETED), written.total)

@@ -15,7 +15,7 @@ from stockweave.sources import history
 from stockweave.sources.parquet import ParquetTables
 from stockweave.sources.store import Store
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
-from tests.tables import rows
+from tests.tables import rows, utc
 
 
 def plan_of(frame):
@@ -57,16 +57,38 @@ def test_the_long_rows_of_a_hot_key_come_from_several_tasks(spark, source, job):
     assert len({length for _, length in shares}) == 1
 
 
-def test_a_batch_of_scans_filters_the_stored_days_before_any_shuffle(
-    spark, messy, tmp_path, monkeypatch
+def shuffled_rows(node):
+    """The rows written to all shuffles of an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_what_a_batch_of_scans_shuffles_does_not_grow_with_the_stored_days(
+    spark, source, tmp_path, monkeypatch
 ):
-    scans = ParquetTables(spark, messy)["erp_tag_reads"].dropna()
-    stored, plans = history.ScanHistory(spark, str(tmp_path), scans.columns), []
-    stored.add(scans)
-    monkeypatch.setattr(history, "append_rows", lambda rows, *_: plans.append(plan_of(rows)))
-    stored.add(scans.where("barcode = '0000'"))
-    above_stored_scan = re.split(r"FileScan[^\n]*read_month", plans[0])[0]
-    assert re.findall("BroadcastHashJoin|Exchange", above_stored_scan)[-1] == "BroadcastHashJoin"
+    def scans(*span):
+        read = ((str(n), utc(2024, 1, 1 + n % 3)) for n in range(*span))
+        return ParquetTables(
+            spark, source(erp_tag_reads=rows("barcode read_at", *read))
+        )["erp_tag_reads"]
+
+    def measure(new, *_):
+        assert len(new.collect()) == 15
+        shuffled.append(shuffled_rows(new._jdf.queryExecution().executedPlan()))
+
+    batch, shuffled = scans(-15, 15), []
+    stored = history.ScanHistory(spark, str(tmp_path / "history"), batch.columns)
+    for count in (1_000, 10_000):
+        stored.add(scans(count))
+        with monkeypatch.context() as patched:
+            patched.setattr(history, "append_rows", measure)
+            stored.add(batch)
+    assert 0 < shuffled[0] == shuffled[1] <= 4 * 30
 
 
 def test_filters_and_columns_reach_the_scan_of_the_largest_table(spark, sample):

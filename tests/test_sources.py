@@ -19,6 +19,7 @@ from stockweave.sources.csv import read_csv, write_csv
 from stockweave.sources.literals import literal_rows
 from stockweave.sources.manifests import ConcurrentChange
 from stockweave.sources.parquet import ParquetTables, read_table, stream_table
+from stockweave.sources.retention import Retention
 from stockweave.sources.schemas import LONG, TEXT, SchemaError, columns
 from stockweave.sources.scratch import materialize, scratch_scope, shared_folder
 from stockweave.sources.store import Store
@@ -202,3 +203,15 @@ def test_a_scattered_table_is_compacted_only_on_request(work, pairs):
     assert work.compact() == ["t"] and len(work.snapshot().folders()) == 1
     assert rows_of(work.read("t")) == [(None, 4), ("a", 39), ("b", 3)]
     assert len(work.unused_folders()) == 41 and not work.unused_folders(timedelta(hours=1))
+
+
+@pytest.mark.parametrize(("min_age", "spared"), [(timedelta(0), 0), (timedelta(hours=1), 2)])
+def test_a_run_removes_only_its_own_superseded_versions(work, pairs, min_age, spared):
+    of_earlier_runs, retention = work.snapshot().folders(), Retention(work, min_age)
+    for value in range(3):
+        with retention.sweeping(), work.change() as change:
+            change.replace("t", pairs(("a", value)))
+    assert rows_of(work.read("t")) == [("a", 2)]
+    assert of_earlier_runs <= set(
+        work.unused_folders()
+    ) and len(work.unused_folders()) == 1 + spared
