@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -20,8 +21,8 @@ from stockweave.llm.word_hashes import small_batches
 _PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
-_BYTES_PER_CALL = 1 << 12
-_MARKER = " ^ "
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = ".,;:!?)\"#$%&*"
 _PROBE = " A probe,  isn't\tit?\n\nÉté \u0301x 12 3.5\r\n\x0b(end)\x0c. "
 
 
@@ -29,8 +30,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """Return ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` for each piece of each row.
 
     A document is its ids by the ``tokenizers`` file, followed by ``end_id``. Only one of more than
-    ``max_length`` ids is cut, into pieces of that length and a rest. ``start`` counts the ids before
-    a piece, and ``ids`` holds little-endian unsigned 32-bit numbers.
+    ``max_length`` ids is cut, into pieces of that length and a rest. ``start`` counts the ids
+    before a piece, and ``ids`` holds little-endian unsigned 32-bit numbers.
 
     A null or empty text is just ``end_id``. Each row is tokenized as it stands, whether its id is
     null or repeated. Other columns are ignored.
@@ -41,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in small_batches(batches, 8 << 20):
+        for batch in small_batches(batches, 16 << 20):
             encoder = encoder or _Encoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -62,7 +63,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
 
 class _Encoder:
-    """Encodes each distinct word once, if the tokenizer treats words apart and ignores spacing."""
+    """Encodes each distinct word once, if the tokenizer treats words apart and ignores spacing.
+
+    If it also ignores case and splits off punctuation, a word of plain letters is reduced to its
+    lower-case stem, which goes straight to the tokenizer's model. Probes establish both.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -71,53 +76,79 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._word_by_word = self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))]
-        self._marker_ids = self._ids(_MARKER)
-        self._forget()
+        self._spelling = self._spell_letters() if self._word_by_word else {}
+        self._words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if not self._word_by_word:
-            ids, lengths = self._one_by_one(texts.to_pylist())
-            return ids, arrays.bounds_of(lengths)
+            return arrays.from_blobs(self._through_tokenizer(texts), _ID)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.values.dictionary_encode()
-        entries = self._learn(coded.dictionary)
-        numbers = coded.indices.to_numpy()
-        known = pa.LargeListArray.from_arrays(arrays.bounds_of(self._lengths), self._known_ids)
-        ids = known.take(entries).take(numbers)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._known_ids, self._lengths = np.zeros(0, _ID), np.zeros(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct ``words`` that are new, and return the entry of each."""
+        words = coded.dictionary
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        plain = self._are_plain(stems)
+        heads = pc.if_else(plain, pc.utf8_lower(stems), words)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = self._recall(pa.concat_arrays([heads, tails]))
+        per_word = pc.binary_join_element_wise(parts[: len(words)], parts[len(words) :], b"")
+        ids, bounds = arrays.from_blobs(per_word.take(coded.indices), _ID)
+        return ids, bounds[split.offsets.to_numpy()]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; only those not seen lately are encoded."""
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unseen = np.flatnonzero(entries < 0)
-        entries[unseen] = len(self._words) + np.arange(len(unseen))
-        new = words.take(unseen)
-        parts = arrays.portions(pc.binary_length(new).to_numpy() + 1, _BYTES_PER_CALL)
-        encoded = [self._in_one_call(new[part].to_pylist()) for part in parts]
-        self._words = pa.concat_arrays([self._words, new])
-        self._known_ids, self._lengths = map(
-            np.concatenate, zip((self._known_ids, self._lengths), *encoded)
-        )
-        return entries
-
-    def _in_one_call(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Calls are dear, so the words go in as one text, with a marker after each."""
-        ids = np.array(self._ids(_MARKER.join(words) + _MARKER), _ID)
-        marks = np.flatnonzero(np.isin(ids, self._marker_ids))
-        if len(marks) != len(words):
-            return self._one_by_one(words)
-        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
-
-    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text), _ID) for text in texts]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+            kept = slice(_REMEMBERED_WORDS // 2)
+            self._words, self._known_ids = self._words[kept], self._known_ids[kept]
+        # The dictionary keeps the order of first appearance, so known words keep their numbers.
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[known:]
+        plain = self._are_plain(new)
+        by_kind = [
+            self._through_model(new.filter(plain)),
+            self._through_tokenizer(new.filter(~plain)),
+        ]
+        in_order = pa.concat_arrays(by_kind).take(np.argsort(np.argsort(~plain, kind="stable")))
+        self._words = coded.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, in_order])
+        return self._known_ids.take(coded.indices[known:])
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        only_letters = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        return only_letters.to_numpy(zero_copy_only=False) & bool(self._spelling)
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What the model sees of each letter; nothing if stems cannot be encoded on their own."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        has_plain_token = not all(token.strip(_LETTERS + _PUNCTUATION) for token in added)
+        if normalizer is None or splitter is None or has_plain_token:
+            return {}
+
+        def seen(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {ord(letter): "".join(seen(letter)) for letter in _LETTERS.lower()}
+        stem = _LETTERS.lower().translate(spelling)
+        holds = all(seen(_LETTERS + mark) == [stem, *seen(mark)] for mark in ["", *_PUNCTUATION])
+        return spelling if holds else {}
+
+    def _through_model(self, stems: pa.Array) -> pa.Array:
+        tokenize = self._tokenizer.model.tokenize
+        spelt = (stem.translate(self._spelling) for stem in stems.to_numpy(zero_copy_only=False))
+        return _as_blobs([token.id for token in tokenize(stem)] for stem in spelt)
+
+    def _through_tokenizer(self, texts: pa.Array) -> pa.Array:
+        return _as_blobs(map(self._ids, texts.to_pylist()))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _as_blobs(encodings: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for own in encodings:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return arrays.to_blobs(np.array(ids, _ID), np.array(bounds))
