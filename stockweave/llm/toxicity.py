@@ -139,7 +139,9 @@ def train_toxicity(
         )
         shared = spark.sparkContext.broadcast(evidence)
         learnt = (
-            encoded.groupBy(F.pmod("draw", shards))
+            encoded.withColumn("shard", F.pmod("draw", shards).cast("int"))
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
             .applyInArrow(
                 lambda shard: _learn(shard, shared.value, ftrl), "feature long, weight double"
             )
