@@ -117,8 +117,8 @@ def train_toxicity(
     scores 0.5.
 
     A feature enters if it at least quadruples the odds of toxicity, and that finding has a
-    log-likelihood ratio of ``min_evidence``. Shards of ``examples_per_task`` are learnt side by
-    side, and their weights averaged.
+    log-likelihood ratio of ``min_evidence``; the 2**20 commonest in toxic examples are put to that
+    test. Shards of ``examples_per_task`` are learnt side by side, and their weights averaged.
     """
     spark = docs.sparkSession
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").max("toxic")
