@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.llm import arrays
-from stockweave.llm.corpus import attach, id_or_lowest, text_version, versioned_texts
+from stockweave.llm.corpus import id_or_lowest, text_or_empty, unused_name
 from stockweave.llm.jaccard import Threshold, frequency_classes, rarest_first
 from stockweave.llm.postings import Census, Layout, by_bucket, take_census
 from stockweave.llm.set_families import SETS_SCHEMA, describe_sets, link_sets
@@ -25,7 +25,8 @@ from stockweave.operators.components import connected_components
 from stockweave.operators.joins import lookup
 from stockweave.sources.scratch import distill, materialize
 
-_OCCURRENCE = Layout(token=np.uint64, doc_id=np.int64)
+_DOCUMENT = ["doc_id", "checksum"]
+_OCCURRENCE = Layout(token=np.uint64, node=np.int64)
 _HEAVY_SHINGLE = 500
 _LINKS_PER_TASK = 200_000
 # Ids are taken modulo this prime first, so that ids with a common stride still fill all buckets.
@@ -48,12 +49,14 @@ def similarity_classes(
     are compared by 57-bit hashes; nothing else is approximate, and texts of any length count whole.
 
     A null, empty or blank text has no shingles and no links. Rows equal in id and text are one
-    document and give one row. Where the id is null or stands for several texts, each text gets a
-    row, with no links and the id as its component. Other columns are ignored.
+    document and give one row. Where the id is null or stands for several texts, each text is a
+    document with a row and links of its own; a class without any id has a null ``component_id``.
+    Other columns are ignored.
 
     ``family_size`` and ``slice_size`` bound the work of one task, and do not change the result.
     """
-    return _classes(docs, shingle_words, similarity, family_size, slice_size).drop("version")
+    classes = _classes(docs, shingle_words, similarity, family_size, slice_size)
+    return classes.drop("checksum", "is_later")
 
 
 def drop_near_duplicates(
@@ -66,35 +69,50 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of the first document of each similarity class.
 
-    Documents that :func:`similarity_classes` links with nothing all stay, once each.
+    Null ids come last, and a checksum decides between texts under one id. Documents that
+    :func:`similarity_classes` links with nothing all stay, once each.
     """
     classes = _classes(docs, shingle_words, similarity, family_size, slice_size)
-    later = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id", "version")
-    joined, mark = attach(docs, later)
+    mark = unused_name(docs, "mark")
+    later = classes.where("is_later").select(F.struct("doc_id", "checksum").alias(mark))
+    own_id, other = id_or_lowest(F.col("doc_id")), F.col(mark)
+    is_later = (own_id == id_or_lowest(other["doc_id"])) & (_checksum() == other["checksum"])
     # The window starts with the join's keys, so the texts are shuffled only once.
-    same = Window.partitionBy(id_or_lowest(F.col("doc_id")), text_version(), F.xxhash64("text"))
-    repeat = F.row_number().over(same.orderBy(F.to_json(F.struct("*").dropFields("text", mark))))
-    firsts = joined.where(F.col(mark).isNull()).withColumn(mark, repeat)
+    same = Window.partitionBy(own_id, _checksum(), F.isnull("text"))
+    repeat = F.row_number().over(same.orderBy(F.to_json(F.struct("*").dropFields("text"))))
+    firsts = docs.join(later, is_later, "left_anti").withColumn(mark, repeat)
     return firsts.where(F.col(mark) == 1).drop(mark)
 
 
+def _checksum() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+
+
 def _classes(
     docs: DataFrame, width: int, similarity: float, family_size: int, slice_size: int
 ) -> DataFrame:
     if width < 1:
         raise ValueError("a shingle needs at least one word")
-    texts, threshold = versioned_texts(docs), Threshold(similarity)
+    columns = F.col("doc_id").cast("long"), _checksum(), text_or_empty()
+    texts = docs.select(*columns).toDF("doc_id", "checksum", "text")
+    threshold = Threshold(similarity)
 
     def compute() -> DataFrame:
-        documents = materialize(_describe(texts, width))
+        described = materialize(_describe(texts, width))
+        ambiguous = materialize(described.groupBy("doc_id").count().where(F.col("count") > 1))
         sets = materialize(
-            documents.where(F.col("digest").isNotNull())
+            _with_nodes(described.where(F.col("n_shingles") > 0), ambiguous)
             .groupBy("digest", F.col("n_shingles").alias("size"))
-            .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+            .agg(
+                F.min("node").alias("set_id"),
+                F.count("*").alias("copies"),
+                F.min(F.struct(F.isnull("doc_id").alias("last"), *_DOCUMENT)).alias("first"),
+            )
         )
-        shared = materialize(_shared_shingles(texts, sets, width, threshold))
+        nodes = _with_nodes(texts, ambiguous).select("node", "text")
+        shared = materialize(_shared_shingles(nodes, sets, width, threshold))
         ties = link_sets(shared, threshold, family_size, slice_size)
-        return _label(documents, sets, ties)
+        return _label(described, sets, ties)
 
     return distill(docs.sparkSession, compute)
 
@@ -112,7 +130,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:
-    """Each document's ``n_shingles`` and, if it can have links, the ``digest`` of its set."""
+    """One row per document, with its ``n_shingles`` and the ``digest`` of its set."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -120,12 +138,15 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
             ids = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
             yield ids.append_column("digest", arrays.set_digests(shingles, bounds))
 
-    schema = "doc_id long, version int, n_shingles long, digest binary"
-    documents = materialize(texts.mapInArrow(digest, schema).distinct())
-    ambiguous = documents.groupBy("doc_id").count().where(F.col("count") > 1)
-    linkable = F.col("doc_id").isNotNull() & F.col("count").isNull() & (F.col("n_shingles") > 0)
-    checked = lookup(documents, ambiguous, "doc_id")
-    return checked.withColumn("digest", F.when(linkable, F.col("digest"))).drop("count")
+    schema = "doc_id long, checksum long, n_shingles long, digest binary"
+    return texts.mapInArrow(digest, schema).distinct()
+
+
+def _with_nodes(rows: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """Add a ``node`` number: the id or, if that is null or ``ambiguous``, the checksum."""
+    own_id = F.when(F.col("count").isNull(), F.col("doc_id"))
+    checked = lookup(rows, ambiguous, "doc_id")
+    return checked.withColumn("node", F.coalesce(own_id, "checksum")).drop("count")
 
 
 def _shared_shingles(
@@ -136,7 +157,6 @@ def _shared_shingles(
     def read_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (_shingle_sets(batch["text"], width)[0] for batch in small_batches(batches))
 
-    texts = texts.where(F.col("doc_id").isNotNull()).drop("version")
     census = take_census(texts, read_shingles, _HEAVY_SHINGLE)
     occurrences = texts.mapInArrow(partial(_send, width=width, census=census), _OCCURRENCE.schema)
     shared = by_bucket(occurrences).applyInArrow(
@@ -151,8 +171,8 @@ def _shared_shingles(
     )
 
 
-def _home(doc_ids: np.ndarray, census: Census) -> np.ndarray:
-    return census.bucket((doc_ids % _PRIME).astype(np.uint64))
+def _home(nodes: np.ndarray, census: Census) -> np.ndarray:
+    return census.bucket((nodes % _PRIME).astype(np.uint64))
 
 
 def _send(
@@ -161,15 +181,15 @@ def _send(
     """Bring equal shingles together. Heavy ones are known to be shared, and stay spread out."""
     for batch in small_batches(batches):
         shingles, bounds = _shingle_sets(batch["text"], width)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
+        nodes = np.repeat(batch["node"].to_numpy(), np.diff(bounds))
         buckets, heavy = census.bucket(shingles), census.estimate(shingles) > 0
-        buckets[heavy] = _home(doc_ids[heavy], census)
-        yield _OCCURRENCE.pack(buckets, token=shingles, doc_id=doc_ids)
+        buckets[heavy] = _home(nodes[heavy], census)
+        yield _OCCURRENCE.pack(buckets, token=shingles, node=nodes)
 
 
 def _return_shared(bucket: pa.Table, census: Census) -> pa.Table:
     """Send the shingles that occur more than once to their documents, marked with their rarity."""
-    shingles, doc_ids = _OCCURRENCE.unpack(bucket)
+    shingles, nodes = _OCCURRENCE.unpack(bucket)
     order = np.argsort(shingles)
     runs = arrays.run_bounds(shingles[order])
     distinct, lengths = shingles[order[runs[:-1]]], np.diff(runs)
@@ -177,16 +197,16 @@ def _return_shared(bucket: pa.Table, census: Census) -> pa.Table:
     counts = np.where(estimates > 0, estimates, lengths)
     shared = np.flatnonzero(counts > 1)
     tokens = rarest_first(distinct[shared], frequency_classes(counts[shared]))
-    holders = doc_ids[order[arrays.ranges(runs[shared], lengths[shared])]]
+    holders = nodes[order[arrays.ranges(runs[shared], lengths[shared])]]
     tokens = np.repeat(tokens, lengths[shared])
-    return pa.table(_OCCURRENCE.pack(_home(holders, census), token=tokens, doc_id=holders))
+    return pa.table(_OCCURRENCE.pack(_home(holders, census), token=tokens, node=holders))
 
 
 def _assemble(sets: pa.Table, shared: pa.Table, threshold: Threshold) -> pa.Table:
-    tokens, doc_ids = _OCCURRENCE.unpack(shared)
-    order = np.argsort(doc_ids)
+    tokens, nodes = _OCCURRENCE.unpack(shared)
+    order = np.argsort(nodes)
     set_ids, sizes = sets["set_id"].to_numpy(), sets["size"].to_numpy()
-    starts, ends = (np.searchsorted(doc_ids[order], set_ids, side) for side in ("left", "right"))
+    starts, ends = (np.searchsorted(nodes[order], set_ids, side) for side in ("left", "right"))
     enough = ends - starts >= threshold.smallest_partner(sizes)
     lengths = (ends - starts)[enough]
     tokens, bounds = arrays.sorted_sets(
@@ -198,14 +218,17 @@ def _assemble(sets: pa.Table, shared: pa.Table, threshold: Threshold) -> pa.Tabl
 def _label(documents: DataFrame, sets: DataFrame, ties: DataFrame) -> DataFrame:
     edges = ties.select(F.col("set_id").alias("a"), F.col("tied_to").alias("b"))
     members = connected_components(edges, _LINKS_PER_TASK).withColumnRenamed("node", "set_id")
-    firsts = members.groupBy("component").agg(F.min("set_id").alias("first"))
+    firsts = (
+        members.join(sets, "set_id").groupBy("component").agg(F.min("first").alias("class_first"))
+    )
     links = ties.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = lookup(lookup(members, firsts, "component"), links, "set_id")
     notable = lookup(sets, linked, "set_id").where((F.col("copies") > 1) | (F.col("links") > 0))
+    first = F.coalesce("class_first", "first")
     return lookup(documents, notable, "digest").select(
-        "doc_id",
-        "version",
+        *_DOCUMENT,
         "n_shingles",
-        F.coalesce("first", "set_id", "doc_id").alias("component_id"),
+        F.coalesce(first["doc_id"], "doc_id").alias("component_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        (F.coalesce(first["checksum"], "checksum") != F.col("checksum")).alias("is_later"),
     )

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -60,17 +61,31 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, four), (1, four), (1, "x"), (2, four), (2, four), (3, five), (4, None), (5, "")]
     docs = with_extras(documents(spark, rows), "version", "component_id", "_details_0")
     assert rows_of(similarity_classes(docs)) == [
-        (None, 4, None, 0),
+        (None, 4, 1, 3),
         (1, 1, 1, 0),
-        (1, 4, 1, 0),
-        (2, 4, 2, 1),
-        (3, 5, 2, 1),
+        (1, 4, 1, 3),
+        (2, 4, 1, 3),
+        (3, 5, 1, 3),
         (4, 0, 4, 0),
         (5, 0, 5, 0),
     ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept) == [(*row, *["mine"] * 4) for row in [*rows[:4], *rows[6:]]]
+    assert rows_of(kept) == [(*row, *["mine"] * 4) for row in [*rows[1:3], *rows[6:]]]
+
+
+def test_null_and_shared_ids_lose_no_link(cluster):
+    def stretch(stem, start):
+        return " ".join(f"{stem}{n}" for n in range(start, start + 24))
+
+    # Stretches that start two words apart are linked, and those four apart are not.
+    chains = {"a": [1, None, 2], "b": [3, 9, 4], "c": [9, 9, 9], "d": [None, None, None]}
+    rows = [(i, stretch(stem, 2 * n)) for stem, ids in chains.items() for n, i in enumerate(ids)]
+    docs = documents(cluster, rows)
+    expected = [(i, 20, ids[0], 1 + n % 2) for ids in chains.values() for n, i in enumerate(ids)]
+    assert Counter(rows_of(similarity_classes(docs))) == Counter(expected)
+    kept = [(doc_id, text[0]) for doc_id, text in rows_of(drop_near_duplicates(docs))]
+    assert kept == [(None, "d"), (1, "a"), (3, "b"), (9, "c")]
 
 
 def test_no_documents(spark):
