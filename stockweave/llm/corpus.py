@@ -68,11 +68,13 @@ def versioned_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def attach(docs: DataFrame, details: DataFrame) -> tuple[DataFrame, str]:
+def attach(
+    docs: DataFrame, details: DataFrame, doc_id: Column | None = None
+) -> tuple[DataFrame, str]:
     """Join ``details`` by ``doc_id`` and ``version``; they arrive as one struct, whose name is
     returned. It is null on a miss, and clashes with no column of ``docs``."""
-    name = unused_name(docs, "details")
-    same_id = id_or_lowest(F.col("doc_id")) == id_or_lowest(F.col(name)["doc_id"])
+    name, doc_id = unused_name(docs, "details"), F.col("doc_id") if doc_id is None else doc_id
+    same_id = id_or_lowest(doc_id) == id_or_lowest(F.col(name)["doc_id"])
     same = same_id & (text_version() == F.col(name)["version"])
     return docs.join(details.select(F.struct("*").alias(name)), same, "left"), name
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm import arrays
-from stockweave.llm.corpus import attach, has_word, keep_few, let, versioned_texts
+from stockweave.llm.corpus import attach, has_word, keep_few, let, text_or_empty, versioned_texts
 from stockweave.llm.jaccard import Threshold, rarest_first
 from stockweave.llm.postings import Layout, Lists, by_bucket, plan_lists, read_blobs, tally
 from stockweave.llm.word_hashes import hash_words, small_batches
@@ -65,19 +65,19 @@ def dedup_lines(
     Every row comes back. Lines without a word stay, so null and empty texts are unchanged, and a
     text that loses all lines becomes empty. Texts and lines of any length are compared whole. Rows
     equal in ``doc_id`` and text are one document and get one result; different texts under one id
-    are ordered by checksum; rows without an id stay as they are and match nothing.
+    are ordered by checksum, and so are those without an id, which follow all ids below 2**62.
 
     ``slice_size`` bounds the postings of one word in a task, and the word frequencies are kept in
     ``2**counter_bits`` counters. Neither changes the result.
     """
-    texts = versioned_texts(docs).where(F.col("doc_id").isNotNull())
+    texts = versioned_texts(docs).withColumn("doc_id", _id_or_stand_in())
     search = partial(_novel_lines, texts, Threshold(similarity), slice_size, counter_bits)
-    joined, novel = attach(docs, distill(docs.sparkSession, search))
+    joined, novel = attach(docs, distill(docs.sparkSession, search), _id_or_stand_in())
 
     numbers = F.coalesce(F.col(novel)["lines"], F.array().cast("array<int>"))
     cut = let(F.split("text", "\n"), lambda lines: _keep_lines(lines, numbers))
     untouched = F.struct(F.col("text"), F.lit(0).cast("long").alias("removed"))
-    takes_part = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    takes_part = F.col("text").isNotNull()
     # Behind a generator, a caller's filter on the new text does not compute it again.
     return (
         joined.withColumn(novel, F.explode(F.array(F.when(takes_part, cut).otherwise(untouched))))
@@ -86,6 +86,11 @@ def dedup_lines(
     )
 
 
+def _id_or_stand_in() -> Column:
+    stand_in = 2**62 + F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2)
+    return F.coalesce(F.col("doc_id").cast("long"), stand_in)
+
+
 def _keep_lines(lines: Column, numbers: Column) -> Column:
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
     return let(

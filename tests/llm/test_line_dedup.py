@@ -44,7 +44,7 @@ def test_matches_brute_force_however_the_lists_are_sliced(cluster, similarity, t
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
-        (None, "a b c d"),
+        (None, "a b c d\nv w\nw v"),
         (-1, "a b c d\n\nA B C D e\nb c d e\nc d e"),
         (2, "p q"),
         (2, "p q"),
@@ -57,7 +57,7 @@ def test_odd_rows_and_clashing_columns(spark):
     result = dedup_lines(docs)
     assert result.columns == docs.columns
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == [
-        (None, "a b c d", 0),
+        (None, "v w", 2),
         (-1, "a b c d\n\nc d e", 2),
         (2, "p q", 0),
         (2, "p q", 0),
@@ -69,6 +69,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert set(rows_of(result, "version", "lines", "_details_0")) == {("mine",) * 3}
 
 
+def test_rows_without_an_id_match_each_other(spark):
+    rows = [(None, f"own{n}\na b c d e f g h v{n}") for n in range(20)]
+    result = rows_of(dedup_lines(documents(spark, rows)), "n_removed_lines", "text")
+    assert [removed for removed, _ in result] == [0] + [1] * 19
+    assert {text.split()[0] for _, text in result} == {f"own{n}" for n in range(20)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert rows_of(dedup_lines(documents(spark, rows))) == [(*row, 0) for row in rows]
