@@ -38,7 +38,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that nearly repeat earlier ones, update ``n_chars``, and drop what that empties.
 
-    Null and blank texts and rows without an id pass unchanged. Repeated rows are treated alike.
+    Null and blank texts pass unchanged, rows without an id come last, and repeated rows fare alike.
     """
     removed = unused_name(docs, "removed")
     changed = F.col(removed) > 0
@@ -54,7 +54,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of each repeated row.
 
-    Null and blank texts and rows without an id belong to no group.
+    Null and blank texts belong to no group, and rows without an id come last in theirs.
     """
     return drop_near_duplicates(docs)
 
