@@ -15,6 +15,7 @@ from stockweave.operators.joins import keep_matching
 BLANK = r"\x20\x09-\x0D"
 
 _FILTER_WORDS = 1 << 19
+_SPARE_DRAWS = 100
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,17 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
 
     That bound lets the labels be broadcast, so the texts are not shuffled.
     """
-    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return docs.join(F.broadcast(drawn), "doc_id")
+    return docs.join(F.broadcast(draw_rows(labels, max_examples)), "doc_id")
+
+
+def draw_rows(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows: those with the lowest hashes of ``doc_id``.
+
+    A bare top-n would gather that many rows from every partition. Hashes are even, so a cut-off
+    first leaves about twice that many in all.
+    """
+    draw, share = F.xxhash64("doc_id"), (2 * most + _SPARE_DRAWS) / max(rows.count(), 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(most)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
