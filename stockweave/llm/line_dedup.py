@@ -66,6 +66,7 @@ def dedup_lines(
     text that loses all lines becomes empty. Texts and lines of any length are compared whole. Rows
     equal in ``doc_id`` and text are one document and get one result; different texts under one id
     are ordered by checksum, and so are those without an id, which follow all ids below 2**62.
+    Other columns pass through, but one named like ``count_column`` is replaced.
 
     ``slice_size`` bounds the postings of one word in a task, and the word frequencies are kept in
     ``2**counter_bits`` counters. Neither changes the result.

@@ -22,7 +22,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_rows: int = 200) -> D
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of one
     length are told apart by ``doc_id`` and ``piece``, nulls first; repeated rows each get a place.
     No rows give no sequences. A length that is null or outside 1 to ``capacity`` is a
-    ``ValueError``. Other columns, such as the ids, are carried along.
+    ``ValueError``. Other columns, such as the ids, are carried along; those named like the two
+    new ones are replaced.
 
     Pieces of one length are ranked in groups of about ``group_rows`` or the square root of their
     number, so a very common length is spread over many tasks.

@@ -196,7 +196,8 @@ def find_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Offsets count code points and the end is exclusive. Spans are listed by kind, in the order of
     ``RECOGNIZERS``, then by start. Those of one kind never overlap; those of different kinds may.
-    Each row is searched whole and on its own, and a null or empty text has no spans.
+    Each row is searched whole and on its own, and a null or empty text has no spans. A score
+    equal to ``threshold`` is enough. A column already named ``pii`` is replaced.
     """
 
     @F.arrow_udf(_SPANS_TYPE)

@@ -131,7 +131,11 @@ def train_secret_filter(
 
 
 def judge_findings(findings: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
-    """Add the forest's ``score`` from 0 to 1, and ``is_secret`` from ``threshold`` on."""
+    """Add the forest's ``score`` from 0 to 1, and ``is_secret`` from ``threshold`` on.
+
+    Null evidence counts as empty, and repeated findings score alike. Columns that already have
+    those two names are replaced; all others pass through.
+    """
     if model.forest is None:
         return findings.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)})
     inputs = findings.select(

@@ -46,7 +46,8 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
 
     A pre-token is a word with ``WORD_START`` before it. A character that is no piece costs one
     token per UTF-8 byte, and of equally likely segmentations the shortest counts. Each row is
-    counted whole and on its own; a null, empty or blank text has no tokens.
+    counted whole and on its own; a null, empty or blank text has no tokens. A column already
+    named ``n_tokens`` is replaced.
     """
     scores = docs.sparkSession.sparkContext.broadcast(dict(piece_scores))
 

@@ -159,13 +159,14 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score``, from 0 to 1. It depends on the whole text and on nothing else.
 
-    Null and empty texts score the intercept.
+    Null and empty texts score the intercept, and repeated rows score alike. A column that is
+    already named ``score`` is replaced; all others pass through.
     """
     return docs.withColumn("score", _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows, unchanged, whose score is below ``threshold``."""
+    """The rows whose score is below ``threshold``, with all their columns, even a ``score``."""
     score = unused_name(docs, "score")
     return docs.withColumn(score, _score(docs, model)).where(F.col(score) < threshold).drop(score)
 
