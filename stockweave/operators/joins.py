@@ -1,12 +1,13 @@
 """Equi-joins whose hot keys adaptive execution is always able to split.
 
-Nothing here forces a broadcast, since every table grows with the business: Spark broadcasts a
+No table is broadcast by force, since every one grows with the business: Spark broadcasts a
 side while its measured size is under the session's threshold, and shuffles beyond that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 _COPIES_PER_PORTION = 10_000
 _ROWS_PER_SALT = 200
+_MOST_BROADCAST_HASHES = 500_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 25_000, 400_000
 
 
 def skew_join(
@@ -67,6 +70,30 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) ->
     return _filter_by_keys(rows, other, on, "left_anti")
 
 
+def narrow_to(rows: DataFrame, other: DataFrame, count: int, on: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs among the ``count`` rows of ``other``; nulls are equal.
+
+    This never shuffles ``rows``. The hashes of a bounded number of keys are broadcast, and with
+    more than that all rows stay. Either way, rows with one key stay or go together.
+    """
+    if count > _MOST_BROADCAST_HASHES:
+        return rows
+    hashes = other.select(F.xxhash64(*on).alias(_KEY_HASH))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col(_KEY_HASH), "left_semi")
+
+
+def in_portions(rows: DataFrame, count: int | None, *by: str) -> DataFrame:
+    """Deal up to ``count`` rows over as many tasks as keep each small; without one, do nothing.
+
+    A grouping that hardly reduces its rows holds a whole file split or shuffle partition in
+    memory, at many times its compressed size. After this, one that includes ``by`` holds a portion.
+    """
+    if count is None:
+        return rows
+    parallel = min(shuffle_partitions(rows), ceil(count / _FEWEST_TASK_ROWS))
+    return rows.repartition(max(1, parallel, ceil(count / _MOST_TASK_ROWS)), *by)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows over all shuffle partitions before a step that makes them much larger.
 

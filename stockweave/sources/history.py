@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockweave.functions.times import utc_day
-from stockweave.operators.joins import drop_matching, keep_matching
+from stockweave.operators.joins import narrow_to
 from stockweave.sources import files
 from stockweave.sources.literals import no_rows
 from stockweave.sources.parquet import append_rows
 from stockweave.sources.schemas import DATE, SCHEMAS, columns
 
-_DAYS_PER_WRITER, _ROWS_PER_WRITER = 16, 5_000_000
+_DAYS_PER_WRITER, _ROWS_PER_WRITER = 16, 500_000
 
 
 class ScanHistory:
@@ -50,27 +53,42 @@ class ScanHistory:
 
     def add(self, scans: DataFrame) -> list[date]:
         """Store the scans that are new, and return the days of all. Each must have a time."""
-        dated = scans.select(*self._columns, utc_day("read_at").alias("read_on"))
-        rows_per_day = dict(dated.groupBy("read_on").count().collect())
+        arrived = scans.select(*self._columns, utc_day("read_at").alias("read_on"))
+        rows_per_day = _rows_per_day(arrived)
         if not rows_per_day:
             return []
-        # As one struct, a scan with nulls still equals itself in a join.
-        arrived, stored = (
-            rows.select(F.struct(*dated.columns).alias("scan"))
-            for rows in (dated, self.read(rows_per_day))
-        )
         # A small batch filters the stored days as they are scanned, so only repeats are shuffled.
-        sent_before = keep_matching(stored, arrived, "scan")
-        # Ranges of time give a quiet day one file and spread a busy one over many writers.
-        writers = max(
-            ceil(len(rows_per_day) / _DAYS_PER_WRITER),
-            ceil(sum(rows_per_day.values()) / _ROWS_PER_WRITER),
+        stored = narrow_to(self.read(rows_per_day), arrived, rows_per_day.total(), self._columns)
+        both = arrived.withColumn("stored", F.lit(False)).unionByName(
+            stored.withColumn("stored", F.lit(True))
         )
+        # Equal scans reach the same writer, so one shuffle both finds and places the new ones.
         new = (
-            drop_matching(arrived.distinct(), sent_before, "scan")
-            .select("scan.*")
-            .repartitionByRange(writers, "read_at", "barcode")
-            .withColumn("read_month", F.trunc("read_on", "month"))
+            _by_writer(both, rows_per_day + _rows_per_day(stored), self._columns)
+            .groupBy("writer", *arrived.columns)
+            .agg(F.bool_or("stored").alias("stored"))
+            .where(~F.col("stored"))
+            .select(*arrived.columns, F.trunc("read_on", "month").alias("read_month"))
         )
         append_rows(new, self._path, ["read_month", "read_on"])
         return list(rows_per_day)
+
+
+def _rows_per_day(scans: DataFrame) -> Counter[date]:
+    return Counter(dict(scans.groupBy("read_on").count().collect()))
+
+
+def _by_writer(scans: DataFrame, rows_per_day: Counter[date], key: Sequence[str]) -> DataFrame:
+    """Lay the days end to end and cut them into equal parts of bounded size, one per ``writer``.
+
+    That gives a quiet day one file or two, and spreads a busy one over many writers by ``key``.
+    """
+    days, sizes = zip(*sorted(rows_per_day.items()))
+    writers = max(ceil(len(days) / _DAYS_PER_WRITER), ceil(sum(sizes) / _ROWS_PER_WRITER))
+    layout = pa.table({"read_on": days, "day_rows": sizes, "day_end": list(accumulate(sizes))})
+    place = F.col("day_end") - 1 - F.pmod(F.xxhash64(*key), "day_rows")
+    return (
+        scans.join(F.broadcast(scans.sparkSession.createDataFrame(layout)), "read_on", "left")
+        .select(*scans.columns, F.floor(place * writers / sum(sizes)).cast("int").alias("writer"))
+        .repartitionById(writers, "writer")
+    )

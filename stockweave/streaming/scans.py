@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockweave.functions.codes import epc_serial
 from stockweave.functions.times import HOUR, floor_time, micros, shifted, utc_day
-from stockweave.operators.joins import drop_matching, keep_matching, lookup
+from stockweave.operators.joins import drop_matching, in_portions, keep_matching, lookup
 from stockweave.operators.sessions import sessions
 from stockweave.plans.warehouse import Warehouse
 from stockweave.sources.history import ScanHistory
@@ -42,11 +42,15 @@ def start_scan_throughput(sink: StoreSink, erp_tag_reads: DataFrame) -> Streamin
         return scans.withColumn("hour_start", floor_time("read_at", HOUR))
 
     def merge(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
-        days = history.add(batch)
+        of_days = history.read(history.add(batch))
+        hours = materialize(by_hour(batch).select(*key).distinct())
+        of_hours = keep_matching(by_hour(of_days), hours, key)
         counts = (
-            keep_matching(by_hour(history.read(days)), by_hour(batch), key)
+            in_portions(of_hours, of_days.count(), *key, "barcode")
+            .groupBy(*key, "barcode")
+            .count()
             .groupBy(*key)
-            .agg(F.count("*").alias("scans"), F.count_distinct("barcode").alias("tags"))
+            .agg(F.sum("count").alias("scans"), F.count("*").alias("tags"))
         )
         change.upsert(SCAN_THROUGHPUT, counts, key)
 

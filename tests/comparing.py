@@ -69,3 +69,21 @@ def _same(left: Any, right: Any) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def most_groups_per_task(frame: DataFrame) -> float:
+    """Run ``frame``, and return the groups per task of its most crowded aggregation."""
+
+    def crowding(node: Any) -> float:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return crowding(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return crowding(node.plan())
+        own, children = 0, node.children()
+        if node.nodeName().endswith("Aggregate"):
+            groups = node.metrics().apply("numOutputRows").value()
+            own = groups / max(node.execute().getNumPartitions(), 1)
+        return max([own, *(crowding(children.apply(n)) for n in range(children.size()))])
+
+    frame.collect()
+    return crowding(frame._jdf.queryExecution().executedPlan())

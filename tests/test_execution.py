@@ -91,6 +91,27 @@ def test_what_a_batch_of_scans_shuffles_does_not_grow_with_the_stored_days(
     assert 0 < shuffled[0] == shuffled[1] <= 4 * 30
 
 
+def test_a_large_batch_of_scans_is_shuffled_once_to_writers_of_bounded_size(
+    cluster, source, tmp_path, monkeypatch
+):
+    def scans(*span):
+        read = rows("barcode read_at", *((str(n), utc(2024, 1, 1)) for n in range(*span)))
+        return ParquetTables(cluster, source(erp_tag_reads=read))["erp_tag_reads"]
+
+    def measure(new, *_):
+        writers = new.select(F.spark_partition_id())
+        shares.update(writers.collect())
+        assert shuffled_rows(writers._jdf.queryExecution().executedPlan()) <= 2_000 + 1_000
+
+    batch, shares = scans(2_000), Counter()
+    stored = history.ScanHistory(cluster, str(tmp_path / "history"), batch.columns)
+    stored.add(scans(1_000))
+    monkeypatch.setattr(history, "append_rows", measure)
+    monkeypatch.setattr(history, "_ROWS_PER_WRITER", 500)
+    stored.add(batch)
+    assert shares.total() == 1_000 and max(shares.values()) <= 500
+
+
 def test_filters_and_columns_reach_the_scan_of_the_largest_table(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
