@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.times import floor_time, shifted
-from stockweave.operators.joins import skew_join
+from stockweave.operators.joins import in_portions, skew_join
 
 
-def sessions(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+def sessions(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, count: int | None = None
+) -> DataFrame:
     """One row per session: keys, ``started_at``, ``ended_at`` and the number of ``events``.
 
     A pause longer than ``gap`` starts a new session; a pause of exactly ``gap`` does not.
+    Given about the ``count`` of events, each task gets a bounded share of them.
     """
     return (
-        _slots(events, keys, time, gap)
+        _slots(events, keys, time, gap, count)
         .groupBy(*keys, "started_at")
         .agg(F.max("_last").alias("ended_at"), F.sum("_events").alias("events"))
     )
@@ -38,10 +41,15 @@ def with_session_start(
     return skew_join(slotted, starts, [*keys, "_slot"]).drop("_slot")
 
 
-def _slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    slots = events.groupBy(*keys, floor_time(time, gap).alias("_slot")).agg(
+def _slots(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, count: int | None = None
+) -> DataFrame:
+    slotted = events.withColumn("_slot", floor_time(time, gap))
+    by_slot = in_portions(slotted, count, *keys, "_slot").groupBy(*keys, "_slot")
+    slots = by_slot.agg(
         F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_events")
     )
+    slots = in_portions(slots, count, *keys)
     in_order = Window.partitionBy(*keys).orderBy("_slot")
     continues = F.col("_first") <= shifted(F.lag("_last").over(in_order), gap)
     return slots.withColumn(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockweave.functions.codes import epc_serial
-from stockweave.functions.times import HOUR, floor_time, micros, shifted, utc_day
-from stockweave.operators.joins import drop_matching, in_portions, keep_matching, lookup
+from stockweave.functions.times import HOUR, floor_time, shifted, utc_day
+from stockweave.operators.joins import drop_matching, in_portions, keep_matching, lookup, narrow_to
 from stockweave.operators.sessions import sessions
 from stockweave.plans.warehouse import Warehouse
 from stockweave.sources.history import ScanHistory
@@ -26,6 +27,7 @@ _SCANNED_TAGS = "scanned_tags"
 _WAITING_CHIPS = "waiting_chips"
 
 _READER = ["barcode", "transaction_code"]
+_BURST = [*_READER, "started_at"]
 
 
 def start_scan_throughput(sink: StoreSink, erp_tag_reads: DataFrame) -> StreamingQuery:
@@ -65,25 +67,34 @@ def start_scan_bursts(
     """Keep ``scan_bursts`` current: runs of scans of one tag, none more than ``gap`` apart.
 
     Short bursts are reader echoes and long ones tags left beside a reader. A late scan may extend
-    a burst or unite two, so each run of new scans redoes the stretch of time that it reaches.
+    a burst or unite two, so a batch works out its tags' bursts anew on the days that it reaches,
+    and stores those that differ.
     """
     scan = [*_READER, "read_at"]
     history = ScanHistory(sink.store.spark, f"{sink.folder(SCAN_BURSTS)}/history", scan)
 
     def merge(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
         history.add(batch)
-        runs = sessions(batch, _READER, "read_at", 2 * gap)
-        reach = materialize(
-            _by_hour(runs.select(*_READER, shifted("started_at", -gap), shifted("ended_at", gap)))
-        )
-        stored = stored_for(change, SCAN_BURSTS, batch, _READER).drop("scans")
-        reached = _overlapping(_by_hour(stored), reach).toDF(*stored.columns).distinct()
-        superseded = change.delete(SCAN_BURSTS, reached, [*_READER, "started_at"]).rows
-        stretches = reach.union(_by_hour(superseded))
-        instants = history.read(_days_of(stretches)).select(*_READER, "read_at", "read_at")
-        scans = _overlapping(_by_hour(instants), stretches)
-        bursts = sessions(scans, _READER, "since", gap)
-        change.append(SCAN_BURSTS, bursts.where("events > 1").withColumnRenamed("events", "scans"))
+        reach = F.explode(_days_between(shifted("read_at", -gap), shifted("read_at", gap)))
+        days = dict(batch.select(reach.alias("day")).groupBy("day").count().collect())
+        if not days:
+            return
+        of_tags = partial(narrow_to, other=batch, count=sum(days.values()), on=_READER)
+        listed = F.expr("array(" + ", ".join(f"DATE '{day}'" for day in days) + ")")
+        spanned = _days_between("started_at", "ended_at")
+        is_reached = F.arrays_overlap(spanned, listed)
+        stored = change.select(SCAN_BURSTS, lambda bursts: of_tags(bursts.where(is_reached)))
+        stored = materialize(stored)
+
+        # Only by way of a stored burst can one of these days be tied to any other.
+        overhang = F.explode(F.array_except(spanned, listed)).alias("read_on")
+        beyond = stored.where(F.size(spanned) > 1).select(*_READER, overhang)
+        further = history.read([day for (day,) in beyond.select("read_on").distinct().collect()])
+        scans = of_tags(history.read(days)).union(keep_matching(further, beyond, beyond.columns))
+
+        found = sessions(scans, _READER, "read_at", gap, scans.count()).where("events > 1")
+        found = found.where(is_reached).withColumnRenamed("events", "scans")
+        change.upsert(SCAN_BURSTS, _changed_bursts(stored, found), _BURST, ~F.col("found"))
 
     schema = columns(barcode=TEXT, transaction_code=INT, started_at=TIME, ended_at=TIME, scans=LONG)
     ours = sink.warehouse(erp_tag_reads=erp_tag_reads).ours("erp_tag_reads")
@@ -108,24 +119,25 @@ def start_epc_pairs(
     return sink.start(EPC_PAIRS, events.where(F.isnotnull("barcode")), _merge_pairs, tables)
 
 
-def _by_hour(stretches: DataFrame) -> DataFrame:
-    """Repeat each stretch (reader, start, end) for every ``hour`` that it touches."""
-    first, last = (F.floor(F.unix_micros(end) / micros(HOUR)) for end in ("since", "until"))
-    named = stretches.toDF(*_READER, "since", "until")
-    return named.withColumn("hour", F.explode(F.sequence(first, last)))
-
+def _days_between(start: Column | str, end: Column | str) -> Column:
+    """The UTC days from one time to another, both included."""
+    numbers = F.sequence(F.unix_date(utc_day(start)), F.unix_date(utc_day(end)))
+    return F.transform(numbers, F.date_from_unix_date)
 
-def _overlapping(stretches: DataFrame, others: DataFrame) -> DataFrame:
-    """The stretches that overlap one of ``others``. Joining by hour keeps a hot tag's apart."""
-    own, other = stretches.alias("own"), others.alias("other")
-    same = " AND ".join(f"own.{name} = other.{name}" for name in (*_READER, "hour"))
-    overlap = F.expr(f"{same} AND own.since <= other.until AND other.since <= own.until")
-    return own.join(other, overlap, "left_semi").drop("hour")
 
-
-def _days_of(stretches: DataFrame) -> list[date]:
-    days = stretches.select(utc_day(F.timestamp_micros(F.col("hour") * micros(HOUR)))).distinct()
-    return [day for (day,) in days.collect()]
+def _changed_bursts(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """The bursts that are new, have grown, or are no longer ``found``. None ever shrinks."""
+    return (
+        stored.withColumn("found", F.lit(False))
+        .unionByName(found.withColumn("found", F.lit(True)))
+        .groupBy(*_BURST)
+        .agg(
+            *(F.max(name).alias(name) for name in ("ended_at", "scans", "found")),
+            F.max(F.when(~F.col("found"), F.col("scans"))).alias("stored_scans"),
+        )
+        .where("NOT found OR scans IS DISTINCT FROM stored_scans")
+        .drop("stored_scans")
+    )
 
 
 def _merge_pairs(batch: DataFrame, _warehouse: Warehouse, change: Change) -> None:
