@@ -11,6 +11,7 @@ the tags with at least that much, so more evidence never lowers a score.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.codes import epc_serial, proper_address
 from stockweave.functions.times import DAY, elapsed
-from stockweave.operators.joins import lookup, skew_join
+from stockweave.operators.joins import in_portions, lookup, skew_join
 from stockweave.operators.sessions import sessions
 from stockweave.plans.job import open_store
 from stockweave.plans.tracking.scans import distinct_scans, route
@@ -58,47 +59,44 @@ def score_scan_anomalies(
 
 
 def tag_histories(warehouse: Warehouse) -> DataFrame:
-    """Each of our tags with its ``route``, ``scans`` and ``profile`` of status and traits."""
-    station = ["barcode", "transaction_code"]
-    # A twin label passes a station once more, days later; a stray tag never leaves it.
-    visits = (
-        sessions(distinct_scans(warehouse), station, "read_at", VISIT_GAP)
-        .groupBy(station)
-        .agg(
-            F.min("started_at").alias("first_read"),
-            F.max("started_at").alias("last_arrival"),
-            F.count("*").alias("visits"),
-            F.sum("events").alias("scans"),
-            F.max("events").alias("scans_per_visit"),
-        )
+    """Each of our tags with its ``route``, ``scans`` and ``profile`` of status and traits.
+
+    What the four tables say about a tag meets in one grouping, in tasks of bounded size.
+    """
+    tables = ["erp_tags", "erp_tag_reads", "warehouse_tags", "erp_tag_epcs"]
+    sizes = {name: warehouse.table(name).count() for name in tables}
+    parts = (
+        warehouse.ours("erp_tags").select("barcode", F.struct("status").alias("tag")),
+        _stations(warehouse, sizes["erp_tag_reads"]),
+        _shelvings(warehouse, sizes["warehouse_tags"]),
+        _chips(warehouse, sizes["erp_tag_epcs"]),
+    )
+    facts = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    journey = F.concat_ws(
+        " ", F.col("route").cast("array<string>"), F.when(F.isnotnull("shelf_bins"), "shelf")
+    )
+    traits = (journey if name == "journey" else _magnitude(name) for name in _TRAITS)
+    return (
+        in_portions(facts, sum(sizes.values()), "barcode")
         .groupBy("barcode")
         .agg(
+            F.first("tag", ignorenulls=True).alias("tag"),
             route().alias("route"),
             F.sum("scans").alias("scans"),
             F.max("scans_per_visit").alias("scans_per_visit"),
             F.count_if(F.col("scans_per_visit") > 1).alias("echoing_stations"),
             F.max("visits").alias("visits_to_station"),
-            F.max(elapsed("first_read", "last_arrival", DAY)).alias("days_at_station"),
+            F.max("days").alias("days_at_station"),
+            F.sum("addresses").alias("shelf_bins"),
+            F.count("tags_on_chip").alias("chips"),
+            F.max("tags_on_chip").alias("tags_on_chip"),
         )
-    )
-    shelved = warehouse.ledger(SHELF).groupBy("barcode")
-    bins = shelved.agg(F.count_distinct(proper_address("bin")).alias("shelf_bins"))
-    journey = F.concat_ws(
-        " ", F.col("route").cast("array<string>"), F.when(F.isnotnull("shelf_bins"), "shelf")
-    )
-    traits = (journey if name == "journey" else _magnitude(name) for name in _TRAITS)
-    return (
-        warehouse.ours("erp_tags")
-        .select("barcode", "status")
-        .dropDuplicates(["barcode"])
-        .join(visits, "barcode", "left")
-        .join(bins, "barcode", "left")
-        .join(_chip_counts(warehouse), "barcode", "left")
+        .where(F.isnotnull("tag"))
         .select(
             "barcode",
-            F.coalesce("route", F.array()).alias("route"),
+            "route",
             F.coalesce("scans", F.lit(0)).alias("scans"),
-            F.struct("status", F.array(*traits).alias("traits")).alias("profile"),
+            F.struct("tag.status", F.array(*traits).alias("traits")).alias("profile"),
         )
     )
 
@@ -141,19 +139,42 @@ def score(tags: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _chip_counts(warehouse: Warehouse) -> DataFrame:
-    """Per barcode: its chips, and the most tags that any of them is linked to."""
+def _stations(warehouse: Warehouse, count: int) -> DataFrame:
+    """Per barcode and station: its visits, their scans, and the ``days`` from first to last."""
+    station = ["barcode", "transaction_code"]
+    # A twin label passes a station once more, days later; a stray tag never leaves it.
+    return (
+        sessions(distinct_scans(warehouse, count), station, "read_at", VISIT_GAP, count)
+        .groupBy(station)
+        .agg(
+            F.min("started_at").alias("first_read"),
+            elapsed(F.min("started_at"), F.max("started_at"), DAY).alias("days"),
+            F.count("*").alias("visits"),
+            F.sum("events").alias("scans"),
+            F.max("events").alias("scans_per_visit"),
+        )
+    )
+
+
+def _shelvings(warehouse: Warehouse, count: int) -> DataFrame:
+    """One row per barcode and place where it was shelved; ``addresses`` is 1 for a real one."""
+    shelved = warehouse.ledger(SHELF).where(F.isnotnull("barcode"))
+    places = shelved.select("barcode", proper_address("bin").alias("address"))
+    places = in_portions(places, count, *places.columns).distinct()
+    return places.select("barcode", F.isnotnull("address").cast("int").alias("addresses"))
+
+
+def _chips(warehouse: Warehouse, count: int) -> DataFrame:
+    """One row per barcode and chip, with the number of tags that the chip is linked to."""
     links = (
         warehouse.table("erp_tag_epcs")
         .select("barcode", epc_serial("epc_id").alias("serial"))
         .where("barcode IS NOT NULL AND serial <> ''")
-        .distinct()
-    )
-    return (
-        skew_join(links, links.groupBy("serial").count(), "serial")
-        .groupBy("barcode")
-        .agg(F.count("*").alias("chips"), F.max("count").alias("tags_on_chip"))
     )
+    links = in_portions(links, count, *links.columns).distinct()
+    shared = materialize(links.groupBy("serial").count().where("count > 1"))
+    tags_on_chip = F.coalesce("count", F.lit(1)).alias("tags_on_chip")
+    return lookup(links, shared, "serial").select("barcode", tags_on_chip)
 
 
 def _magnitude(count: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.aggregates import first_by, latest_first
 from stockweave.functions.times import utc_day
+from stockweave.operators.joins import in_portions
 from stockweave.plans.job import open_store
 from stockweave.plans.warehouse import SHELF, Warehouse
 from stockweave.settings import DEFAULTS, Settings
@@ -50,10 +51,14 @@ def tag_trace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS
     )
 
 
-def distinct_scans(warehouse: Warehouse) -> DataFrame:
-    """Our scans that have a ``barcode``, ``transaction_code`` and ``read_at``, each once."""
+def distinct_scans(warehouse: Warehouse, count: int | None = None) -> DataFrame:
+    """Our scans that have a ``barcode``, ``transaction_code`` and ``read_at``, each once.
+
+    ``count`` is the length of the scan log, for a caller that knows it already.
+    """
+    count = warehouse.table("erp_tag_reads").count() if count is None else count
     scans = warehouse.ours("erp_tag_reads").select("barcode", "transaction_code", "read_at")
-    return scans.dropna().distinct()
+    return in_portions(scans.dropna(), count, *scans.columns).distinct()
 
 
 def station_visits(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +76,8 @@ def station_visits(warehouse: Warehouse) -> DataFrame:
 
 def route() -> Column:
     """Aggregates a tag's station visits to its transactions in order: one entry per station."""
-    visits = F.collect_list(F.struct("first_read", "transaction_code"))
+    visit = F.struct("first_read", "transaction_code")
+    visits = F.collect_list(F.when(F.isnotnull("transaction_code"), visit))
     return F.sort_array(visits)["transaction_code"]
 
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave import jobs
-from stockweave.models import lead_times, short_picks, sku_profiles, sql
+from stockweave.models import lead_times, scan_anomalies, short_picks, sku_profiles, sql
+from stockweave.operators import joins
 from stockweave.plans.warehouse import Warehouse
 from stockweave.sources.parquet import ParquetTables
 from stockweave.sources.store import Store
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, most_groups_per_task, rows_of
 from tests.tables import rows, utc
 
 # Per job: the SQL for its columns that are plain facts, its learnt column, and that one's limit.
@@ -165,3 +166,18 @@ def test_every_tag_is_scored_and_few_are_suspected(dataset):
     assert_matches_sql(result.select("barcode", "status"), dataset.folder, tags)
     scored = to_pandas(result)
     assert (scored.score >= 0).all() and scored.suspicion.count() <= 0.05 * len(scored)
+
+
+def test_a_task_holds_a_bounded_share_of_the_tag_histories(spark, source, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_TASK_ROWS", 500, raising=False)
+    tags = [str(n) for n in range(1_000)]
+    visits = ((tag, utc(2024, 1, day)) for tag in tags for day in (1, 5))
+    folder = source(
+        erp_tags=rows("barcode", *tags),
+        erp_tag_reads=rows("barcode read_at", *visits),
+        erp_tag_epcs=rows("epc_id barcode", *((f"1||{tag}", tag) for tag in tags)),
+        warehouse_tags=rows("barcode bin", *((tag, "A-1") for tag in tags)),
+    )
+    histories = scan_anomalies.tag_histories(Warehouse(spark, folder))
+    assert 0 < most_groups_per_task(histories) <= 500
+    assert rows_of(histories, "route", "scans") == [((3500,), 2)] * len(tags)
