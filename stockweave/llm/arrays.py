@@ -60,6 +60,16 @@ def walk_ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.nd
         yield owners(lengths[part]) + part.start, ranges(starts[part], lengths[part])
 
 
+def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The lowest item of each item's group, once the groups of ``first`` and ``second`` are one."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second, roots = roots[first[apart]], roots[second[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+    return roots
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each sequence of 64-bit integers, wrapping around."""
     running = np.zeros(len(values) + 1, values.dtype)

@@ -7,13 +7,14 @@ positional filters leave few pairs, a parity bitmap of each line (Sandes et al.,
 nearly all the false ones, and the rest are verified on the words themselves.
 
 One match condemns a line, so each line first offers a single candidate; a crowd of near copies
-thus costs linear work. Only lines whose candidate fails are then compared with all of theirs.
+thus costs linear work. Only lines whose candidate fails are then compared with all of theirs. For
+that they gather in crowds with them, so that no row is made per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from stockweave.llm import arrays
 from stockweave.llm.corpus import attach, has_word, keep_few, let, text_or_empty, versioned_texts
 from stockweave.llm.jaccard import Threshold, rarest_first
+from stockweave.llm.line_crowds import match_in_crowds, word_set
 from stockweave.llm.postings import Layout, Lists, by_bucket, plan_lists, read_blobs, tally
 from stockweave.llm.word_hashes import hash_words, small_batches
 from stockweave.operators.joins import drop_matching, skew_join
@@ -110,7 +112,7 @@ def _novel_lines(texts: DataFrame, threshold: Threshold, slice_size: int, bits:
     post = partial(_post, lists=lists, threshold=threshold)
 
     postings = lines.mapInArrow(partial(post, role=_INDEXED | _PROBING), _POSTING.schema)
-    offers = _search(postings, threshold, stop_early=True)
+    offers = _offers(postings, threshold)
     best = F.min(F.struct(F.col("earlier_doc_id").isNull().alias("none"), "distance", *_EARLIER))
     offers = materialize(offers.groupBy(_LINE).agg(*(best[n].alias(n) for n in _EARLIER)))
     matched = materialize(_verified(offers.dropna(), texts, threshold))
@@ -124,8 +126,11 @@ def _novel_lines(texts: DataFrame, threshold: Threshold, slice_size: int, bits:
         postings = probes.mapInArrow(partial(post, role=_PROBING), _POSTING.schema).union(
             lines.mapInArrow(partial(post, role=_INDEXED, sought=sought), _POSTING.schema)
         )
-        pairs = _search(postings, threshold, stop_early=False).drop("distance").distinct()
-        matched = matched.union(_verified(materialize(pairs), texts, threshold))
+        seats = F.collect_set(F.struct("crowd", "probing")).alias("seats")
+        seated = materialize(_crowds(postings, threshold).groupBy(_LINE).agg(seats))
+        members = skew_join(_fetch(texts, seated), seated, _LINE)
+        members = members.select(*_LINE, "text", F.inline("seats"))
+        matched = matched.union(match_in_crowds(members, _LINE, threshold))
 
     novel = drop_matching(lines.select(_LINE), matched, _LINE)
     return novel.groupBy("doc_id", "version").agg(F.collect_list("line").alias("lines"))
@@ -245,18 +250,14 @@ def _fold(bitmaps: np.ndarray, bounds: np.ndarray, rows: np.ndarray, width: int)
     return folded
 
 
-def _search(postings: DataFrame, threshold: Threshold, stop_early: bool) -> DataFrame:
-    """Pairs of a probing line and an earlier one that pass all filters, with the ``distance`` of
-    their bitmaps. When stopping early, a line gets a row of nulls for a list it saw in part."""
+def _offers(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """Per line and list, an earlier line that passes all filters, with the ``distance`` of their
+    bitmaps. A line also gets a row of nulls for a list that it saw in part."""
 
     def search_bucket(bucket: pa.Table) -> pa.Table:
-        slices, sizes, positions, roles, *ids, bitmaps = _POSTING.unpack(bucket)
-        keys = slices.astype(np.int64) << 32 | sizes
-        order = np.argsort(keys)
-        ids, roles = [values[order] for values in ids], roles[order]
-        bitmaps = bitmaps.reshape(len(order), -1)[order]
-        pairs = [*_scan(keys[order], positions[order], roles, ids, bitmaps, threshold, stop_early)]
-        unsure = np.flatnonzero(roles & _SLICED) if stop_early else np.zeros(0, np.int64)
+        keys, positions, roles, ids, bitmaps = _sorted_postings(bucket)
+        pairs = [*_scan(keys, positions, roles, ids, bitmaps, threshold, stop_early=True)]
+        unsure = np.flatnonzero(roles & _SLICED)
         late, early, distance = map(np.concatenate, zip(*pairs, (unsure, unsure, 0 * unsure)))
         columns = [values[late] for values in ids]
         columns += [pa.array(values[early], mask=late == early) for values in ids]
@@ -265,6 +266,41 @@ def _search(postings: DataFrame, threshold: Threshold, stop_early: bool) -> Data
     return by_bucket(postings).applyInArrow(search_bucket, f"{_PAIR_SCHEMA}, distance long")
 
 
+def _crowds(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """The postings that pass all filters with some other, each with a ``crowd`` that holds both.
+
+    A crowd is named after one of its indexed lines, so lines that meet in many lists gather in few.
+    """
+
+    def gather_bucket(bucket: pa.Table) -> pa.Table:
+        keys, positions, roles, ids, bitmaps = _sorted_postings(bucket)
+        roots, involved = np.arange(len(keys)), np.zeros(len(keys), bool)
+        pairs = _scan(keys, positions, roles, ids, bitmaps, threshold, stop_early=False)
+        for late, early, _ in pairs:
+            involved[late] = involved[early] = True
+            roots = arrays.unite(roots, late, early)
+        roots, probing = roots[involved], roles[involved] & _PROBING > 0
+        ids = [values[involved] for values in ids]
+        draws = reduce(lambda draw, values: arrays.mix(draw + values.astype(np.uint64)), ids, 0)
+        names = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(names, roots[~probing], draws.view(np.int64)[~probing])
+        return pa.table([*ids, names[roots], probing], [*_LINE, "crowd", "probing"])
+
+    schema = f"{_LINE_SCHEMA}, crowd long, probing boolean"
+    return by_bucket(postings).applyInArrow(gather_bucket, schema)
+
+
+def _sorted_postings(
+    bucket: pa.Table,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """A bucket's keys (list and size), positions, roles, ids and bitmaps, in the keys' order."""
+    slices, sizes, positions, roles, *ids, bitmaps = _POSTING.unpack(bucket)
+    keys = slices.astype(np.int64) << 32 | sizes
+    order = np.argsort(keys)
+    ids, bitmaps = [values[order] for values in ids], bitmaps.reshape(len(order), -1)[order]
+    return keys[order], positions[order], roles[order], ids, bitmaps
+
+
 def _scan(
     keys: np.ndarray,
     positions: np.ndarray,
@@ -306,17 +342,20 @@ def _precedes(ids: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> n
     return before
 
 
+def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted line, once even if its document is repeated."""
+    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
+    return materialize(keep_few(lines.toDF(*_LINE, "text"), wanted, _LINE).distinct())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
     """The later line of each pair whose words really are similar enough."""
-    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
-    involved = pairs.select(_LINE).union(pairs.select(_EARLIER))
-    fetched = materialize(keep_few(lines.toDF(*_LINE, "text"), involved, _LINE))
+    fetched = _fetch(texts, pairs.select(_LINE).union(pairs.select(_EARLIER)))
     both = skew_join(skew_join(pairs, fetched, _LINE), fetched.toDF(*_EARLIER, "other"), _EARLIER)
 
     @F.arrow_udf("boolean")
     def similar(own: pa.Array, other: pa.Array) -> pa.Array:
-        sets = ((set(line.as_py().lower().split()) for line in side) for side in (own, other))
+        sets = ((word_set(line.as_py()) for line in side) for side in (own, other))
         return pa.array([threshold.met(len(a & b), len(a), len(b)) for a, b in zip(*sets)], "bool")
 
-    # As bytes, only A to Z have a lower case and only ASCII blanks split.
     return both.where(similar(*(F.col(n).cast("binary") for n in ("text", "other")))).select(_LINE)

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from stockweave.llm import line_dedup
 from stockweave.llm.line_dedup import dedup_lines
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, folded_words, prose, with_extras
@@ -79,3 +80,23 @@ def test_rows_without_an_id_match_each_other(spark):
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert rows_of(dedup_lines(documents(spark, rows))) == [(*row, 0) for row in rows]
+
+
+def test_a_crowd_of_borderline_copies_is_not_joined_pair_by_pair(spark, monkeypatch):
+    rng, joined, join = random.Random(5), [], line_dedup.skew_join
+
+    def copy_with_own_words(number):
+        places = rng.sample(range(60), 4)
+        return " ".join(f"own{number}x{at}" if at in places else f"word{at}" for at in range(60))
+
+    def counted_join(*arguments):
+        result = join(*arguments)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(line_dedup, "skew_join", counted_join)
+    rows = [(number, copy_with_own_words(number)) for number in range(400)]
+    expected = brute_force(rows, 0.8)
+    assert 0 < sum(removed for *_, removed in expected) < len(rows) - 1
+    assert rows_of(dedup_lines(documents(spark, rows))) == expected
+    assert max(joined) <= len(rows)
