@@ -9,8 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockweave import jobs
+from stockweave.plans.demand.lines import open_lines
 from stockweave.plans.demand.sql import INCREMENT_ORDER_LINES_SQL
+from stockweave.plans.shelving.queue import chip_serials
 from stockweave.plans.sync.sql import SYNC_RUN_REPORT_SQL
+from stockweave.plans.warehouse import Warehouse
 from stockweave.sources import history
 from stockweave.sources.parquet import ParquetTables
 from stockweave.sources.store import Store
@@ -112,6 +115,28 @@ def test_a_large_batch_of_scans_is_shuffled_once_to_writers_of_bounded_size(
     assert shares.total() == 1_000 and max(shares.values()) <= 500
 
 
+def test_the_scans_and_chips_of_other_tags_are_not_shuffled(cluster, source):
+    tags = [str(n) for n in range(3_000)]
+    folder = source(
+        erp_tag_reads=rows("barcode transaction_code lot", *((tag, 3500, "24A") for tag in tags)),
+        erp_tag_epcs=rows("barcode epc_id", *((tag, f"1||E{tag}") for tag in tags)),
+    )
+    wanted = cluster.range(3).selectExpr("string(id) AS barcode")
+    serials = chip_serials(Warehouse(cluster, folder), wanted)
+    assert sorted(serials.collect()) == [("0", "E0"), ("1", "E1"), ("2", "E2")]
+    assert shuffled_rows(serials._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_the_lines_of_closed_orders_are_not_shuffled(cluster, source):
+    folder = source(
+        erp_suggestions=rows("order_id status", *((str(n), 9 if n else 2) for n in range(1_000))),
+        erp_suggestion_lines=rows("line_id order_id", *((n, str(n // 3)) for n in range(3_000))),
+    )
+    lines = open_lines(Warehouse(cluster, folder))
+    assert sorted(line.line_id for line in lines.collect()) == [0, 1, 2]
+    assert shuffled_rows(lines._jdf.queryExecution().executedPlan()) < 100
+
+
 def test_filters_and_columns_reach_the_scan_of_the_largest_table(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")

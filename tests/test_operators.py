@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockweave.operators import ranking
 from stockweave.operators.baskets import frequent_pairs, similar_baskets
 from stockweave.operators.components import connected_components
-from stockweave.operators.joins import drop_matching, keep_matching, lookup, unfold
+from stockweave.operators.joins import drop_matching, keep_matching, lookup, prefilter, unfold
 from stockweave.operators.quantiles import describe_exactly
 from stockweave.operators.running import running_count, running_max, running_sum, with_running
 from stockweave.operators.sessions import sessions
@@ -50,6 +50,16 @@ def test_no_slice_holds_a_hot_group_whole(cluster):
     assert slices.agg(F.max("count")).first()[0] < 24_000 / 4
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 20_001), (64, 4_000), (2**19, 1_010)])
+def test_a_prefilter_loses_no_match_however_full_it_is(cluster, monkeypatch, words, most_rows):
+    monkeypatch.setattr("stockweave.operators.joins._FILTER_WORDS", words)
+    rows = cluster.range(-1, 20_000).selectExpr("id", "string(nullif(id, -1)) AS key")
+    passed = prefilter(rows, rows.where("id < 1000"), "key")
+    ids = [row.id for row in passed.collect()]
+    assert passed.columns == rows.columns and len(ids) <= most_rows
+    assert sorted(n for n in ids if n < 1_000) == list(range(-1, 1_000))
+
+
 def test_the_highest_rows_may_cut_among_equal_rows(cluster):
     rows = cluster.createDataFrame([("9",), ("10",), ("9",), ("10",), ("10",), ("1",)], "id string")
     assert rows_of(ranking.highest_rows(rows, "id", 3)) == [(1, "9"), (2, "9"), (3, "10")]

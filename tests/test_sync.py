@@ -127,6 +127,19 @@ def test_the_lease_outlasts_steps_that_are_longer_than_itself(spark, erp, store)
     assert rows_of(job.log_rows(), "step", "outcome") == [("first", "ok"), ("second", "ok")]
 
 
+def test_a_cycle_joins_small_partitions_without_sorting_them(cluster, erp, store):
+    def is_hashed():
+        joined = cluster.range(100).selectExpr("string(id) AS key")
+        joined = joined.join(joined.where("key > '5'"), "key", "left_semi")
+        joined.collect()
+        return "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    steps = {"join": lambda _warehouse, _change: StepResult(None, int(is_hashed()))}
+    job = run_cycle(cluster, erp, DEFAULTS, store, steps)
+    assert rows_of(job.log_rows(), "row_count") == [(1,)]
+    assert not is_hashed()
+
+
 def test_tags_that_could_not_be_stored_are_not_exported(spark, erp, store):
     work = Store(spark, store)
     with pytest.raises(ConcurrentChange), work.change() as slower:
